@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from carelake.plans import pulls
+from carelake.plans import pulls, visits
 from tests.rowcompare import assert_same_rows
 
 CASES = [
@@ -24,6 +24,16 @@ CASES = [
     ("pull_latest_snapshot", pulls.pull_latest_snapshot, pulls.PULL_LATEST_SNAPSHOT_SQL),
     ("pull_counts", pulls.pull_counts, pulls.PULL_COUNTS_SQL),
     ("pull_delta", pulls.pull_delta, pulls.PULL_DELTA_SQL),
+    ("encounter_dedupe", visits.encounter_dedupe, visits.ENCOUNTER_DEDUPE_SQL),
+    ("restrict_to_sites", visits.restrict_to_sites, visits.RESTRICT_TO_SITES_SQL),
+    ("site_monthly_visits", visits.site_monthly_visits, visits.SITE_MONTHLY_VISITS_SQL),
+    ("late_encounters", visits.late_encounters, visits.LATE_ENCOUNTERS_SQL),
+    ("unknown_site_rows", visits.unknown_site_rows, visits.UNKNOWN_SITE_ROWS_SQL),
+    ("site_activity_summary", visits.site_activity_summary, visits.SITE_ACTIVITY_SUMMARY_SQL),
+    ("overdue_appointments", visits.overdue_appointments, visits.OVERDUE_APPOINTMENTS_SQL),
+    ("distinct_sites", visits.distinct_sites, visits.DISTINCT_SITES_SQL),
+    ("distinct_ids", visits.distinct_ids, visits.DISTINCT_IDS_SQL),
+    ("site_id_lookup", visits.site_id_lookup, visits.SITE_ID_LOOKUP_SQL),
 ]
 
 

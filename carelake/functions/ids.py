@@ -55,12 +55,13 @@ def is_json_document(body: pd.Series) -> pd.Series:
     return body.map(_is_json_document).astype("boolean")
 
 
-# A JSON string token, or an array whose elements are all unsigned integers
-# written as plain digits. Scanning strings as whole tokens keeps brackets that
-# sit inside string values out of the array branch. Possessive quantifiers keep
-# Java's regex engine from recursing once per element on long id lists.
+# A JSON string token (with the colon that follows it when it is an object
+# key), or an array whose elements are all unsigned integers written as plain
+# digits. Scanning strings as whole tokens keeps brackets inside strings out of
+# the array branch. Possessive quantifiers keep Java's regex engine from
+# recursing once per element on long id lists.
 JSON_TOKEN_PATTERN = (
-    r'("[^"\\]*+(?:\\.[^"\\]*+)*+")'
+    r'("[^"\\]*+(?:\\.[^"\\]*+)*+"(?:\s*+:)?+)'
     r'|(\[\s*+\d++(?:\s*+,\s*+\d++)*+\s*+\])'
 )
 # Inside a string value: a bracketed list of digit runs, blanks allowed after a comma.
@@ -71,7 +72,7 @@ def json_id_texts(body: Column | str) -> Column:
     """Every id, as digit text, that a JSON body lists (array<string>).
 
     Ids come from arrays holding only plain unsigned integers, at any depth,
-    and from bracketed digit lists written inside string values.
+    and from bracketed digit lists written inside string values (not keys).
     """
     b = _col(body)
     arrays = F.regexp_extract_all(b, F.lit(JSON_TOKEN_PATTERN), 2)
@@ -80,8 +81,9 @@ def json_id_texts(body: Column | str) -> Column:
         F.filter(arrays, lambda a: a != F.lit("")),
         lambda a: F.split(F.regexp_replace(a, r"[\[\]\s]", ""), ","),
     )
+    values = F.filter(strings, lambda s: s.contains("[") & ~s.endswith(":"))
     from_strings = F.transform(
-        F.filter(strings, lambda s: s.contains("[")),
+        values,
         lambda s: F.transform(
             F.regexp_extract_all(s, F.lit(STRING_LIST_PATTERN), 1),
             lambda lst: F.split(F.regexp_replace(lst, r"\s", ""), ","),

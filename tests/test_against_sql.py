@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from carelake.plans import pulls, visits
+from carelake.plans import pulls, reconcile, visits
 from tests.rowcompare import assert_same_rows
 
 CASES = [
@@ -34,6 +34,16 @@ CASES = [
     ("distinct_sites", visits.distinct_sites, visits.DISTINCT_SITES_SQL),
     ("distinct_ids", visits.distinct_ids, visits.DISTINCT_IDS_SQL),
     ("site_id_lookup", visits.site_id_lookup, visits.SITE_ID_LOOKUP_SQL),
+    ("successful_responses", reconcile.successful_responses, reconcile.SUCCESSFUL_RESPONSES_SQL),
+    ("json_payload_check", reconcile.json_payload_check, reconcile.JSON_PAYLOAD_CHECK_SQL),
+    ("extract_ids", reconcile.extract_ids, reconcile.EXTRACT_IDS_SQL),
+    ("api_patient_ids", reconcile.api_patient_ids, reconcile.API_PATIENT_IDS_SQL),
+    ("comparable_requests", reconcile.comparable_requests, reconcile.COMPARABLE_REQUESTS_SQL),
+    ("failed_requests", reconcile.failed_requests, reconcile.FAILED_REQUESTS_SQL),
+    ("reconcile_ids", reconcile.reconcile_ids, reconcile.RECONCILE_IDS_SQL),
+    ("missing_from_db", reconcile.missing_from_db, reconcile.MISSING_FROM_DB_SQL),
+    ("missing_from_api", reconcile.missing_from_api, reconcile.MISSING_FROM_API_SQL),
+    ("diff_summary", reconcile.diff_summary, reconcile.DIFF_SUMMARY_SQL),
 ]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from carelake.plans import pulls, reconcile, visits
+from carelake.plans import pulls, reconcile, reporting, staging, visits
 from tests.rowcompare import assert_same_rows
 
 CASES = [
@@ -44,6 +44,25 @@ CASES = [
     ("missing_from_db", reconcile.missing_from_db, reconcile.MISSING_FROM_DB_SQL),
     ("missing_from_api", reconcile.missing_from_api, reconcile.MISSING_FROM_API_SQL),
     ("diff_summary", reconcile.diff_summary, reconcile.DIFF_SUMMARY_SQL),
+    ("report_new_registrations", reporting.report_new_registrations, reporting.REPORT_NEW_REGISTRATIONS_SQL),
+    ("report_patients_seen", reporting.report_patients_seen, reporting.REPORT_PATIENTS_SEEN_SQL),
+    ("drop_incomplete_rows", reporting.drop_incomplete_rows, reporting.DROP_INCOMPLETE_ROWS_SQL),
+    ("name_columns", reporting.name_columns, reporting.NAME_COLUMNS_SQL),
+    ("parameterised_query", reporting.parameterised_query, reporting.PARAMETERISED_QUERY_SQL),
+    ("site_reports", reporting.site_reports, reporting.SITE_REPORTS_SQL),
+    ("csv_per_site", reporting.csv_per_site, reporting.CSV_PER_SITE_SQL),
+    ("report_bundle", reporting.report_bundle, reporting.REPORT_BUNDLE_SQL),
+    ("run_labels", reporting.run_labels, reporting.RUN_LABELS_SQL),
+    ("report_prefix_select", reporting.report_prefix_select, reporting.REPORT_PREFIX_SELECT_SQL),
+    ("header_mismatch_files", reporting.header_mismatch_files, reporting.HEADER_MISMATCH_FILES_SQL),
+    ("report_csv_parse", reporting.report_csv_parse, reporting.REPORT_CSV_PARSE_SQL),
+    ("drop_header_rows", reporting.drop_header_rows, reporting.DROP_HEADER_ROWS_SQL),
+    ("amalgamate_reports", reporting.amalgamate_reports, reporting.AMALGAMATE_REPORTS_SQL),
+    ("consolidate_reports", reporting.consolidate_reports, reporting.CONSOLIDATE_REPORTS_SQL),
+    ("run_archive", reporting.run_archive, reporting.RUN_ARCHIVE_SQL),
+    ("run_publish", reporting.run_publish, reporting.RUN_PUBLISH_SQL),
+    ("reporting_run", reporting.reporting_run, reporting.REPORTING_RUN_SQL),
+    ("staging_refresh", staging.staging_refresh, staging.STAGING_REFRESH_SQL),
 ]
 
 

@@ -43,9 +43,13 @@ def staging_location(spark: SparkSession) -> str:
 
 
 def ensure_table(spark: SparkSession, name: str, like: DataFrame, location: str) -> None:
-    """Create the staging table, with the source's schema, if the catalog lacks it."""
+    """Register the staging table, with the source's schema, if the catalog lacks it.
+
+    The table is external: its files live below ``location``, so a new session
+    finds the folder again and the next refresh overwrites what it holds.
+    """
     if not spark.catalog.tableExists(name):
-        like.limit(0).write.format("parquet").option("path", f"{location}/{name}").saveAsTable(name)
+        spark.catalog.createTable(name, path=f"{location}/{name}", source="parquet", schema=like.schema)
 
 
 def refresh_staging(spark: SparkSession, specs: list[StagingSpec], sites: DataFrame,

@@ -1,63 +1,68 @@
 """Per-site daily visit and patient counts kept current while visit rows stream in.
 
-The counts are exact distinct counts, and a row recorded months after its
-visit must still update its own day, so no watermark can close a day. Each
-(site, day) is one group of ``applyInPandasWithState``: its state holds the
-day's distinct visit ids and patient ids, and every micro-batch emits the new
-totals of the days it touched.
-
-The sink writes each micro-batch's updated totals to ``batch_id=<n>`` with an
-overwrite, so a batch replayed after a restart replaces its own output. The
-current table is the latest total per (site, day): :func:`read_daily_counts`.
+Two native streaming queries read the same landing folder; each is a
+de-duplication feeding a per-(site, day) count in update mode:
+
+- visits: re-sent copies collapse by ``row_id`` (watermarked on
+  ``recorded_at``, as in the streaming pull; copies share their original's
+  ``recorded_at``), then each new visit adds one to its day;
+- patients: a patient counts once per (site, day). This key is not ordered by
+  arrival (a visit may be recorded months later), so its de-duplication keeps
+  every seen triple: exact counts with late rows need that state, and it is
+  no larger than the distinct (site, day, patient) triples.
+
+Each micro-batch's updated totals go to ``<kind>/batch_id=<n>`` with an
+overwrite, so a batch replayed after a restart replaces its own output; the
+checkpoints hold offsets and state. :func:`read_daily_counts` takes, per
+(site, day), the latest total of each kind.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-OUTPUT_SCHEMA = "site_id int, encounter_date date, visits bigint, patients bigint"
-STATE_SCHEMA = "row_ids array<bigint>, patient_ids array<bigint>"
+from carelake.streaming.encounter_pull import DEFAULT_DEDUPE_WINDOW
 
+DAY_KEYS = ("site_id", "encounter_date")
 
-def _update_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    site_id, day = key
-    if state.exists:
-        seen_rows, seen_patients = state.get
-        rows, patients = set(seen_rows), set(seen_patients)
-    else:
-        rows, patients = set(), set()
-    for pdf in batches:
-        rows.update(int(v) for v in pdf["row_id"])
-        patients.update(int(v) for v in pdf["patient_id"].dropna())
-    state.update((sorted(rows), sorted(patients)))
-    yield pd.DataFrame({"site_id": [site_id], "encounter_date": [day],
-                        "visits": [len(rows)], "patients": [len(patients)]})
 
+def visit_count_updates(stream: DataFrame, dedupe_window: str = DEFAULT_DEDUPE_WINDOW) -> DataFrame:
+    """Updated distinct-visit totals per (site, day)."""
+    unique = (stream.select("row_id", *DAY_KEYS, "recorded_at")
+              .withWatermark("recorded_at", dedupe_window)
+              .dropDuplicatesWithinWatermark(["row_id"]))
+    return unique.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("visits"))
 
-def daily_count_updates(stream: DataFrame) -> DataFrame:
-    """Streaming frame of updated (site_id, encounter_date, visits, patients) totals."""
-    return (stream.select("row_id", "site_id", "patient_id", "encounter_date")
-            .groupBy("site_id", "encounter_date")
-            .applyInPandasWithState(_update_day, OUTPUT_SCHEMA, STATE_SCHEMA, "update",
-                                    GroupStateTimeout.NoTimeout))
 
+def patient_count_updates(stream: DataFrame) -> DataFrame:
+    """Updated distinct-patient totals per (site, day)."""
+    unique = (stream.where(F.col("patient_id").isNotNull())
+              .select(*DAY_KEYS, "patient_id")
+              .dropDuplicates([*DAY_KEYS, "patient_id"]))
+    return unique.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("patients"))
 
-def start_daily_counts(spark: SparkSession, landing: str, schema: StructType, target: str,
-                       checkpoint: str, files_per_batch: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
-    """Start keeping the daily counts of the visits landing in ``landing`` under ``target``."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    updates = daily_count_updates(reader.parquet(landing))
 
+@dataclass
+class DailyCountQueries:
+    """The two running queries that keep the daily counts."""
+    visits: StreamingQuery
+    patients: StreamingQuery
+
+    def awaitTermination(self) -> None:
+        self.visits.awaitTermination()
+        self.patients.awaitTermination()
+
+    def stop(self) -> None:
+        self.visits.stop()
+        self.patients.stop()
+
+
+def _start(updates: DataFrame, target: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
@@ -67,10 +72,36 @@ def start_daily_counts(spark: SparkSession, landing: str, schema: StructType, ta
     return writer.start()
 
 
+def start_daily_counts(spark: SparkSession, landing: str, schema: StructType, target: str,
+                       checkpoint: str, files_per_batch: int | None = None,
+                       dedupe_window: str = DEFAULT_DEDUPE_WINDOW,
+                       available_now: bool = True) -> DailyCountQueries:
+    """Start keeping the daily counts of the visits landing in ``landing`` under ``target``."""
+    def source() -> DataFrame:
+        reader = spark.readStream.schema(schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(landing)
+
+    return DailyCountQueries(
+        visits=_start(visit_count_updates(source(), dedupe_window), f"{target}/visits",
+                      f"{checkpoint}/visits", available_now),
+        patients=_start(patient_count_updates(source()), f"{target}/patients",
+                        f"{checkpoint}/patients", available_now),
+    )
+
+
+def _latest(spark: SparkSession, path: str, column: str) -> DataFrame:
+    updates = spark.read.parquet(path)
+    return updates.groupBy(*DAY_KEYS).agg(F.max_by(column, "batch_id").alias(column))
+
+
 def read_daily_counts(spark: SparkSession, target: str) -> DataFrame:
-    """The current counts: for each (site, day), the totals of its latest update."""
-    updates = spark.read.parquet(target)
-    latest = F.max_by(F.struct("visits", "patients"), F.col("batch_id"))
-    return (updates.groupBy("site_id", "encounter_date").agg(latest.alias("_t"))
-            .select("site_id", "encounter_date", F.col("_t.visits").alias("visits"),
-                    F.col("_t.patients").alias("patients")))
+    """The current counts per (site, day); a day whose visits have no patient id counts 0 patients."""
+    visits = _latest(spark, f"{target}/visits", "visits")
+    patients = _latest(spark, f"{target}/patients", "patients").select(
+        F.col("site_id").alias("_site"), F.col("encounter_date").alias("_day"), "patients")
+    same_day = F.col("site_id").eqNullSafe(F.col("_site")) & (F.col("encounter_date") == F.col("_day"))
+    return (visits.join(patients, same_day, "left")
+            .select(*DAY_KEYS, F.col("visits").cast("bigint").alias("visits"),
+                    F.coalesce("patients", F.lit(0)).cast("bigint").alias("patients")))

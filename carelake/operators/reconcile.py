@@ -33,12 +33,27 @@ def successful_responses(responses: DataFrame) -> DataFrame:
 
 
 def with_validity(responses: DataFrame) -> DataFrame:
-    """Add ``valid_json`` (body is one JSON document) and ``usable`` (also status 200)."""
+    """Add ``valid_json`` (body is one JSON document) and ``usable`` (also status 200).
+
+    Answers that already carry both flags are returned as they are.
+    """
+    if {"valid_json", "usable"} <= set(responses.columns):
+        return responses
     valid = F.coalesce(is_json_document(F.col("body")), F.lit(False))
     return (responses.withColumn("valid_json", valid)
             .withColumn("usable", (F.col("status") == 200) & F.col("valid_json")))
 
 
+def checked_answers(responses: DataFrame) -> DataFrame:
+    """The answers with their validity flags, checked once and checkpointed.
+
+    A comparison reads the answers in several branches (ids, compared
+    requests, counts); the checkpoint stores the flagged answers in the
+    shared checkpoint folder so the JSON check runs once and the lineage is cut.
+    """
+    return with_validity(responses).checkpoint(eager=True)
+
+
 def json_payload_check(responses: DataFrame) -> DataFrame:
     return with_validity(responses).select("response_id", "status", "valid_json", "usable")
 

@@ -19,9 +19,15 @@ SITE = "site_id"
 PATIENT = "patient_id"
 
 
-def encounter_dedupe(visits: DataFrame, key: str = "row_id") -> DataFrame:
-    """One row per visit id; copies are identical, so any copy is the visit."""
-    return visits.dropDuplicates([key])
+def encounter_dedupe(visits: DataFrame, key: str = "row_id", copies_identical: bool = True) -> DataFrame:
+    """One row per visit id.
+
+    Re-sent copies are identical rows, so a plain ``distinct`` removes them: a
+    hash aggregation over the row, partial on the map side. Without that
+    guarantee (``copies_identical=False``) an arbitrary row per id is kept,
+    which needs a slower sort-based aggregation.
+    """
+    return visits.distinct() if copies_identical else visits.dropDuplicates([key])
 
 
 def restrict_to_sites(df: DataFrame, sites: DataFrame, site: str = SITE) -> DataFrame:

@@ -123,7 +123,7 @@ FROM ranked WHERE rn = 1 AND usable_answers = 0"""
 
 def reconcile_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids on one side only, per compared request, with the side they are missing from."""
-    return R.reconcile(_answers(spark, root), read_table(spark, root, "registrations"))
+    return R.reconcile(R.checked_answers(_answers(spark, root)), read_table(spark, root, "registrations"))
 
 
 RECONCILE_IDS_SQL = f"WITH {FOUND_IDS_CTE}\nSELECT * FROM differences"
@@ -149,7 +149,7 @@ SELECT site_id, indicator, start_date, end_date, patient_id FROM differences WHE
 
 def diff_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per compared request: ids on each side and how many are missing each way."""
-    return R.diff_summary(_answers(spark, root), read_table(spark, root, "registrations"))
+    return R.diff_summary(R.checked_answers(_answers(spark, root)), read_table(spark, root, "registrations"))
 
 
 DIFF_SUMMARY_SQL = f"""WITH {FOUND_IDS_CTE}

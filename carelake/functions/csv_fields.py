@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: the line start or a comma, then a quoted field or a run
-# of characters up to the next comma. The quoted branch is written without an
+# One field per match: a comma, then a quoted field or a run of characters up
+# to the next comma. The line gets a leading comma, so every match consumes
+# its separator and an empty first field is never skipped. The quoted branch is written without an
 # alternation inside a repeat so that long fields cannot exhaust the stack.
-FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def _col(col: Column | str) -> Column:
@@ -27,7 +28,7 @@ def strip_carriage_return(line: Column | str) -> Column:
 
 def raw_fields(line: Column | str) -> Column:
     """array<string> of the line's fields as written (quotes still on)."""
-    return F.regexp_extract_all(_col(line), F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(FIELD_PATTERN), 1)
 
 
 def field_value(raw: Column) -> Column:

@@ -241,8 +241,8 @@ def report_csv_parse(spark: SparkSession, root: str) -> DataFrame:
 PARSED_LINES_CTE = r"""
 fields AS (
   SELECT file_id, line_no, report, line_id, file_name, regexp_replace(line, '\r$', '') AS text,
-         list_transform(regexp_extract_all(regexp_replace(line, '\r$', ''),
-                                           '(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || regexp_replace(line, '\r$', ''),
+                                           ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
            lambda f: CASE WHEN f = '' THEN NULL
                      WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                        THEN replace(substr(f, 2, length(f) - 2), '""', '"')

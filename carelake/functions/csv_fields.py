@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # One field per match: a comma, then a quoted field or a run of characters up
 # to the next comma. The line gets a leading comma, so every match consumes
-# its separator and an empty first field is never skipped. The quoted branch is written without an
-# alternation inside a repeat so that long fields cannot exhaust the stack.
+# its separator and an empty first field is never skipped. The quoted branch
+# has no alternation inside a repeat, so long fields cannot exhaust the stack.
 FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 

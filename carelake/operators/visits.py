@@ -87,8 +87,10 @@ def unknown_site_rows(tables: dict[str, DataFrame], sites: DataFrame) -> DataFra
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
-    return (rows.join(listed, on=SITE, how="left_anti")
-            .groupBy("table_name", SITE).agg(F.count(F.lit(1)).alias("rows")))
+    # Count first (partial on the map side), then compare only one row per
+    # (table, site) with the site list.
+    counts = rows.groupBy("table_name", SITE).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.join(listed, on=SITE, how="left_anti").select("table_name", SITE, "rows")
 
 
 def site_activity_summary(sites: DataFrame, registrations: DataFrame, visits: DataFrame) -> DataFrame:
@@ -114,19 +116,38 @@ def site_activity_summary(sites: DataFrame, registrations: DataFrame, visits: Da
                     "last_visit"))
 
 
+# Packing two dates into one ordered bigint: visit day in the high bits, booked
+# day (offset to stay positive, 0 for none) in the low 22 bits. Days since 1970
+# fit easily (|days| < 2**21), and the maximum of the packed value is the latest
+# visit and, on that day, the latest booked date, NULL ranking lowest. A max
+# over a bigint stays a hash aggregation; over a struct it would sort.
+_LOW_BITS = 1 << 22
+_OFFSET = 1 << 21
+
+
+def _pack_dates(day: str, booked: str):
+    low = F.when(F.col(booked).isNull(), F.lit(0)).otherwise(F.unix_date(booked) + _OFFSET)
+    return F.unix_date(day).cast("bigint") * _LOW_BITS + low
+
+
+def _unpack_dates(packed):
+    low = F.pmod(packed, F.lit(_LOW_BITS))
+    day = F.date_from_unix_date(((packed - low) / _LOW_BITS).cast("int"))
+    booked = F.when(low == 0, F.lit(None).cast("date")).otherwise(F.date_from_unix_date((low - _OFFSET).cast("int")))
+    return day, booked
+
+
 def overdue_appointments(visits: DataFrame, as_of: dt.date, grace_days: int = 28) -> DataFrame:
     """Patients whose last booked appointment at a site is overdue by more than ``grace_days``.
 
-    The latest visit and, among that day's rows, the latest booked date come
-    from one aggregate: the maximum of (visit date, booked date) pairs, where
-    a NULL booked date ranks below any real one.
+    One hash aggregation per (patient, site) finds the latest visit and,
+    among that day's rows, the latest booked date.
     """
     last = (visits.where(F.col(PATIENT).isNotNull() & F.col(SITE).isNotNull()
                          & (F.col("encounter_date") <= F.lit(as_of)))
             .groupBy(PATIENT, SITE)
-            .agg(F.max(F.struct("encounter_date", "next_visit_date")).alias("_last")))
-    overdue = days_between(F.lit(as_of), F.col("_last.next_visit_date"))
-    return (last.select(PATIENT, SITE, F.col("_last.encounter_date").alias("last_visit"),
-                        F.col("_last.next_visit_date").alias("next_visit_date"),
-                        overdue.alias("days_overdue"))
+            .agg(F.max(_pack_dates("encounter_date", "next_visit_date")).alias("_last")))
+    last_visit, booked = _unpack_dates(F.col("_last"))
+    return (last.select(PATIENT, SITE, last_visit.alias("last_visit"), booked.alias("next_visit_date"))
+            .withColumn("days_overdue", days_between(F.lit(as_of), "next_visit_date"))
             .where(F.col("next_visit_date").isNotNull() & (F.col("days_overdue") > grace_days)))

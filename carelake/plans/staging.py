@@ -52,6 +52,16 @@ def ensure_table(spark: SparkSession, name: str, like: DataFrame, location: str)
         spark.catalog.createTable(name, path=f"{location}/{name}", source="parquet", schema=like.schema)
 
 
+def recreate_staging(spark: SparkSession, specs: list[StagingSpec], location: str | None = None) -> None:
+    """Drop each staging table if present and create it again, empty, with its source's schema."""
+    location = location or staging_location(spark)
+    for spec in specs:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": spec.table_name})
+        ensure_table(spark, spec.table_name, spec.source, location)
+        empty = spec.source.limit(0).select(*spark.table(spec.table_name).columns)
+        empty.write.insertInto(spec.table_name, overwrite=True)
+
+
 def refresh_staging(spark: SparkSession, specs: list[StagingSpec], sites: DataFrame,
                     start: str | dt.date, end: str | dt.date, location: str | None = None,
                     site: str = "site_id") -> DataFrame:

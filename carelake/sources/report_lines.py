@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from carelake.functions.csv_fields import parse_fields, strip_carriage_return
 
@@ -125,3 +126,27 @@ def merge_reports(lines: DataFrame, reports: Sequence[str], columns: Sequence[st
     good = tagged.join(bad.select(F.col("file_id").alias("_bad")), F.col("file_id") == F.col("_bad"), "left_anti")
     rows = drop_header_rows(parse_report_files(good, columns))
     return rows.select("report", *columns), bad
+
+
+def read_report_file_lines(spark: SparkSession, folder: str, name_glob: str = "REPORT_*.results.csv") -> DataFrame:
+    """Report CSV files of a flat folder as rows shaped like a stored line table.
+
+    Files are picked by name (``name_glob``; a glob with no match gives no
+    rows), each read whole and split into numbered lines, so the merge
+    functions above work on them unchanged. ``report`` is the name up to the
+    last ``_<site>.results.csv``. Values must not hold line breaks.
+    """
+    files = (spark.read.schema(StructType([StructField("value", StringType())]))
+             .option("wholetext", "true").option("pathGlobFilter", name_glob)
+             .format("text").load(folder)
+             .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file_name"),
+                     F.regexp_replace("value", r"\n\z", "").alias("_text")))
+    lines = files.select("_path", "file_name", F.posexplode(F.split("_text", "\n")).alias("_pos", "line"))
+    return lines.select(
+        F.xxhash64("_path", "_pos").alias("line_id"),
+        F.xxhash64("_path").alias("file_id"),
+        F.regexp_extract("file_name", r"^(.*)_[^_]*$", 1).alias("report"),
+        "file_name",
+        (F.col("_pos") + 1).cast("int").alias("line_no"),
+        "line",
+    )

@@ -149,3 +149,38 @@ def test_bound_parameters_are_data_only(spark):
     hostile = "F' OR '1'='1"  # made-up input that would change pasted SQL
     got = Rp.run_parameterised(spark, "SELECT patient_id FROM {t} WHERE gender = :g", {"g": hostile}, {"t": df})
     assert got.count() == 0
+
+
+def test_flat_folder_files_merge_like_stored_lines(spark):
+    import os
+
+    folder = tempfile.mkdtemp(prefix="flat-")
+    files = {  # made-up report files as a report run leaves them in one folder
+        "REPORT_1_5.results.csv": f"{HEADER}\nA,5,TX_NEW,F,<15,1\n",
+        "REPORT_1_6.results.csv": f"{HEADER}\r\n,6,TX_NEW,M,<15,2\r\nMain facility,6,TX_NEW,F,<15,3\n",
+        "REPORT_10_5.results.csv": f"{HEADER}\nB,5,TX_NEW,F,<15,1\n",
+        "notes.txt": "not a report\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text)
+    lines = L.read_report_file_lines(spark, folder)
+    assert lines.count() == 7
+    rows, bad = L.merge_reports(lines, ["REPORT_1", "REPORT_2"])
+    assert sorted((r.report, r.facility, r.site_id) for r in rows.collect()) == [("REPORT_1", "A", "5")]
+    assert bad.count() == 0
+    assert L.read_report_file_lines(spark, folder, "REPORT_3_*").count() == 0
+
+
+def test_recreate_empties_a_staging_table(spark):
+    from carelake.plans.staging import recreate_staging
+
+    location = tempfile.mkdtemp(prefix="staging-")
+    src = spark.createDataFrame([(1, 5, dt.date(2024, 3, 1))], "row_id bigint, site_id int, day date")
+    spec = [StagingSpec("staging_recreated_rows", src, "day")]
+    refresh_staging(spark, spec, spark.createDataFrame([(5,)], "site_id int"), "2024-01-01", "2024-12-31",
+                    location=location)
+    assert spark.table("staging_recreated_rows").count() == 1
+    recreate_staging(spark, spec, location=location)
+    assert spark.table("staging_recreated_rows").count() == 0
+    assert spark.table("staging_recreated_rows").columns == ["row_id", "site_id", "day"]

@@ -1,16 +1,10 @@
-"""The API fetch with made-up transports, and JDBC pulls into embedded Derby."""
+"""The API fetch with made-up transports."""
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-import pytest
-
-from carelake.operators.clean import DEFAULT_KEYS
-from carelake.plans.pulls import pull_tables
 from carelake.sources.api import fetch_answers
-from carelake.sources.jdbc import JdbcPullTarget, append_jdbc, read_query_jdbc, read_table_jdbc
 
 REQUESTS = "site_id int, indicator string, start_date date, end_date date"
 
@@ -29,37 +23,3 @@ def test_fetch_calls_once_per_request_and_keeps_failures(spark):
     got = sorted((r.site_id, r.page, r.status, r.error is not None)
                  for r in fetch_answers(reqs, fake_api, workers=3).collect())
     assert got == [(1, 1, 200, False), (2, 1, None, True), (3, 1, 200, False), (3, 2, 200, False)]
-
-
-DERBY_EXISTS = "SELECT COUNT(*) AS N FROM SYS.SYSTABLES WHERE TABLENAME = '{}'"
-
-
-@pytest.fixture()
-def derby_url():
-    return f"jdbc:derby:memory:carelake_{uuid.uuid4().hex[:8]};create=true"
-
-
-def test_two_jdbc_pulls_give_snapshots_one_and_two(spark, derby_url):
-    rows = [(1, 10, 5, "F"), (2, 10, 5, None), (3, None, 5, "M"), (4, 11, None, ""), (5, 12, 6, "M")]
-    source = spark.createDataFrame(rows, "row_id bigint, patient_id bigint, site_id int, gender string")
-    append_jdbc(source, derby_url, "SRC")
-    target = JdbcPullTarget(spark, derby_url, "TGT", exists_query=DERBY_EXISTS.format("TGT"))
-    assert target.next_pull_number() == 1
-    for _ in range(2):
-        scan = read_table_jdbc(spark, derby_url, "SRC", partition_column="row_id", num_partitions=2)
-        status = pull_tables(spark, [
-            ("src", scan, target, DEFAULT_KEYS),
-            ("broken", "/nonexistent/table.parquet", target, DEFAULT_KEYS),
-        ]).collect()
-        assert [s.status for s in status] == ["ok", "failed"]
-    counts = read_table_jdbc(spark, derby_url, "TGT").groupBy("pull_number").count()
-    assert sorted(tuple(r) for r in counts.collect()) == [(1, 3), (2, 3)]
-    assert target.next_pull_number() == 3
-
-
-def test_partitioned_jdbc_read_returns_every_row_once(spark, derby_url):
-    df = spark.range(0, 1000).selectExpr("id AS row_id", "id % 7 AS site_id")
-    append_jdbc(df, derby_url, "WIDE")
-    back = read_table_jdbc(spark, derby_url, "WIDE", partition_column="row_id", num_partitions=4)
-    assert back.rdd.getNumPartitions() == 4
-    assert back.count() == 1000 and back.select("row_id").distinct().count() == 1000

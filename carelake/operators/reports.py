@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import age_band, whole_years
+from carelake.operators.visits import overdue_appointments
 
 REPORT_COLUMNS = ("facility", "site_id", "indicator", "gender", "age_band", "patients")
 SITE = "site_id"
@@ -51,6 +52,44 @@ def patients_seen_report(visits: DataFrame, sites: DataFrame, start: dt.date, en
     return _with_facility(counts, sites, indicator)
 
 
+def lost_to_follow_up_report(visits: DataFrame, sites: DataFrame, start: dt.date, end: dt.date,
+                             grace_days: int = 28, indicator: str = "TX_LOST") -> DataFrame:
+    """Patients per site whose last booked appointment (as of ``end``) lapsed during the period.
+
+    A patient is lost when the booked date of their last visit up to ``end``
+    is more than ``grace_days`` past on ``end`` but was not yet that far past
+    on ``start``: they crossed the line within the period.
+    """
+    overdue = overdue_appointments(visits, end, grace_days)
+    crossed = F.date_add(F.col("next_visit_date"), grace_days + 1) >= F.lit(start)
+    counts = (overdue.where(crossed).groupBy(SITE).agg(F.count(F.lit(1)).alias("patients"))
+              .withColumn("gender", F.lit("all")).withColumn("age_band", F.lit("all")))
+    return _with_facility(counts, sites, indicator)
+
+
+def returned_to_care_report(visits: DataFrame, sites: DataFrame, start: dt.date, end: dt.date,
+                            grace_days: int = 28, indicator: str = "TX_RETURN") -> DataFrame:
+    """Patients per site with a visit in the period that came more than ``grace_days``
+    after the appointment booked at their previous visit day there.
+
+    Visits are first reduced to one row per (patient, site, day) with that
+    day's latest booked date; the previous day comes from a window per
+    (patient, site), which holds one patient's history only.
+    """
+    days = (visits.where(F.col(PATIENT).isNotNull() & F.col(SITE).isNotNull()
+                         & (F.col("encounter_date") <= F.lit(end)))
+            .groupBy(PATIENT, SITE, "encounter_date")
+            .agg(F.max("next_visit_date").alias("booked")))
+    history = Window.partitionBy(PATIENT, SITE).orderBy("encounter_date")
+    with_prev = days.withColumn("_prev_booked", F.lag("booked").over(history))
+    returned = with_prev.where(F.col("encounter_date").between(F.lit(start), F.lit(end))
+                               & F.col("_prev_booked").isNotNull()
+                               & (F.datediff("encounter_date", "_prev_booked") > grace_days))
+    counts = (returned.groupBy(SITE).agg(F.countDistinct(PATIENT).alias("patients"))
+              .withColumn("gender", F.lit("all")).withColumn("age_band", F.lit("all")))
+    return _with_facility(counts, sites, indicator)
+
+
 def drop_incomplete_rows(rows: DataFrame) -> DataFrame:
     """Rows with no NULL cell; empty text is not NULL and stays."""
     cond = F.lit(True)

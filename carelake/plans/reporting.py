@@ -82,6 +82,48 @@ FROM (SELECT site_id, gender, count(DISTINCT patient_id) AS patients
 JOIN facilities f ON f.site_id = c.site_id"""
 REPORT_PATIENTS_SEEN_SQL = PATIENTS_SEEN_SQL
 
+def report_lost_to_follow_up(spark: SparkSession, root: str) -> DataFrame:
+    """Patients per site lost to follow-up during 2024 (booked appointment missed by over 28 days)."""
+    return Rp.lost_to_follow_up_report(read_table(spark, root, "encounters"),
+                                       read_table(spark, root, "facilities"), PERIOD_START, PERIOD_END)
+
+
+REPORT_LOST_TO_FOLLOW_UP_SQL = """
+WITH v AS (SELECT * FROM encounters
+           WHERE patient_id IS NOT NULL AND site_id IS NOT NULL AND encounter_date <= DATE '2024-12-31'),
+     last AS (SELECT patient_id, site_id, max(encounter_date) AS last_visit FROM v GROUP BY 1, 2),
+     booked AS (SELECT l.patient_id, l.site_id, max(v.next_visit_date) AS booked
+                FROM last l JOIN v ON v.patient_id = l.patient_id AND v.site_id = l.site_id
+                                  AND v.encounter_date = l.last_visit
+                GROUP BY 1, 2),
+     lost AS (SELECT site_id, count(*) AS patients FROM booked
+              WHERE booked IS NOT NULL AND DATE '2024-12-31' - booked > 28
+                AND booked + INTERVAL 29 DAY >= DATE '2024-01-01'
+              GROUP BY site_id)
+SELECT f.facility, l.site_id, 'TX_LOST' AS indicator, 'all' AS gender, 'all' AS age_band, l.patients
+FROM lost l JOIN facilities f ON f.site_id = l.site_id"""
+
+
+def report_returned_to_care(spark: SparkSession, root: str) -> DataFrame:
+    """Patients per site who came back in 2024 after missing a booked appointment by over 28 days."""
+    return Rp.returned_to_care_report(read_table(spark, root, "encounters"),
+                                      read_table(spark, root, "facilities"), PERIOD_START, PERIOD_END)
+
+
+REPORT_RETURNED_TO_CARE_SQL = """
+WITH days AS (SELECT patient_id, site_id, encounter_date, max(next_visit_date) AS booked
+              FROM encounters
+              WHERE patient_id IS NOT NULL AND site_id IS NOT NULL AND encounter_date <= DATE '2024-12-31'
+              GROUP BY 1, 2, 3),
+     prev AS (SELECT *, lag(booked) OVER (PARTITION BY patient_id, site_id ORDER BY encounter_date) AS prev_booked
+              FROM days),
+     back AS (SELECT site_id, count(DISTINCT patient_id) AS patients FROM prev
+              WHERE encounter_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+                AND prev_booked IS NOT NULL AND encounter_date - prev_booked > 28
+              GROUP BY site_id)
+SELECT f.facility, b.site_id, 'TX_RETURN' AS indicator, 'all' AS gender, 'all' AS age_band, b.patients
+FROM back b JOIN facilities f ON f.site_id = b.site_id"""
+
 COMPLETE = ("facility IS NOT NULL AND site_id IS NOT NULL AND indicator IS NOT NULL "
             "AND gender IS NOT NULL AND age_band IS NOT NULL AND patients IS NOT NULL")
 

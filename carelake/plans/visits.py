@@ -47,6 +47,16 @@ SELECT site_id, CAST(date_trunc('month', encounter_date) AS DATE) AS month,
 FROM encounters GROUP BY 1, 2"""
 
 
+def site_daily_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visits and patients per site and day, as a batch job over all visits."""
+    return V.site_daily_visits(read_table(spark, root, "encounters"))
+
+
+SITE_DAILY_VISITS_SQL = """
+SELECT site_id, encounter_date, count(DISTINCT row_id) AS visits, count(DISTINCT patient_id) AS patients
+FROM encounters GROUP BY 1, 2"""
+
+
 def approx_distinct_patients(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct patients per site (within a 1% relative standard error)."""
     return V.approx_distinct_patients(read_table(spark, root, "encounters"))

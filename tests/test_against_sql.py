@@ -63,6 +63,9 @@ CASES = [
     ("run_publish", reporting.run_publish, reporting.RUN_PUBLISH_SQL),
     ("reporting_run", reporting.reporting_run, reporting.REPORTING_RUN_SQL),
     ("staging_refresh", staging.staging_refresh, staging.STAGING_REFRESH_SQL),
+    ("report_lost_to_follow_up", reporting.report_lost_to_follow_up, reporting.REPORT_LOST_TO_FOLLOW_UP_SQL),
+    ("report_returned_to_care", reporting.report_returned_to_care, reporting.REPORT_RETURNED_TO_CARE_SQL),
+    ("site_daily_visits", visits.site_daily_visits, visits.SITE_DAILY_VISITS_SQL),
 ]
 
 

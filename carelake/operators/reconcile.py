@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.ids import is_json_document, json_id_texts
+from carelake.session import checkpoint_root
 
 REQUEST_KEYS = ("site_id", "indicator", "start_date", "end_date")
 SITE = "site_id"
@@ -51,6 +52,7 @@ def checked_answers(responses: DataFrame) -> DataFrame:
     requests, counts); the checkpoint stores the flagged answers in the
     shared checkpoint folder so the JSON check runs once and the lineage is cut.
     """
+    checkpoint_root(responses.sparkSession)  # fails clearly when no shared folder is set
     return with_validity(responses).checkpoint(eager=True)
 
 

@@ -42,11 +42,34 @@ def root():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(root):
+def duck_views(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(root):
+    con = duck_views(root)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_root():
+    base = os.environ.get("TEST_DATA_DIR")
+    if not base:
+        pytest.skip("TEST_DATA_DIR is not set")
+    folder = f"{base.rstrip('/')}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    return folder
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_root):
+    con = duck_views(odd_root)
     yield con
     con.close()

@@ -72,3 +72,9 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, root, duck, name, job, sql):
     assert_same_rows(job(spark, root), duck, sql)
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_root, odd_duck, name, job, sql):
+    """The same comparison over tables full of NULLs, repeated rows and repeated keys."""
+    assert_same_rows(job(spark, odd_root), odd_duck, sql)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -49,17 +49,27 @@ def cast_key(df: DataFrame, column: str = "patient_id") -> DataFrame:
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
-                  order_by: str | None = None) -> DataFrame:
+                  order_by: str | None = None, method: str = "aggregate") -> DataFrame:
     """Keep one whole row per key; NULL is an ordinary key value.
 
     With ``order_by`` the row with the smallest value survives, which makes
-    the result repeatable; without it Spark keeps an arbitrary row. Either way
-    the aggregation is partial on the map side and shuffles on the key only.
+    the result repeatable; without it Spark keeps an arbitrary row.
+
+    ``aggregate`` (the default) is partial on the map side, so even a key
+    shared by a large share of the rows (say NULL ids at a big site) is cut
+    down before the shuffle. ``window`` shuffles and sorts once, with no
+    map-side pass: cheaper when no key can be large, as after NULL ids are
+    dropped (one patient's rows at one site).
     """
     keys = list(keys)
     if order_by is None:
         return df.dropDuplicates(keys)
     cols = df.columns
+    if method == "window":
+        first = Window.partitionBy(*keys).orderBy(F.col(order_by).asc_nulls_last())
+        return df.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1).drop("_rank")
+    if method != "aggregate":
+        raise ValueError(f"unknown de-duplication method {method!r}")
     return (df.groupBy(*keys)
             .agg(F.min_by(F.struct(*cols), F.col(order_by)).alias("_kept"))
             .select(*[F.col(f"_kept.{c}").alias(c) for c in cols]))
@@ -71,7 +81,9 @@ def clean(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, id_column: str = "p
     order = order_by if order_by in df.columns else None
     fills = {c: v for c, v in defaults.items() if c in df.columns}
     out = drop_null_keys(df, id_column)
-    out = dedupe_by_key(out, keys, order)
+    # The id is never NULL from here on, so no key can hold a large share of rows.
+    method = "window" if id_column in keys else "aggregate"
+    out = dedupe_by_key(out, keys, order, method)
     out = fill_defaults(out, fills)
     return cast_key(out, id_column)
 

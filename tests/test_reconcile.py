@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from carelake.operators import reconcile as R
 
@@ -94,3 +97,30 @@ def test_failed_request_takes_latest_answer(spark):
     df = answers(spark, rows)
     failed = R.failed_requests(df).collect()
     assert len(failed) == 1 and failed[0].attempts == 2 and failed[0].last_status == 401
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    api=st.dictionaries(st.integers(1, 4), st.tuples(st.sampled_from([200, 200, 500]),
+                                                       st.lists(st.integers(1, 8), max_size=6)), max_size=4),
+    held=st.lists(st.tuples(st.integers(1, 4), st.one_of(st.none(), st.integers(1, 8))), max_size=20),
+)
+def test_reconcile_matches_set_differences(spark, api, held):
+    rows = [(site, site, status, json.dumps({"patients": ids}) if status == 200 else None)
+            for site, (status, ids) in api.items()]
+    answers_df = answers(spark, rows) if rows else spark.createDataFrame([], SCHEMA)
+    reg = spark.createDataFrame(held, "site_id int, patient_id bigint") if held else \
+        spark.createDataFrame([], "site_id int, patient_id bigint")
+    got = sorted(((r.site_id, r.patient_id, r.side) for r in R.reconcile(answers_df, reg).collect()), key=repr)
+    want = []
+    for site, (status, ids) in api.items():
+        if status != 200:
+            continue
+        api_ids, db_ids = set(ids), {p for s, p in held if s == site}
+        want += [(site, p, "missing_from_db") for p in api_ids - db_ids]
+        want += [(site, p, "missing_from_api") for p in db_ids - api_ids]
+    assert got == sorted(want, key=repr)
+    sides = {}
+    for site, pid, side in got:
+        sides.setdefault((site, pid), set()).add(side)
+    assert all(len(s) == 1 for s in sides.values())  # the two differences are disjoint

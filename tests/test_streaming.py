@@ -45,3 +45,17 @@ def test_daily_counts_update_late_rows_once(spark):
     got = sorted(((r.site_id, r.encounter_date.day, r.visits, r.patients)
                   for r in read_daily_counts(spark, target).collect()), key=repr)
     assert got == sorted([(5, 1, 4, 3), (None, 1, 1, 0)], key=repr)
+
+
+def test_copy_arriving_in_a_later_batch_is_written_once(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    landing, target, ckpt = f"{base}/landing", f"{base}/target", f"{base}/ckpt"
+    original = [visit(7, 70, 5, "F", 3, 3)]
+    resent = [visit(7, 70, 5, "F", 3, 3), visit(8, 71, 5, None, 3, 4)]  # made-up re-sent copy plus a new row
+    spark.createDataFrame(original, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    schema = spark.read.parquet(landing).schema
+    start_encounter_pull(spark, landing, schema, target, ckpt).awaitTermination()
+    spark.createDataFrame(resent, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    start_encounter_pull(spark, landing, schema, target, ckpt).awaitTermination()
+    got = sorted((r.row_id, r.gender) for r in spark.read.parquet(target).collect())
+    assert got == [(7, "F"), (8, "Unknown")]

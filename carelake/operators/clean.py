@@ -56,10 +56,10 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
     the result repeatable; without it Spark keeps an arbitrary row.
 
     ``aggregate`` (the default) is partial on the map side, so even a key
-    shared by a large share of the rows (say NULL ids at a big site) is cut
-    down before the shuffle. ``window`` shuffles and sorts once, with no
-    map-side pass: cheaper when no key can be large, as after NULL ids are
-    dropped (one patient's rows at one site).
+    holding a large share of the rows (NULL ids at a big site, a placeholder
+    id) is cut down before the shuffle. ``window`` shuffles and sorts once,
+    with no map-side pass: a little cheaper, but only for callers who know
+    that no key can be large.
     """
     keys = list(keys)
     if order_by is None:
@@ -81,9 +81,9 @@ def clean(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, id_column: str = "p
     order = order_by if order_by in df.columns else None
     fills = {c: v for c, v in defaults.items() if c in df.columns}
     out = drop_null_keys(df, id_column)
-    # The id is never NULL from here on, so no key can hold a large share of rows.
-    method = "window" if id_column in keys else "aggregate"
-    out = dedupe_by_key(out, keys, order, method)
+    # The partial aggregation stays safe even if one id (a placeholder, say)
+    # holds a large share of the rows; a window would put that key in one task.
+    out = dedupe_by_key(out, keys, order)
     out = fill_defaults(out, fills)
     return cast_key(out, id_column)
 

@@ -6,8 +6,9 @@ usable when its status is 200 and its body is one valid JSON document. A
 request with at least one usable answer is compared, even when its answers
 list no ids; a request without one is a failure to fetch again.
 
-The comparison is a single grouping over tagged ``(request, patient)`` rows:
-no anti join (which would never match a NULL id) and no per-site loop.
+API ids are never NULL, so equality (anti) joins on (site, id) compare the
+two sides exactly, including a NULL register id, which simply never matches.
+No step loops over sites.
 """
 
 from __future__ import annotations
@@ -108,47 +109,70 @@ def register_ids(register: DataFrame, site: str = SITE, id_column: str = PATIENT
             .distinct())
 
 
-def reconcile(responses: DataFrame, register: DataFrame, site: str = SITE,
-              id_column: str = PATIENT) -> DataFrame:
-    """Ids found on one side only, per compared request, tagged with the side they miss from.
+def missing_from_db(responses: DataFrame, register: DataFrame, site: str = SITE,
+                    id_column: str = PATIENT) -> DataFrame:
+    """API ids of each compared request that the register does not hold for its site.
+
+    An anti join on (site, id): API ids are never NULL, so a plain equality
+    join is exact, and nothing is paired with the register's other ids.
+    """
+    api = api_patient_ids(responses)
+    held = register_ids(register, site, id_column).select(F.col(SITE).alias("_site"), F.col(PATIENT).alias("_pid"))
+    same = (F.col(SITE) == F.col("_site")) & (F.col(PATIENT) == F.col("_pid"))
+    return api.join(held, same, "left_anti").select(*REQUEST_KEYS, PATIENT)
+
 
-    Register ids of a site are paired with each compared request of that site
-    (a join with one row per request; adaptive execution broadcasts it when
-    small and splits a skewed site otherwise). API and register rows are then
-    grouped by (request, id) once: an id seen on one side only is a difference.
+def missing_from_api(responses: DataFrame, register: DataFrame, site: str = SITE,
+                     id_column: str = PATIENT) -> DataFrame:
+    """Register ids of each compared request's site that its answers do not list.
+
+    Every compared request is paired with its site's distinct register ids
+    (the output can be that large: a request with no ids misses them all); the
+    join with the small request list is broadcast when it fits and split by
+    adaptive execution when one site is large. A NULL register id never
+    matches an API id, so it is listed once, as it should be.
     """
     compared = comparable_requests(responses).select(*REQUEST_KEYS)
-    api = api_patient_ids(responses).select(*REQUEST_KEYS, PATIENT, F.lit(True).alias("_api"))
-    held = (compared.join(register_ids(register, site, id_column), SITE)
-            .select(*REQUEST_KEYS, PATIENT, F.lit(False).alias("_api")))
-    both = api.unionByName(held)
-    sides = (both.groupBy(*REQUEST_KEYS, PATIENT)
-             .agg(F.bool_or("_api").alias("in_api"), F.bool_or(~F.col("_api")).alias("in_db")))
-    return (sides.where(F.col("in_api") != F.col("in_db"))
-            .select(*REQUEST_KEYS, PATIENT,
-                    F.when(F.col("in_api"), F.lit(MISSING_FROM_DB))
-                    .otherwise(F.lit(MISSING_FROM_API)).alias("side")))
+    held = compared.join(register_ids(register, site, id_column), SITE).select(*REQUEST_KEYS, PATIENT)
+    api = api_patient_ids(responses).select(*[F.col(k).alias(f"_{k}") for k in (*REQUEST_KEYS, PATIENT)])
+    same = F.lit(True)
+    for k in (*REQUEST_KEYS, PATIENT):
+        same = same & (F.col(k) == F.col(f"_{k}"))
+    return held.join(api, same, "left_anti")
+
+
+def reconcile(responses: DataFrame, register: DataFrame, site: str = SITE,
+              id_column: str = PATIENT) -> DataFrame:
+    """Ids found on one side only, per compared request, tagged with the side they miss from."""
+    return (missing_from_db(responses, register, site, id_column).withColumn("side", F.lit(MISSING_FROM_DB))
+            .unionByName(missing_from_api(responses, register, site, id_column)
+                         .withColumn("side", F.lit(MISSING_FROM_API))))
 
 
 def missing_side(differences: DataFrame, side: str) -> DataFrame:
     return differences.where(F.col("side") == side).select(*REQUEST_KEYS, PATIENT)
 
 
-def diff_summary(responses: DataFrame, register: DataFrame, differences: DataFrame | None = None,
-                 site: str = SITE, id_column: str = PATIENT) -> DataFrame:
+def diff_summary(responses: DataFrame, register: DataFrame, site: str = SITE,
+                 id_column: str = PATIENT) -> DataFrame:
     """Per compared request: distinct ids on each side and how many miss each way (0 included).
 
-    Every input is reduced to one row per request or site before the joins.
+    Counted without listing the differences: the ids both sides hold are
+    found with one join on (site, id), and each side's missing count is its
+    size less that match count.
     """
-    differences = differences if differences is not None else reconcile(responses, register, site, id_column)
     compared = comparable_requests(responses).select(*REQUEST_KEYS)
-    api_counts = api_patient_ids(responses).groupBy(*REQUEST_KEYS).agg(F.count(F.lit(1)).alias("api_ids"))
-    db_counts = register_ids(register, site, id_column).groupBy(SITE).agg(F.count(F.lit(1)).alias("db_ids"))
-    missing = (differences.groupBy(*REQUEST_KEYS)
-               .agg(F.count_if(F.col("side") == MISSING_FROM_DB).alias(MISSING_FROM_DB),
-                    F.count_if(F.col("side") == MISSING_FROM_API).alias(MISSING_FROM_API)))
+    api = api_patient_ids(responses)
+    held = register_ids(register, site, id_column)
+    api_counts = api.groupBy(*REQUEST_KEYS).agg(F.count(F.lit(1)).alias("api_ids"))
+    db_counts = held.groupBy(SITE).agg(F.count(F.lit(1)).alias("db_ids"))
+    matched = (api.join(held.select(F.col(SITE).alias("_site"), F.col(PATIENT).alias("_pid")),
+                        (F.col(SITE) == F.col("_site")) & (F.col(PATIENT) == F.col("_pid")))
+               .groupBy(*REQUEST_KEYS).agg(F.count(F.lit(1)).alias("_matched")))
     keys: Sequence[str] = list(REQUEST_KEYS)
-    return (compared.join(api_counts, keys, "left").join(db_counts, SITE, "left").join(missing, keys, "left")
-            .select(*REQUEST_KEYS,
-                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                      for c in ("api_ids", "db_ids", MISSING_FROM_DB, MISSING_FROM_API)]))
+    counts = (compared.join(api_counts, keys, "left").join(db_counts, SITE, "left").join(matched, keys, "left")
+              .select(*REQUEST_KEYS,
+                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("api_ids", "db_ids", "_matched")]))
+    return counts.select(*REQUEST_KEYS, "api_ids", "db_ids",
+                         (F.col("api_ids") - F.col("_matched")).alias(MISSING_FROM_DB),
+                         (F.col("db_ids") - F.col("_matched")).alias(MISSING_FROM_API))

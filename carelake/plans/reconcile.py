@@ -131,7 +131,7 @@ RECONCILE_IDS_SQL = f"WITH {FOUND_IDS_CTE}\nSELECT * FROM differences"
 
 def missing_from_db(spark: SparkSession, root: str) -> DataFrame:
     """Ids the API reports that the register does not hold for the site."""
-    return R.missing_side(reconcile_ids(spark, root), R.MISSING_FROM_DB)
+    return R.missing_from_db(R.checked_answers(_answers(spark, root)), read_table(spark, root, "registrations"))
 
 
 MISSING_FROM_DB_SQL = f"""WITH {FOUND_IDS_CTE}
@@ -140,7 +140,7 @@ SELECT site_id, indicator, start_date, end_date, patient_id FROM differences WHE
 
 def missing_from_api(spark: SparkSession, root: str) -> DataFrame:
     """Ids the register holds for the site that the API does not report."""
-    return R.missing_side(reconcile_ids(spark, root), R.MISSING_FROM_API)
+    return R.missing_from_api(R.checked_answers(_answers(spark, root)), read_table(spark, root, "registrations"))
 
 
 MISSING_FROM_API_SQL = f"""WITH {FOUND_IDS_CTE}

@@ -149,10 +149,6 @@ def reconcile(responses: DataFrame, register: DataFrame, site: str = SITE,
                          .withColumn("side", F.lit(MISSING_FROM_API))))
 
 
-def missing_side(differences: DataFrame, side: str) -> DataFrame:
-    return differences.where(F.col("side") == side).select(*REQUEST_KEYS, PATIENT)
-
-
 def diff_summary(responses: DataFrame, register: DataFrame, site: str = SITE,
                  id_column: str = PATIENT) -> DataFrame:
     """Per compared request: distinct ids on each side and how many miss each way (0 included).

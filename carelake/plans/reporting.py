@@ -254,7 +254,10 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 def report_prefix_select(spark: SparkSession, root: str) -> DataFrame:
     """The lines of REPORT_1's files, chosen by the 'REPORT_1_' file-name prefix."""
-    return L.select_report_files(_lines(spark, root), "REPORT_1")
+    selected = L.select_report_files(_lines(spark, root), "REPORT_1")
+    if not selected.limit(1).collect():
+        log.info("no files found for report REPORT_1")
+    return selected
 
 
 REPORT_PREFIX_SELECT_SQL = "SELECT * FROM report_files WHERE starts_with(file_name, 'REPORT_1_')"

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from carelake.operators.pulls import PULL_COLUMN
+from carelake.operators.pulls import PULL_COLUMN, next_pull_value
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +48,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def next_pull_number_at(spark: SparkSession, path: str, column: str = PULL_COLUMN) -> int:
+    """Next pull number of a plain Parquet target table at ``path``.
+
+    A missing table gives 1. A table without the counter column, or any
+    failure to read it, raises: a broken connection must never restart the
+    numbering.
+    """
+    try:
+        target = spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return 1
+        raise
+    return next_pull_value(target, column)
+
+
 class PullStore:
     """The target of one source table's pulls."""
 

@@ -114,3 +114,15 @@ def test_required_columns_are_named(spark):
     df = spark.createDataFrame([(1,)], "patient_id bigint")
     with pytest.raises(MissingColumnsError, match="site_id, gender"):
         require_columns(df, ["patient_id", "site_id", "gender"])
+
+
+def test_next_pull_number_of_a_plain_target(spark):
+    from carelake.sinks.pull_store import next_pull_number_at
+
+    base = tempfile.mkdtemp(prefix="plain-")
+    assert next_pull_number_at(spark, f"{base}/missing") == 1
+    spark.createDataFrame([(1, 3), (2, None)], "row_id bigint, pull_number int").write.parquet(f"{base}/t")
+    assert next_pull_number_at(spark, f"{base}/t") == 4
+    spark.createDataFrame([(1,)], "row_id bigint").write.parquet(f"{base}/no_counter")
+    with pytest.raises(ValueError):
+        next_pull_number_at(spark, f"{base}/no_counter")

@@ -124,3 +124,7 @@ def test_reconcile_matches_set_differences(spark, api, held):
     for site, pid, side in got:
         sides.setdefault((site, pid), set()).add(side)
     assert all(len(s) == 1 for s in sides.values())  # the two differences are disjoint
+
+
+def test_escaped_quotes_keep_string_lists_inside_their_string(spark):
+    assert ids_of(spark, r'{"n": "a \"[5]\" b", "m": [6]}') == [5, 6]

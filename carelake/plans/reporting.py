@@ -359,7 +359,7 @@ def consolidate(spark: SparkSession, lines: DataFrame, archive: RunArchive, publ
     """
     rows, bad = L.merge_reports(lines, reports)
     if rejects_path:
-        bad.write.mode("overwrite").parquet(rejects_path)
+        bad.write.mode("errorifexists").parquet(rejects_path)
         log.info("left out %s report files with an unexpected header", bad.count())
     archive.write_run(rows, run_date)
     publication.publish(archive, run_date)

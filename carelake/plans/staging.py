@@ -1,15 +1,19 @@
 """Staging tables: emptied and refilled with one period of data for all listed sites.
 
-Staging tables are catalog tables stored below a shared folder. A refresh is
-a static ``INSERT OVERWRITE`` of each table, so running it twice leaves the
-same contents as running it once. The period is checked before anything is
-touched, and an empty site list writes nothing.
+Staging tables are catalog tables stored below a shared folder. A refresh
+writes each table's new rows to a fresh folder and then points the table at
+it (``ALTER TABLE ... SET LOCATION``): readers see the old contents or the new
+ones, never a mix, running it twice leaves the same contents as running it
+once, and no file is deleted (earlier folders are left to the storage's
+retention). The period is checked before anything is touched, and an empty
+site list writes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,24 +46,32 @@ def staging_location(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/carelake/staging"
 
 
-def ensure_table(spark: SparkSession, name: str, like: DataFrame, location: str) -> None:
-    """Register the staging table, with the source's schema, if the catalog lacks it.
+def _fresh_folder(location: str, name: str, label: str) -> str:
+    return f"{location}/{name}/{label}-{uuid.uuid4().hex[:12]}"
 
-    The table is external: its files live below ``location``, so a new session
-    finds the folder again and the next refresh overwrites what it holds.
-    """
+
+def _point_table_at(spark: SparkSession, name: str, path: str) -> None:
+    spark.sql("ALTER TABLE IDENTIFIER(:t) SET LOCATION :p", args={"t": name, "p": path})
+    spark.catalog.refreshTable(name)
+
+
+def ensure_table(spark: SparkSession, name: str, like: DataFrame, location: str) -> None:
+    """Register the staging table, empty and with the source's schema, if the catalog lacks it."""
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=f"{location}/{name}", source="parquet", schema=like.schema)
+        empty = _fresh_folder(location, name, "empty")
+        like.limit(0).write.mode("errorifexists").parquet(empty)
+        spark.catalog.createTable(name, path=empty, source="parquet", schema=like.schema)
 
 
 def recreate_staging(spark: SparkSession, specs: list[StagingSpec], location: str | None = None) -> None:
-    """Drop each staging table if present and create it again, empty, with its source's schema."""
+    """Drop each staging table if present and create it again, empty, with its source's schema.
+
+    The tables are external, so dropping one removes only its catalog entry.
+    """
     location = location or staging_location(spark)
     for spec in specs:
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": spec.table_name})
         ensure_table(spark, spec.table_name, spec.source, location)
-        empty = spec.source.limit(0).select(*spark.table(spec.table_name).columns)
-        empty.write.insertInto(spec.table_name, overwrite=True)
 
 
 def refresh_staging(spark: SparkSession, specs: list[StagingSpec], sites: DataFrame,
@@ -79,7 +91,9 @@ def refresh_staging(spark: SparkSession, specs: list[StagingSpec], sites: DataFr
         in_period = spec.source.where(F.col(spec.date_column).between(F.lit(first), F.lit(last)))
         rows = restrict_to_sites(in_period, sites, site)
         columns = spark.table(spec.table_name).columns
-        rows.select(*columns).write.insertInto(spec.table_name, overwrite=True)
+        folder = _fresh_folder(location, spec.table_name, "refresh")
+        rows.select(*columns).write.mode("errorifexists").parquet(folder)
+        _point_table_at(spark, spec.table_name, folder)
         log.info("refreshed %s for %s..%s", spec.table_name, first, last)
     status = [
         spark.table(spec.table_name)

@@ -30,7 +30,7 @@ _NO_TEXT_IS_NULL = "\u0000"
 
 
 def write_csv_by_site(rows: DataFrame, path: str, partition_by: Sequence[str] = ("site_id",),
-                      mode: str = "overwrite") -> None:
+                      mode: str = "errorifexists") -> None:
     """Write one CSV file with a header per partition value (a site, or report and site).
 
     Rows are first hash-partitioned on the same columns, so each value's rows
@@ -72,11 +72,11 @@ def write_bundle(spark: SparkSession, reports: Mapping[str, DataFrame], root: st
     entries = []
     for name, df in reports.items():
         target = f"{root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").format(fmt).save(target)
+        df.write.mode("errorifexists").format(fmt).save(target)
         rows = spark.read.format(fmt).load(target).count()
         entries.append((name, target, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
     manifest = spark.createDataFrame(entries, BUNDLE_MANIFEST)
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{root.rstrip('/')}/_manifest")
+    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/_manifest")
     return manifest
 
 

@@ -60,7 +60,7 @@ class RunArchive:
         """Store one run's rows under ``run_date``; returns the committed attempt id."""
         attempt = f"A{uuid.uuid4().hex}"
         target = f"{self.data_path}/run_date={run_date.isoformat()}/attempt={attempt}"
-        rows.write.mode("overwrite").partitionBy(partition_by).parquet(target)
+        rows.write.mode("errorifexists").partitionBy(partition_by).parquet(target)
         written = self.spark.read.parquet(target).count()
         commit = self.spark.createDataFrame([(run_date, attempt, written, _now())], RUNS_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.runs_path)

@@ -11,14 +11,16 @@ de-duplication feeding a per-(site, day) count in update mode:
   every seen triple: exact counts with late rows need that state, and it is
   no larger than the distinct (site, day, patient) triples.
 
-Each micro-batch's updated totals go to ``<kind>/batch_id=<n>`` with an
-overwrite, so a batch replayed after a restart replaces its own output; the
-checkpoints hold offsets and state. :func:`read_daily_counts` takes, per
-(site, day), the latest total of each kind.
+Each micro-batch's updated totals go to ``<kind>/batch_id=<n>/attempt=<id>``.
+A batch replayed after a restart recomputes the same totals from the same
+offsets and state, so any attempt of a batch is as good as another and
+nothing needs deleting; the checkpoints hold offsets and state.
+:func:`read_daily_counts` takes, per (site, day), the latest total of each kind.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +66,8 @@ class DailyCountQueries:
 
 def _start(updates: DataFrame, target: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{target}/batch_id={batch_id}/attempt=A{attempt}")
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -93,7 +96,8 @@ def start_daily_counts(spark: SparkSession, landing: str, schema: StructType, ta
 
 def _latest(spark: SparkSession, path: str, column: str) -> DataFrame:
     updates = spark.read.parquet(path)
-    return updates.groupBy(*DAY_KEYS).agg(F.max_by(column, "batch_id").alias(column))
+    latest = F.struct(F.col("batch_id").cast("bigint"), F.col("attempt").cast("string"))
+    return updates.groupBy(*DAY_KEYS).agg(F.max_by(column, latest).alias(column))
 
 
 def read_daily_counts(spark: SparkSession, target: str) -> DataFrame:

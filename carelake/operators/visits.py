@@ -79,6 +79,20 @@ def late_encounters(visits: DataFrame, late_after_days: int = 7) -> DataFrame:
                  F.max("_delay").cast("int").alias("max_delay_days")))
 
 
+def implausible_weights(visits: DataFrame, low_kg: float = 0.0, high_kg: float = 300.0) -> DataFrame:
+    """Per site: distinct visits whose weight is at or below ``low_kg`` or above ``high_kg``.
+
+    Such values (0.0, 999.9) are entry errors; the lowest and highest are kept
+    to show what was typed.
+    """
+    bad = (visits.select("row_id", SITE, "weight_kg")
+           .where((F.col("weight_kg") <= low_kg) | (F.col("weight_kg") > high_kg))
+           .distinct())
+    return (bad.groupBy(SITE)
+            .agg(F.count(F.lit(1)).alias("visits"), F.min("weight_kg").alias("lowest_kg"),
+                 F.max("weight_kg").alias("highest_kg")))
+
+
 def unknown_site_rows(tables: dict[str, DataFrame], sites: DataFrame) -> DataFrame:
     """Rows per (table, site) whose non-NULL site is not in the site list."""
     listed = sites.select(SITE)

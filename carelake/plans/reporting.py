@@ -124,6 +124,25 @@ WITH days AS (SELECT patient_id, site_id, encounter_date, max(next_visit_date) A
 SELECT f.facility, b.site_id, 'TX_RETURN' AS indicator, 'all' AS gender, 'all' AS age_band, b.patients
 FROM back b JOIN facilities f ON f.site_id = b.site_id"""
 
+def report_viral_suppression(spark: SparkSession, root: str) -> DataFrame:
+    """Patients per site whose latest 2024 viral load is under 1000 copies/ml."""
+    return Rp.viral_suppression_report(read_table(spark, root, "encounters"),
+                                       read_table(spark, root, "facilities"), PERIOD_START, PERIOD_END)
+
+
+REPORT_VIRAL_SUPPRESSION_SQL = """
+WITH r AS (SELECT * FROM encounters
+           WHERE patient_id IS NOT NULL AND site_id IS NOT NULL AND viral_load IS NOT NULL AND viral_load >= 0
+             AND encounter_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+     last_day AS (SELECT patient_id, site_id, max(encounter_date) AS d FROM r GROUP BY 1, 2),
+     latest AS (SELECT l.patient_id, l.site_id, max(r.viral_load) AS v
+                FROM last_day l JOIN r ON r.patient_id = l.patient_id AND r.site_id = l.site_id
+                                      AND r.encounter_date = l.d
+                GROUP BY 1, 2),
+     s AS (SELECT site_id, count(*) AS patients FROM latest WHERE v < 1000 GROUP BY site_id)
+SELECT f.facility, s.site_id, 'TX_PVLS' AS indicator, 'all' AS gender, 'all' AS age_band, s.patients
+FROM s JOIN facilities f ON f.site_id = s.site_id"""
+
 COMPLETE = ("facility IS NOT NULL AND site_id IS NOT NULL AND indicator IS NOT NULL "
             "AND gender IS NOT NULL AND age_band IS NOT NULL AND patients IS NOT NULL")
 

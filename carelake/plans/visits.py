@@ -76,6 +76,18 @@ SELECT site_id, count(*) AS visits, count(*) FILTER (WHERE delay > 7) AS late_vi
 FROM v GROUP BY site_id"""
 
 
+def implausible_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, visits whose recorded weight is an entry error (0 kg or less, over 300 kg)."""
+    return V.implausible_weights(read_table(spark, root, "encounters"))
+
+
+IMPLAUSIBLE_WEIGHTS_SQL = """
+SELECT site_id, count(*) AS visits, min(weight_kg) AS lowest_kg, max(weight_kg) AS highest_kg
+FROM (SELECT DISTINCT row_id, site_id, weight_kg FROM encounters
+      WHERE weight_kg <= 0 OR weight_kg > 300) b
+GROUP BY site_id"""
+
+
 def unknown_site_rows(spark: SparkSession, root: str) -> DataFrame:
     """Register and visit rows whose site is not in the site list."""
     return V.unknown_site_rows(

@@ -66,6 +66,8 @@ CASES = [
     ("report_lost_to_follow_up", reporting.report_lost_to_follow_up, reporting.REPORT_LOST_TO_FOLLOW_UP_SQL),
     ("report_returned_to_care", reporting.report_returned_to_care, reporting.REPORT_RETURNED_TO_CARE_SQL),
     ("site_daily_visits", visits.site_daily_visits, visits.SITE_DAILY_VISITS_SQL),
+    ("report_viral_suppression", reporting.report_viral_suppression, reporting.REPORT_VIRAL_SUPPRESSION_SQL),
+    ("implausible_weights", visits.implausible_weights, visits.IMPLAUSIBLE_WEIGHTS_SQL),
 ]
 
 

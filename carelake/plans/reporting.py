@@ -21,6 +21,7 @@ from carelake.plans.staging import (STAGING_ENCOUNTERS, STAGING_REGISTRATIONS, r
                                     register_staging_specs)
 from carelake.session import scratch_path
 from carelake.sinks.report_files import read_bundle, read_csv_by_site, write_bundle, write_csv_by_site
+from carelake.sinks.pull_store import count_written
 from carelake.sinks.run_archive import Publication, RunArchive
 from carelake.sources import report_lines as L
 from carelake.sources.tables import read_table
@@ -350,7 +351,8 @@ FROM chosen WHERE line_id IS DISTINCT FROM (SELECT id FROM header_line)"""
 
 
 def merged_reports(spark: SparkSession, root: str) -> DataFrame:
-    rows, bad = L.merge_reports(_lines(spark, root), REPORT_NAMES)
+    """The stored report files of REPORT_1..4 merged per report (files with a bad header left out)."""
+    rows, _ = L.merge_reports(_lines(spark, root), REPORT_NAMES)
     return rows
 
 
@@ -379,7 +381,7 @@ def consolidate(spark: SparkSession, lines: DataFrame, archive: RunArchive, publ
     rows, bad = L.merge_reports(lines, reports)
     if rejects_path:
         bad.write.mode("errorifexists").parquet(rejects_path)
-        log.info("left out %s report files with an unexpected header", bad.count())
+        log.info("left out %s report files with an unexpected header", count_written(spark, rejects_path))
     archive.write_run(rows, run_date)
     publication.publish(archive, run_date)
     return publication.read()

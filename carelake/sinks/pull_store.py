@@ -48,6 +48,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def count_written(spark: SparkSession, path: str, where=None) -> int:
+    """Rows in the Parquet files just written below ``path``; 0 when the write produced none.
+
+    An empty DataFrame writes no data files, which leaves nothing to infer a
+    schema from; that is an empty result here, not an error.
+    """
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return 0
+        raise
+    return (df.where(where) if where is not None else df).count()
+
+
 def next_pull_number_at(spark: SparkSession, path: str, column: str = PULL_COLUMN) -> int:
     """Next pull number of a plain Parquet target table at ``path``.
 
@@ -104,8 +119,7 @@ class PullStore:
         load_id = f"L{uuid.uuid4().hex}"
         (df.withColumn(LOAD_COLUMN, F.lit(load_id))
          .write.mode("append").partitionBy(PULL_COLUMN, LOAD_COLUMN).parquet(self.data_path))
-        written = (self.spark.read.parquet(self.data_path)
-                   .where(F.col(LOAD_COLUMN) == load_id).count())
+        written = count_written(self.spark, self.data_path, F.col(LOAD_COLUMN) == load_id)
         commit = self.spark.createDataFrame(
             [(load_id, top_pull, written, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             LOADS_SCHEMA)

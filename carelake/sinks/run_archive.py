@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
-from carelake.sinks.pull_store import path_exists
+from carelake.sinks.pull_store import count_written, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -61,17 +61,21 @@ class RunArchive:
         attempt = f"A{uuid.uuid4().hex}"
         target = f"{self.data_path}/run_date={run_date.isoformat()}/attempt={attempt}"
         rows.write.mode("errorifexists").partitionBy(partition_by).parquet(target)
-        written = self.spark.read.parquet(target).count()
+        written = count_written(self.spark, target)
         commit = self.spark.createDataFrame([(run_date, attempt, written, _now())], RUNS_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.runs_path)
         log.info("archived run %s (%s rows) as %s", run_date, written, attempt)
         return attempt
 
-    def runs(self) -> DataFrame:
-        """The latest committed attempt of each day."""
+    def committed(self) -> DataFrame:
+        """Every committed attempt, one row each."""
         if not path_exists(self.spark, self.runs_path):
             return self.spark.createDataFrame([], RUNS_SCHEMA)
-        runs = self.spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path)
+        return self.spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path)
+
+    def runs(self) -> DataFrame:
+        """The latest committed attempt of each day."""
+        runs = self.committed()
         latest = Window.partitionBy("run_date").orderBy(F.col("committed_at").desc(), F.col("attempt").desc())
         return runs.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn")
 
@@ -87,7 +91,11 @@ class RunArchive:
             attempts = [r["attempt"] for r in self.runs().collect()]
         if not attempts:
             raise RunNotFound(f"archive {self.path} holds no completed run")
-        df = self.spark.read.parquet(self.data_path).where(F.col("attempt").isin(attempts))
+        committed = self.committed().where(F.col("attempt").isin(attempts) & (F.col("rows") > 0))
+        with_rows = [r["attempt"] for r in committed.collect()]
+        if not with_rows:
+            return self.spark.createDataFrame([], "run_date date, report string")
+        df = self.spark.read.parquet(self.data_path).where(F.col("attempt").isin(with_rows))
         cols = [c for c in df.columns if c not in ("run_date", "attempt", "report")]
         return df.select(F.col("run_date").cast("date").alias("run_date"), "report", *cols)
 

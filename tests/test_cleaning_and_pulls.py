@@ -126,3 +126,10 @@ def test_next_pull_number_of_a_plain_target(spark):
     spark.createDataFrame([(1,)], "row_id bigint").write.parquet(f"{base}/no_counter")
     with pytest.raises(ValueError):
         next_pull_number_at(spark, f"{base}/no_counter")
+
+
+def test_an_empty_first_load_is_committed_with_no_rows(spark):
+    store = PullStore(spark, tempfile.mkdtemp(prefix="pulls-") + "/target")
+    empty = spark.createDataFrame([], "row_id bigint, patient_id string, site_id int")
+    assert store.append(empty) == (1, 0)
+    assert store.next_pull_number() == 2

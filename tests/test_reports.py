@@ -184,3 +184,24 @@ def test_recreate_empties_a_staging_table(spark):
     recreate_staging(spark, spec, location=location)
     assert spark.table("staging_recreated_rows").count() == 0
     assert spark.table("staging_recreated_rows").columns == ["row_id", "site_id", "day"]
+
+
+def test_an_empty_rerun_replaces_its_day_with_nothing(spark):
+    archive = RunArchive(spark, tempfile.mkdtemp(prefix="archive-") + "/archive")
+    day1, day2 = dt.date(2025, 1, 14), dt.date(2025, 1, 15)
+    rows = spark.createDataFrame([("REPORT_1", "a")], "report string, v string")
+    archive.write_run(rows, day1)
+    archive.write_run(rows, day2)
+    archive.write_run(rows.where("false"), day2)
+    assert [(r.run_date, r.v) for r in archive.read().collect()] == [(day1, "a")]
+
+
+def test_publication_keeps_its_attempt_when_the_day_is_archived_again(spark):
+    base = tempfile.mkdtemp(prefix="archive-")
+    archive, publication = RunArchive(spark, f"{base}/archive"), Publication(spark, f"{base}/published")
+    day = dt.date(2025, 1, 15)
+    archive.write_run(spark.createDataFrame([("REPORT_1", "published")], "report string, v string"), day)
+    publication.publish(archive, day)
+    archive.write_run(spark.createDataFrame([("REPORT_1", "newer")], "report string, v string"), day)
+    assert [r.v for r in publication.read().collect()] == ["published"]
+    assert [r.v for r in archive.read().collect()] == ["newer"]

@@ -36,6 +36,7 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def days_between(later: Column | str, earlier: Column | str) -> Column:
+    """Whole days from ``earlier`` to ``later`` (negative when ``later`` comes first)."""
     return F.datediff(_col(later), _col(earlier)).cast("int")
 
 

@@ -58,6 +58,7 @@ def checked_answers(responses: DataFrame) -> DataFrame:
 
 
 def json_payload_check(responses: DataFrame) -> DataFrame:
+    """Per answer: whether its body is one valid JSON document and whether it is usable."""
     return with_validity(responses).select("response_id", "status", "valid_json", "usable")
 
 
@@ -91,11 +92,13 @@ def request_status(responses: DataFrame) -> DataFrame:
 
 
 def comparable_requests(responses: DataFrame) -> DataFrame:
+    """Requests with at least one usable answer, with usable and total answer counts."""
     return (request_status(responses).where(F.col("usable_answers") > 0)
             .select(*REQUEST_KEYS, "usable_answers", "attempts"))
 
 
 def failed_requests(responses: DataFrame) -> DataFrame:
+    """Requests without a usable answer, with attempts and their latest status and error."""
     return (request_status(responses).where(F.col("usable_answers") == 0)
             .select(*REQUEST_KEYS, "attempts",
                     F.col("_latest.status").alias("last_status"),

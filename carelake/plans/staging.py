@@ -43,6 +43,7 @@ class StagingSpec:
 
 
 def staging_location(spark: SparkSession) -> str:
+    """The shared folder holding the staging tables' data, below the checkpoint folder."""
     return f"{checkpoint_root(spark)}/carelake/staging"
 
 
@@ -113,6 +114,7 @@ PERIOD = ("2024-01-01", "2024-12-31")
 
 
 def register_staging_specs(spark: SparkSession, root: str) -> list[StagingSpec]:
+    """The two staging tables the sample reports read: registrations by enrolment date, visits by visit date."""
     return [
         StagingSpec(STAGING_REGISTRATIONS, read_table(spark, root, "registrations"), "enrolled_on"),
         StagingSpec(STAGING_ENCOUNTERS, read_table(spark, root, "encounters"), "encounter_date"),

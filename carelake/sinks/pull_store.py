@@ -90,6 +90,7 @@ class PullStore:
 
     # -- reading ---------------------------------------------------------
     def exists(self) -> bool:
+        """True once a load has been committed to this target."""
         return path_exists(self.spark, self.loads_path)
 
     def loads(self) -> list:

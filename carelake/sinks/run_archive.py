@@ -50,6 +50,8 @@ def _now() -> dt.datetime:
 
 
 class RunArchive:
+    """Report runs stored by run date, each write a separate committed attempt."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -80,6 +82,7 @@ class RunArchive:
         return runs.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn")
 
     def attempt_for(self, run_date: dt.date) -> str:
+        """The latest committed attempt of ``run_date``; raises when the day has none."""
         row = self.runs().where(F.col("run_date") == F.lit(run_date)).first()
         if row is None:
             raise RunNotFound(f"no completed run for {run_date} in {self.path}")
@@ -109,6 +112,7 @@ class Publication:
         self.log_path = f"{self.path}/_published"
 
     def current(self):
+        """The latest publication record, or None when nothing was published."""
         if not path_exists(self.spark, self.log_path):
             return None
         return (self.spark.read.schema(PUBLISHED_SCHEMA).parquet(self.log_path)
@@ -123,6 +127,7 @@ class Publication:
         log.info("published run %s (previous: %s)", run_date, previous["run_date"] if previous else None)
 
     def read(self, with_run_date: bool = False) -> DataFrame:
+        """The rows of the published run."""
         entry = self.current()
         if entry is None:
             raise RunNotFound(f"nothing is published at {self.path}")

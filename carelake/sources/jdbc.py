@@ -97,9 +97,11 @@ class JdbcPullTarget:
             f"WHERE UPPER(table_name) = UPPER('{table}')")
 
     def exists(self) -> bool:
+        """Whether the target table exists, asked of the catalog query."""
         return read_query_jdbc(self.spark, self.url, self.exists_query, self.properties).first()[0] > 0
 
     def next_pull_number(self) -> int:
+        """Largest pull number plus one; 1 for a missing table or one with no numbers."""
         if not self.exists():
             return 1
         current = read_table_jdbc(self.spark, self.url, self.table, self.properties)
@@ -109,6 +111,7 @@ class JdbcPullTarget:
         return 1 if not top else int(top) + 1
 
     def append(self, snapshot: DataFrame) -> tuple[int, int]:
+        """Append one snapshot under the next pull number; returns (number, rows)."""
         number = self.next_pull_number()
         stamped = snapshot.drop(self.pull_column).withColumn(self.pull_column, F.lit(number).cast("int"))
         stamped = stamped.cache()

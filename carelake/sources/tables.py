@@ -16,6 +16,7 @@ class MissingColumnsError(ValueError):
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives in the data folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

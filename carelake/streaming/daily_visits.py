@@ -56,10 +56,12 @@ class DailyCountQueries:
     patients: StreamingQuery
 
     def awaitTermination(self) -> None:
+        """Wait until both queries have stopped."""
         self.visits.awaitTermination()
         self.patients.awaitTermination()
 
     def stop(self) -> None:
+        """Stop both queries; their checkpoints let them resume later."""
         self.visits.stop()
         self.patients.stop()
 

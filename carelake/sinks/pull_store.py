@@ -16,6 +16,7 @@ One writer per target is assumed, as with any counter read before an append.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 import uuid
 
@@ -34,6 +35,7 @@ LOADS_SCHEMA = StructType([
     StructField(PULL_COLUMN, IntegerType(), True),
     StructField("rows", LongType(), False),
     StructField("committed_at", TimestampType(), False),
+    StructField("schema_json", StringType(), False),
 ])
 
 
@@ -101,9 +103,13 @@ class PullStore:
 
     def read(self) -> DataFrame:
         """Every committed row, with its pull number last."""
-        committed = [r[LOAD_COLUMN] for r in self.loads()]
-        if not committed:
+        loads = self.loads()
+        if not loads:
             raise FileNotFoundError(f"no committed loads in {self.path}")
+        committed = [r[LOAD_COLUMN] for r in loads if r["rows"] > 0]
+        if not committed:
+            schema = StructType.fromJson(json.loads(loads[-1]["schema_json"]))
+            return self.spark.createDataFrame([], schema)
         df = self.spark.read.parquet(self.data_path)
         df = df.where(F.col(LOAD_COLUMN).isin(committed))
         cols = [c for c in df.columns if c not in (PULL_COLUMN, LOAD_COLUMN)]
@@ -122,7 +128,7 @@ class PullStore:
          .write.mode("append").partitionBy(PULL_COLUMN, LOAD_COLUMN).parquet(self.data_path))
         written = count_written(self.spark, self.data_path, F.col(LOAD_COLUMN) == load_id)
         commit = self.spark.createDataFrame(
-            [(load_id, top_pull, written, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            [(load_id, top_pull, written, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), df.schema.json())],
             LOADS_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.loads_path)
         return load_id, written

@@ -133,3 +133,5 @@ def test_an_empty_first_load_is_committed_with_no_rows(spark):
     empty = spark.createDataFrame([], "row_id bigint, patient_id string, site_id int")
     assert store.append(empty) == (1, 0)
     assert store.next_pull_number() == 2
+    back = store.read()
+    assert back.count() == 0 and back.columns == ["row_id", "patient_id", "site_id", "pull_number"]

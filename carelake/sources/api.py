@@ -45,18 +45,20 @@ REQUEST_KEYS = ("site_id", "indicator", "start_date", "end_date")
 
 
 def http_transport(url_template: str, timeout_seconds: float = 60.0,
-                   headers: dict[str, str] | None = None) -> Transport:
+                   headers: dict[str, str] | None = None, opener=None) -> Transport:
     """A transport doing one HTTP GET per request.
 
     ``url_template`` is formatted with the request's fields, each URL-quoted,
     e.g. ``"https://host/patients?site={site_id}&indicator={indicator}&from={start_date}&to={end_date}"``.
-    Every call has a timeout; the body is kept as text.
+    Every call has a timeout; the body is kept as text. ``opener`` (anything
+    with urllib's ``open(request, timeout=...)``) defaults to urllib's own.
     """
     def call(request: dict) -> list[Answer]:
-        fields = {k: urllib.parse.quote(str(v)) for k, v in request.items()}
+        fields = {k: urllib.parse.quote(str(v), safe="") for k, v in request.items()}
         req = urllib.request.Request(url_template.format(**fields), headers=headers or {})
+        client = opener or urllib.request.build_opener()
         try:
-            with urllib.request.urlopen(req, timeout=timeout_seconds) as resp:
+            with client.open(req, timeout=timeout_seconds) as resp:
                 return [(1, resp.status, resp.read().decode("utf-8", errors="replace"), None)]
         except urllib.error.HTTPError as exc:
             body = exc.read().decode("utf-8", errors="replace") if exc.fp else None

@@ -23,3 +23,46 @@ def test_fetch_calls_once_per_request_and_keeps_failures(spark):
     got = sorted((r.site_id, r.page, r.status, r.error is not None)
                  for r in fetch_answers(reqs, fake_api, workers=3).collect())
     assert got == [(1, 1, 200, False), (2, 1, None, True), (3, 1, 200, False), (3, 2, 200, False)]
+
+
+class FakeResponse:
+    """A made-up HTTP answer."""
+
+    def __init__(self, status, body):
+        self.status, self._body = status, body
+
+    def read(self):
+        return self._body.encode()
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+class FakeOpener:
+    """Stands in for urllib's opener: records calls, answers site 2 with an HTTP 503."""
+
+    def __init__(self):
+        self.calls = []
+
+    def open(self, req, timeout=None):
+        import io
+        import urllib.error
+
+        self.calls.append((req.full_url, timeout))
+        if "site=2" in req.full_url:
+            raise urllib.error.HTTPError(req.full_url, 503, "unavailable", {}, io.BytesIO(b"<html>busy</html>"))
+        return FakeResponse(200, '{"patients": [1, 2]}')
+
+
+def test_http_transport_quotes_fields_times_out_and_keeps_errors():
+    from carelake.sources.api import http_transport
+
+    opener = FakeOpener()
+    call = http_transport("https://api.example/patients?site={site_id}&indicator={indicator}",
+                          timeout_seconds=5, opener=opener)
+    assert call({"site_id": 1, "indicator": "TX NEW&x"}) == [(1, 200, '{"patients": [1, 2]}', None)]
+    assert call({"site_id": 2, "indicator": "TX_NEW"}) == [(1, 503, "<html>busy</html>", "HTTP 503")]
+    assert opener.calls[0] == ("https://api.example/patients?site=1&indicator=TX%20NEW%26x", 5)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.ids import is_json_document, json_id_texts
-from carelake.session import checkpoint_root
+from carelake.session import checkpoint_root, ship_package
 
 REQUEST_KEYS = ("site_id", "indicator", "start_date", "end_date")
 SITE = "site_id"
@@ -41,6 +41,7 @@ def with_validity(responses: DataFrame) -> DataFrame:
     """
     if {"valid_json", "usable"} <= set(responses.columns):
         return responses
+    ship_package(responses.sparkSession)  # the check runs in Python workers
     valid = F.coalesce(is_json_document(F.col("body")), F.lit(False))
     return (responses.withColumn("valid_json", valid)
             .withColumn("usable", (F.col("status") == 200) & F.col("valid_json")))

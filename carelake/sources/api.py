@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from carelake.session import ship_package
+
 Answer = tuple  # (page, status, body, error)
 Transport = Callable[[dict], list]
 
@@ -89,6 +91,7 @@ def _fetch_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]],
 
 def fetch_answers(requests: DataFrame, transport: Transport, workers: int = 8) -> DataFrame:
     """Call the API once per request row on the executors; one output row per answer page."""
+    ship_package(requests.sparkSession)  # the calls run in Python workers
     spread = requests.repartition(workers)
     return spread.mapInPandas(_fetch_partition(transport), ANSWER_SCHEMA)
 

@@ -65,6 +65,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
             "executor can reach (for example an HDFS or object-store path)")
+    if not spark.sparkContext.getCheckpointDir():
+        # Set on the session after start-up: let DataFrame.checkpoint use it too.
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

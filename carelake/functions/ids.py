@@ -74,14 +74,13 @@ def json_id_texts(body: Column | str) -> Column:
     Ids come from arrays holding only plain unsigned integers, at any depth,
     and from bracketed digit lists written inside string values (not keys).
     """
-    b = _col(body)
-    arrays = F.regexp_extract_all(b, F.lit(JSON_TOKEN_PATTERN), 2)
-    strings = F.regexp_extract_all(b, F.lit(JSON_TOKEN_PATTERN), 1)
+    # One pass over the body: every token, told apart by its first character.
+    tokens = F.regexp_extract_all(_col(body), F.lit(JSON_TOKEN_PATTERN), 0)
     from_arrays = F.transform(
-        F.filter(arrays, lambda a: a != F.lit("")),
+        F.filter(tokens, lambda t: t.startswith("[")),
         lambda a: F.split(F.regexp_replace(a, r"[\[\]\s]", ""), ","),
     )
-    values = F.filter(strings, lambda s: s.contains("[") & ~s.endswith(":"))
+    values = F.filter(tokens, lambda t: t.startswith('"') & t.contains("[") & ~t.endswith(":"))
     from_strings = F.transform(
         values,
         lambda s: F.transform(

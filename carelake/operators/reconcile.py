@@ -17,8 +17,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from carelake.functions.ids import is_json_document, json_id_texts
+from carelake.functions.ids import id_value, is_json_document, json_id_texts
 from carelake.session import checkpoint_root, ship_package
 
 REQUEST_KEYS = ("site_id", "indicator", "start_date", "end_date")
@@ -107,10 +108,20 @@ def failed_requests(responses: DataFrame) -> DataFrame:
 
 
 def register_ids(register: DataFrame, site: str = SITE, id_column: str = PATIENT) -> DataFrame:
-    """Distinct (site, id) pairs of the register; a NULL id is one value per site."""
-    return (register.where(F.col(site).isNotNull())
-            .select(F.col(site).alias(SITE), F.col(id_column).cast("bigint").alias(PATIENT))
-            .distinct())
+    """Distinct (site, id) pairs of the register as bigint ids; a NULL id is one value per site.
+
+    A text id column (as a pull target stores it) is read with the same rule
+    as the unparseable-id report: digits, outer spaces allowed, within 64 bits.
+    Texts breaking it are left out here (that report lists them) rather than
+    failing the job or posing as NULL.
+    """
+    rows = register.where(F.col(site).isNotNull())
+    if isinstance(register.schema[id_column].dataType, StringType):
+        value = id_value(id_column)
+        rows = rows.where(F.col(id_column).isNull() | value.isNotNull())
+    else:
+        value = F.col(id_column).cast("bigint")
+    return rows.select(F.col(site).alias(SITE), value.alias(PATIENT)).distinct()
 
 
 def missing_from_db(responses: DataFrame, register: DataFrame, site: str = SITE,

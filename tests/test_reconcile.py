@@ -128,3 +128,11 @@ def test_reconcile_matches_set_differences(spark, api, held):
 
 def test_escaped_quotes_keep_string_lists_inside_their_string(spark):
     assert ids_of(spark, r'{"n": "a \"[5]\" b", "m": [6]}') == [5, 6]
+
+
+def test_text_register_ids_compare_as_numbers(spark):
+    api = answers(spark, [(1, 1, 200, "[1, 2, 3]")])
+    reg = spark.createDataFrame([(1, "1"), (1, " 2"), (1, "NA"), (1, None), (1, "2.0")],
+                                "site_id int, patient_id string")
+    got = sorted(((r.patient_id, r.side) for r in R.reconcile(api, reg).collect()), key=repr)
+    assert got == sorted([(3, "missing_from_db"), (None, "missing_from_api")], key=repr)

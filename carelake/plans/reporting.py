@@ -202,24 +202,27 @@ SELECT 'REPORT_2' AS report, * FROM ({PATIENTS_SEEN_SQL}) b WHERE {COMPLETE}"""
 
 
 def write_site_reports(spark: SparkSession, rows: DataFrame, path: str,
-                       empty_text_as_null: bool = False) -> DataFrame:
-    """Write one CSV file per report and site under ``path`` and read the files back."""
+                       empty_text_as_null: bool = False, read_back: bool = True) -> DataFrame | None:
+    """Write one CSV file per report and site under ``path``; read the files back unless told not to."""
     file_rows = rows.select("facility", "indicator", "gender", "age_band", "patients", "report", "site_id")
     write_csv_by_site(file_rows, path, ("report", "site_id"))
+    if not read_back:
+        return None
     schema = StructType(REPORT_FILE_SCHEMA.fields + [StructField("report", StringType()),
                                                      StructField("site_id", IntegerType())])
     back = read_csv_by_site(spark, path, schema, empty_text_as_null=empty_text_as_null)
     return back.select("report", "facility", "site_id", "indicator", "gender", "age_band", "patients")
 
 
-def run_site_reports(spark: SparkSession, root: str, start: dt.date, end: dt.date, out: str) -> DataFrame:
+def run_site_reports(spark: SparkSession, root: str, start: dt.date, end: dt.date, out: str,
+                     read_back: bool = True) -> DataFrame | None:
     """Refresh staging, run every report over all listed sites, write per-site CSV files."""
     start, end = parse_period(start, end)
     sites = read_table(spark, root, "facilities").select("site_id", "facility")
     refresh_staging(spark, register_staging_specs(spark, root), sites.select("site_id").distinct(), start, end)
     rows = sample_reports(spark, spark.table(STAGING_REGISTRATIONS), spark.table(STAGING_ENCOUNTERS),
                           sites, start, end)
-    return write_site_reports(spark, rows, out)
+    return write_site_reports(spark, rows, out, read_back=read_back)
 
 
 def site_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -448,7 +451,7 @@ def nightly_run(spark: SparkSession, root: str, base: str, run_date: dt.date,
     previous = publication.current()
     log.info("previous publication: %s", previous["run_date"] if previous else "none")
     site_files = f"{base}/site_files/run_date={run_date.isoformat()}"
-    run_site_reports(spark, root, start, end, site_files)
+    run_site_reports(spark, root, start, end, site_files, read_back=False)
     schema = StructType([StructField(c, StringType()) for c in
                          ("facility", "indicator", "gender", "age_band", "patients", "report", "site_id")])
     merged = L.drop_header_rows(read_csv_by_site(spark, site_files, schema, empty_text_as_null=True))

@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from carelake.operators import clean as C
 from carelake.operators import pulls as P
 from carelake.session import scratch_path
-from carelake.sinks.pull_store import PullStore
+from carelake.sinks.pull_store import PullStore, PullTarget
 from carelake.sources.tables import read_table, scan_source_table, table_path
 
 log = logging.getLogger(__name__)
@@ -150,7 +150,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY patient_id, site_id ORDER BY row
 WHERE rn = 1"""
 
 
-def pull_table(spark: SparkSession, source: DataFrame, store: PullStore, keys: tuple[str, ...],
+def pull_table(spark: SparkSession, source: DataFrame, store: PullTarget, keys: tuple[str, ...],
                table_name: str) -> tuple[int, int]:
     """Clean one source table and append it to its target as the next snapshot."""
     cleaned = C.clean(source, keys=keys)
@@ -177,7 +177,7 @@ PULL_STATUS_SCHEMA = StructType([
 ])
 
 
-def pull_tables(spark: SparkSession, specs: list[tuple[str, DataFrame | str, PullStore, tuple[str, ...]]]
+def pull_tables(spark: SparkSession, specs: list[tuple[str, DataFrame | str, PullTarget, tuple[str, ...]]]
                 ) -> DataFrame:
     """Pull several tables, each into its own target with its own keys and counter.
 

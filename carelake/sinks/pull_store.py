@@ -19,6 +19,7 @@ import datetime as dt
 import json
 import logging
 import uuid
+from typing import Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,14 @@ LOADS_SCHEMA = StructType([
 ])
 
 
+class PullTarget(Protocol):
+    """Anything a pull can append a snapshot to (this store, a database table)."""
+
+    def append(self, snapshot: DataFrame) -> tuple[int, int]:
+        """Append one snapshot under the next pull number; returns (number, rows)."""
+        ...
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when Spark can list ``path``; any error other than 'not found' is raised."""
     try:

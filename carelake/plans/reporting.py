@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -450,7 +451,7 @@ def nightly_run(spark: SparkSession, root: str, base: str, run_date: dt.date,
     publication = Publication(spark, f"{base}/published")
     previous = publication.current()
     log.info("previous publication: %s", previous["run_date"] if previous else "none")
-    site_files = f"{base}/site_files/run_date={run_date.isoformat()}"
+    site_files = f"{base}/site_files/run_date={run_date.isoformat()}/attempt={uuid.uuid4().hex[:12]}"
     run_site_reports(spark, root, start, end, site_files, read_back=False)
     schema = StructType([StructField(c, StringType()) for c in
                          ("facility", "indicator", "gender", "age_band", "patients", "report", "site_id")])

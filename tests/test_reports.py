@@ -205,3 +205,17 @@ def test_publication_keeps_its_attempt_when_the_day_is_archived_again(spark):
     archive.write_run(spark.createDataFrame([("REPORT_1", "newer")], "report string, v string"), day)
     assert [r.v for r in publication.read().collect()] == ["published"]
     assert [r.v for r in archive.read().collect()] == ["newer"]
+
+
+def test_nightly_rerun_on_the_same_day_replaces_only_that_day(spark, root):
+    from carelake.plans.reporting import nightly_run
+
+    base = tempfile.mkdtemp(prefix="nightly-")
+    day1, day2 = dt.date(2025, 1, 14), dt.date(2025, 1, 15)
+    rows = nightly_run(spark, root, base, day1).count()
+    nightly_run(spark, root, base, day2)
+    published = nightly_run(spark, root, base, day2)
+    assert {r.run_date for r in published.select("run_date").distinct().collect()} == {day2}
+    assert published.count() == rows
+    per_day = {r.run_date: r["count"] for r in RunArchive(spark, f"{base}/archive").read().groupBy("run_date").count().collect()}
+    assert per_day == {day1: rows, day2: rows}

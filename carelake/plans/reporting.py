@@ -378,9 +378,10 @@ def consolidate(spark: SparkSession, lines: DataFrame, archive: RunArchive, publ
                 run_date: dt.date, reports=REPORT_NAMES, rejects_path: str | None = None) -> DataFrame:
     """Merge each report's files, archive them under ``run_date`` and publish them.
 
-    Files with an unexpected header are left out and written to
-    ``rejects_path`` (when given). The previous publication stays in the
-    archive under its own date and is replaced only once the merge is stored.
+    Files with an unexpected header are left out and listed in
+    ``rejects_path`` (when given; a folder that does not exist yet). The
+    previous publication stays in the archive under its own date and is
+    replaced only once the merge is stored.
     """
     rows, bad = L.merge_reports(lines, reports)
     if rejects_path:

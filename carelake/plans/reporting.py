@@ -22,7 +22,7 @@ from carelake.plans.staging import (STAGING_ENCOUNTERS, STAGING_REGISTRATIONS, r
                                     register_staging_specs)
 from carelake.session import scratch_path
 from carelake.sinks.report_files import read_bundle, read_csv_by_site, write_bundle, write_csv_by_site
-from carelake.sinks.pull_store import count_written
+from carelake.sinks.pull_store import counted
 from carelake.sinks.run_archive import Publication, RunArchive
 from carelake.sources import report_lines as L
 from carelake.sources.tables import read_table
@@ -385,8 +385,9 @@ def consolidate(spark: SparkSession, lines: DataFrame, archive: RunArchive, publ
     """
     rows, bad = L.merge_reports(lines, reports)
     if rejects_path:
-        bad.write.mode("errorifexists").parquet(rejects_path)
-        log.info("left out %s report files with an unexpected header", count_written(spark, rejects_path))
+        observed, observation = counted(bad)
+        observed.write.mode("errorifexists").parquet(rejects_path)
+        log.info("left out %s report files with an unexpected header", observation.get["rows"])
     archive.write_run(rows, run_date)
     publication.publish(archive, run_date)
     return publication.read()

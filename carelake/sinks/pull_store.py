@@ -22,7 +22,7 @@ import uuid
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -48,6 +48,16 @@ class PullTarget(Protocol):
         ...
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with a row count taken while it is written, read after the write with ``.get``.
+
+    The count comes from the write's own tasks (successful attempts only), so
+    no second pass over the written files is needed.
+    """
+    observation = Observation(f"rows-{uuid.uuid4().hex[:12]}")
+    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when Spark can list ``path``; any error other than 'not found' is raised."""
     try:
@@ -59,21 +69,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def count_written(spark: SparkSession, path: str, where=None) -> int:
-    """Rows in the Parquet files just written below ``path``; 0 when the write produced none.
-
-    An empty DataFrame writes no data files, which leaves nothing to infer a
-    schema from; that is an empty result here, not an error.
-    """
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return 0
-        raise
-    return (df.where(where) if where is not None else df).count()
-
-
 def next_pull_number_at(spark: SparkSession, path: str, column: str = PULL_COLUMN) -> int:
     """Next pull number of a plain Parquet target table at ``path``.
 
@@ -133,9 +128,9 @@ class PullStore:
     # -- writing ---------------------------------------------------------
     def _write(self, df: DataFrame, top_pull: int | None) -> tuple[str, int]:
         load_id = f"L{uuid.uuid4().hex}"
-        (df.withColumn(LOAD_COLUMN, F.lit(load_id))
-         .write.mode("append").partitionBy(PULL_COLUMN, LOAD_COLUMN).parquet(self.data_path))
-        written = count_written(self.spark, self.data_path, F.col(LOAD_COLUMN) == load_id)
+        rows, observation = counted(df.withColumn(LOAD_COLUMN, F.lit(load_id)))
+        rows.write.mode("append").partitionBy(PULL_COLUMN, LOAD_COLUMN).parquet(self.data_path)
+        written = int(observation.get["rows"])
         commit = self.spark.createDataFrame(
             [(load_id, top_pull, written, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), df.schema.json())],
             LOADS_SCHEMA)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from carelake.sinks.pull_store import counted
+
 CSV_WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -72,8 +74,9 @@ def write_bundle(spark: SparkSession, reports: Mapping[str, DataFrame], root: st
     entries = []
     for name, df in reports.items():
         target = f"{root.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").format(fmt).save(target)
-        rows = spark.read.format(fmt).load(target).count()
+        observed, observation = counted(df)
+        observed.write.mode("errorifexists").format(fmt).save(target)
+        rows = int(observation.get["rows"])
         entries.append((name, target, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
     manifest = spark.createDataFrame(entries, BUNDLE_MANIFEST)
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/_manifest")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
-from carelake.sinks.pull_store import count_written, path_exists
+from carelake.sinks.pull_store import counted, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +62,9 @@ class RunArchive:
         """Store one run's rows under ``run_date``; returns the committed attempt id."""
         attempt = f"A{uuid.uuid4().hex}"
         target = f"{self.data_path}/run_date={run_date.isoformat()}/attempt={attempt}"
-        rows.write.mode("errorifexists").partitionBy(partition_by).parquet(target)
-        written = count_written(self.spark, target)
+        observed, observation = counted(rows)
+        observed.write.mode("errorifexists").partitionBy(partition_by).parquet(target)
+        written = int(observation.get["rows"])
         commit = self.spark.createDataFrame([(run_date, attempt, written, _now())], RUNS_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.runs_path)
         log.info("archived run %s (%s rows) as %s", run_date, written, attempt)

@@ -24,7 +24,6 @@ from carelake.session import checkpoint_root, ship_package
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 6  # a pair at 0.8 shares a band with probability 0.9993
-LEADERS = 3
 
 
 def prob_minhash(hashes: np.ndarray, weights: np.ndarray, registers: int = BANDS * ROWS) -> np.ndarray:
@@ -97,6 +96,30 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
 
 
+def _links_to_leaders(banded: DataFrame, texts: DataFrame, turn: int) -> DataFrame:
+    """Compare each (node, band, class_id) with the leaders of its band that are in other classes.
+
+    In the first turn one leader is the same in all bands where it occurs, so that small groups
+    need few comparisons; all others differ from band to band and from turn to turn.
+    """
+    order = [F.xxhash64("node"), F.xxhash64("node", "band")] if turn == 0 else \
+        [F.xxhash64("node", "band", F.lit(turn), F.lit(i)) for i in range(4)]
+    first = [F.min(F.struct(o.alias("o"), "node", "class_id")).alias(f"l{i}") for i, o in enumerate(order)]
+    leaders = (banded.groupBy("band").agg(F.count("*").alias("n"), *first).where("n > 1")
+               .select("band", F.explode(F.array_distinct(F.array(*[
+                   F.struct(f"l{i}.node", f"l{i}.class_id") for i in range(len(order))]))).alias("leader")))
+    pairs = (banded.join(leaders, "band").where("class_id <> leader.class_id")
+             .select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b"))
+             .distinct().checkpoint())
+    # Only texts that some pair needs are moved.
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = texts.join(needed, "doc_id", "left_semi")
+    similar = F.pandas_udf(_similar, "boolean")
+    return (pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+            .where(similar("text_b", "text_a")).select("a", "b"))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Per document: doc_id and class_id, the smallest doc_id among its copies and near copies.
 
@@ -115,25 +138,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     # One row per different text, however many copies it has.
     copies = signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     copies = copies.checkpoint()
-    banded = copies.select("node", F.explode("bands").alias("band"))
-    order = [F.xxhash64("node", F.lit(i)) for i in range(LEADERS)]
-    leaders = (banded.groupBy("band").agg(F.count("*").alias("n"), *[F.min(F.struct(o.alias("o"), "node")).alias(f"l{i}")
-                                                                    for i, o in enumerate(order)])
-               .where("n > 1").select("band", F.explode(F.array_distinct(F.array(
-                   *[F.col(f"l{i}.node") for i in range(LEADERS)]))).alias("leader")))
-    pairs = (banded.join(leaders, "band").where("node <> leader")
-             .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct().checkpoint())
-    # Only texts that some pair needs are moved.
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = texts.join(needed, "doc_id", "left_semi")
-    similar = F.pandas_udf(_similar, "boolean")
-    links = (pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-             .where(similar("text_b", "text_a")).select("a", "b"))
     # Rows that share a doc_id tie their texts together.
     members = signed.join(copies.drop("bands"), ["h1", "h2"]).select("doc_id", "node").distinct()
-    classes = connected(links.unionByName(members.select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-                                          .where("a <> b").join(_repeated(signed), F.col("a") == F.col("doc_id"), "left_semi")))
+    links = (members.join(_repeated(signed), "doc_id", "left_semi").where("doc_id <> node")
+             .select(F.col("doc_id").alias("a"), F.col("node").alias("b"))).checkpoint()
+    open_bands = copies.select("node", F.explode("bands").alias("band"), F.col("node").alias("class_id"))
+    turn = 0
+    while True:
+        found = _links_to_leaders(open_bands, texts, turn).checkpoint()
+        if turn and found.isEmpty():
+            break
+        links = links.unionByName(found)
+        classes = connected(links)
+        # Go on where a band still holds several classes, with other leaders, until they bring no new link.
+        nodes = open_bands.drop("class_id").join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
+        several = nodes.groupBy("band").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y")).where("x <> y")
+        open_bands = nodes.join(several.select("band"), "band", "left_semi").checkpoint()
+        turn += 1
     return (members.join(classes, "node", "left")
             .groupBy("doc_id").agg(F.min(F.coalesce("class_id", "node")).alias("class_id")))
 

@@ -44,7 +44,7 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 def train(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
           epochs: int = 30, batch: int = 512, rate: float = 0.05, decay: float = 1e-6,
-          least_share: float = 0.01, least_ratio: float = 4.0, seed: int = 7) -> ToxicityModel:
+          least_share: float = 0.01, least_purity: float = 0.4, seed: int = 7) -> ToxicityModel:
     """Fit a linear model by the non-negative risk ``prior*R+(p) + max(0, R-(u) - prior*R-(p))``.
 
     A word counts once per text, scaled by its log ratio between the two sets; words in
@@ -59,10 +59,10 @@ def train(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float
     count = lambda rows: np.bincount(np.concatenate(rows), minlength=SLOTS).astype(float)
     in_p, in_u = count(positive), count(unlabelled)
     ratio = np.log((in_p + 1) / (len(positive) + 2)) - np.log((in_u + 1) / (len(unlabelled) + 2))
-    # Keep words that are at least ``least_ratio`` times as common in toxic text, chance allowed for:
-    # a text without any of them has nothing to be judged by but the prior.
+    # By the prior, ``least_purity`` of the texts with a kept word are toxic at least, chance allowed for.
+    # A text without any kept word has nothing to be judged by but the prior.
     spread = np.sqrt(1 / (in_p + 1) + 1 / (in_u + 1))
-    kept = (in_p >= max(3, least_share * len(positive))) & (ratio - 2 * spread > np.log(least_ratio))
+    kept = (in_p >= max(3, least_share * len(positive))) & (ratio - 2 * spread > np.log(max(1.5, least_purity / prior)))
     scale = np.where(kept, ratio, 0)
     rng = np.random.default_rng(seed)
     first, second = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -28,19 +29,40 @@ def valid_id_text(col: Column | str) -> Column:
 def id_value(col: Column | str) -> Column:
     """The id a text holds as bigint, or NULL when the text is not a valid id."""
     trimmed = F.trim(_col(col))
-    return F.when(trimmed.rlike("^[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("bigint"))
 
 
 def _reject_constant(name: str):
     raise ValueError(f"not standard JSON: {name}")
 
 
+_STRING = re.compile(r'"(?:[^"\\]|\\.)*"', re.S)
+_INNERMOST = re.compile(r"\[[^\[\]{}]*\]|\{[^\[\]{}]*\}")
+
+
+def _load(text: str) -> None:
+    # Numbers stay text, so that their length doesn't matter.
+    json.loads(text, parse_constant=_reject_constant, parse_int=str, parse_float=str)
+
+
+def _checked(value: str, stand_in: str) -> str:
+    _load(value)
+    return stand_in
+
+
 def _is_json_document(text: str | None) -> bool:
     if text is None:
         return False
     try:
-        json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        try:
+            _load(text)
+        except RecursionError:
+            # Nested too deep for the parser: check and replace the innermost values until none is left.
+            text, found = _STRING.sub(lambda m: _checked(m[0], '""'), text), 1
+            while found:
+                text, found = _INNERMOST.subn(lambda m: _checked(m[0], "0"), text)
+            _load(text)
+    except ValueError:
         return False
     return True
 
@@ -64,8 +86,8 @@ JSON_TOKEN_PATTERN = (
     r'("[^"\\]*+(?:\\.[^"\\]*+)*+"(?:\s*+:)?+)'
     r'|(\[\s*+\d++(?:\s*+,\s*+\d++)*+\s*+\])'
 )
-# Inside a string value: a bracketed list of digit runs, blanks allowed after a comma.
-STRING_LIST_PATTERN = r'\[(\d++(?:,\s*+\d++)*+)\]'
+# Inside a string value: what stands between two brackets with no other bracket in between.
+BRACKETED_PATTERN = r"\[([^\[\]]*)\]"
 
 
 def json_id_texts(body: Column | str) -> Column:
@@ -81,11 +103,7 @@ def json_id_texts(body: Column | str) -> Column:
         lambda a: F.split(F.regexp_replace(a, r"[\[\]\s]", ""), ","),
     )
     values = F.filter(tokens, lambda t: t.startswith('"') & t.contains("[") & ~t.endswith(":"))
-    from_strings = F.transform(
-        values,
-        lambda s: F.transform(
-            F.regexp_extract_all(s, F.lit(STRING_LIST_PATTERN), 1),
-            lambda lst: F.split(F.regexp_replace(lst, r"\s", ""), ","),
-        ),
-    )
-    return F.concat(F.flatten(from_arrays), F.flatten(F.flatten(from_strings)))
+    bracketed = F.flatten(F.transform(values, lambda s: F.regexp_extract_all(s, F.lit(BRACKETED_PATTERN), 1)))
+    pieces = F.transform(bracketed, lambda text: F.split(text, r",\s*", -1))
+    from_strings = F.filter(pieces, lambda ids: F.forall(ids, lambda i: i.rlike(r"^[0-9]+\z")))
+    return F.concat(F.flatten(from_arrays), F.flatten(from_strings))

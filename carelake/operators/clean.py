@@ -71,7 +71,7 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
     if method != "aggregate":
         raise ValueError(f"unknown de-duplication method {method!r}")
     return (df.groupBy(*keys)
-            .agg(F.min_by(F.struct(*cols), F.col(order_by)).alias("_kept"))
+            .agg(F.min_by(F.struct(*cols), F.struct(F.col(order_by).isNull(), order_by)).alias("_kept"))
             .select(*[F.col(f"_kept.{c}").alias(c) for c in cols]))
 
 

@@ -91,8 +91,6 @@ def returned_to_care_report(visits: DataFrame, sites: DataFrame, start: dt.date,
 
 
 SUPPRESSED_BELOW = 1000  # copies/ml: a viral load under this counts as suppressed
-# Values above this are all "not suppressed"; capping keeps the packed key in range.
-_VALUE_CAP = 999_999_999
 
 
 def viral_suppression_report(visits: DataFrame, sites: DataFrame, start: dt.date, end: dt.date,
@@ -102,16 +100,16 @@ def viral_suppression_report(visits: DataFrame, sites: DataFrame, start: dt.date
     The latest result is the one on the patient's last day with a result at
     that site; if that day holds several, the highest value counts. One hash
     aggregation per (patient, site) finds it: the day in the high bits of a
-    packed bigint and the value in the low bits.
+    packed number, and whether the value is too high in the lowest.
     """
     results = visits.where(F.col(PATIENT).isNotNull() & F.col(SITE).isNotNull()
                            & F.col("viral_load").isNotNull() & (F.col("viral_load") >= 0)
                            & F.col("encounter_date").between(F.lit(start), F.lit(end)))
-    capped = F.least(F.col("viral_load"), F.lit(_VALUE_CAP))
-    packed = F.unix_date("encounter_date").cast("bigint") * (_VALUE_CAP + 1) + capped
+    too_high = (F.col("viral_load") >= SUPPRESSED_BELOW).cast("bigint")
+    packed = F.unix_date("encounter_date").cast("bigint") * 2 + too_high
     latest = (results.groupBy(PATIENT, SITE).agg(F.max(packed).alias("_latest"))
-              .select(PATIENT, SITE, F.pmod("_latest", F.lit(_VALUE_CAP + 1)).alias("_value")))
-    counts = (latest.where(F.col("_value") < SUPPRESSED_BELOW)
+              .select(PATIENT, SITE, F.pmod("_latest", F.lit(2)).alias("_too_high")))
+    counts = (latest.where(F.col("_too_high") == 0)
               .groupBy(SITE).agg(F.count(F.lit(1)).alias("patients"))
               .withColumn("gender", F.lit("all")).withColumn("age_band", F.lit("all")))
     return _with_facility(counts, sites, indicator)

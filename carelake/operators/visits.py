@@ -130,24 +130,23 @@ def site_activity_summary(sites: DataFrame, registrations: DataFrame, visits: Da
                     "last_visit"))
 
 
-# Packing two dates into one ordered bigint: visit day in the high bits, booked
-# day (offset to stay positive, 0 for none) in the low 22 bits. Days since 1970
-# fit easily (|days| < 2**21), and the maximum of the packed value is the latest
-# visit and, on that day, the latest booked date, NULL ranking lowest. A max
-# over a bigint stays a hash aggregation; over a struct it would sort.
-_LOW_BITS = 1 << 22
-_OFFSET = 1 << 21
+# Packing two dates into one ordered bigint: visit day in the high 32 bits, booked
+# day (offset to stay positive, 0 for none) in the low 32, which hold any date. The
+# maximum of the packed value is the latest visit and, on that day, the latest
+# booked date, NULL ranking lowest. A max over a bigint stays a hash aggregation;
+# over a struct it would sort.
+_OFFSET = 1 << 31
 
 
 def _pack_dates(day: str, booked: str):
-    low = F.when(F.col(booked).isNull(), F.lit(0)).otherwise(F.unix_date(booked) + _OFFSET)
-    return F.unix_date(day).cast("bigint") * _LOW_BITS + low
+    low = F.when(F.col(booked).isNull(), F.lit(0)).otherwise(F.unix_date(booked).cast("bigint") + _OFFSET)
+    return F.shiftleft(F.unix_date(day).cast("bigint"), 32).bitwiseOR(low)
 
 
 def _unpack_dates(packed):
-    low = F.pmod(packed, F.lit(_LOW_BITS))
-    day = F.date_from_unix_date(((packed - low) / _LOW_BITS).cast("int"))
-    booked = F.when(low == 0, F.lit(None).cast("date")).otherwise(F.date_from_unix_date((low - _OFFSET).cast("int")))
+    low = packed.bitwiseAND((1 << 32) - 1)
+    day = F.date_from_unix_date(F.shiftright(packed, 32).cast("int"))
+    booked = F.when(low != 0, F.date_from_unix_date((low - _OFFSET).cast("int")))
     return day, booked
 
 

@@ -182,30 +182,33 @@ def pull_tables(spark: SparkSession, specs: list[tuple[str, DataFrame | str, Pul
     """Pull several tables, each into its own target with its own keys and counter.
 
     ``specs`` holds ``(table_name, source, target, keys)``; a source may be a
-    DataFrame or a Parquet path. A failure is reported for its table only and
+    DataFrame or a Parquet path, and source and target may also be functions that
+    open them, so that a failure to do so is the table's own. A failure is reported for its table only and
     the run goes on. Returns one status row per table.
     """
     status = []
     for name, source, store, keys in specs:
         try:
+            source, store = (x() if callable(x) else x for x in (source, store))
             df = scan_source_table(spark, source) if isinstance(source, str) else source
             number, rows = pull_table(spark, df, store, keys, name)
             status.append((name, "ok", number, rows, None))
         except Exception as exc:  # one table's failure must not stop the others
             log.error("pull of %s failed: %s", name, exc)
-            status.append((name, "failed", None, 0, f"{type(exc).__name__}: {exc}"[:1000]))
+            status.append((name, "failed", None, 0, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(status, PULL_STATUS_SCHEMA)
 
 
 def multi_table_pull(spark: SparkSession, root: str) -> DataFrame:
     """Pull the register into a copy of the target table and visits into a new target."""
     base = scratch_path(spark, "multi_table_pull")
-    registrations_target = PullStore.create_from(spark, f"{base}/registrations",
-                                                 read_table(spark, root, "pull_history"))
-    encounters_target = PullStore(spark, f"{base}/encounters")
+
+    def registrations_target() -> PullStore:
+        return PullStore.create_from(spark, f"{base}/registrations", read_table(spark, root, "pull_history"))
+
     return pull_tables(spark, [
         ("registrations", table_path(root, "registrations"), registrations_target, ("patient_id", "site_id")),
-        ("encounters", table_path(root, "encounters"), encounters_target, ("row_id",)),
+        ("encounters", table_path(root, "encounters"), PullStore(spark, f"{base}/encounters"), ("row_id",)),
     ])
 
 

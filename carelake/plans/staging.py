@@ -80,6 +80,8 @@ def refresh_staging(spark: SparkSession, specs: list[StagingSpec], sites: DataFr
                     site: str = "site_id") -> DataFrame:
     """Empty and refill every staging table for the listed sites and the period.
 
+    A table whose columns differ from its source's is created anew. If a table's rows
+    can't be written, all tables stay as they were.
     Returns one status row per table: rows held and distinct sites after the refresh.
     """
     first, last = parse_period(start, end)
@@ -87,13 +89,17 @@ def refresh_staging(spark: SparkSession, specs: list[StagingSpec], sites: DataFr
         log.warning("no listed sites: staging tables left unchanged")
         return spark.createDataFrame([], STATUS_SCHEMA)
     location = location or staging_location(spark)
+    written = []
     for spec in specs:
-        ensure_table(spark, spec.table_name, spec.source, location)
         in_period = spec.source.where(F.col(spec.date_column).between(F.lit(first), F.lit(last)))
         rows = restrict_to_sites(in_period, sites, site)
-        columns = spark.table(spec.table_name).columns
         folder = _fresh_folder(location, spec.table_name, "refresh")
-        rows.select(*columns).write.mode("errorifexists").parquet(folder)
+        rows.write.mode("errorifexists").parquet(folder)
+        written.append((spec, folder))
+    for spec, folder in written:  # only now that every table's rows are written
+        columns = spark.table(spec.table_name).dtypes if spark.catalog.tableExists(spec.table_name) else None
+        if columns != spec.source.dtypes:
+            recreate_staging(spark, [spec], location)
         _point_table_at(spark, spec.table_name, folder)
         log.info("refreshed %s for %s..%s", spec.table_name, first, last)
     status = [

@@ -106,7 +106,7 @@ class PullStore:
         return self.spark.read.schema(LOADS_SCHEMA).parquet(self.loads_path).collect()
 
     def read(self) -> DataFrame:
-        """Every committed row, with its pull number last."""
+        """Every committed row, with its pull number last; a column that a load lacked is NULL in its rows."""
         loads = self.loads()
         if not loads:
             raise FileNotFoundError(f"no committed loads in {self.path}")
@@ -114,7 +114,7 @@ class PullStore:
         if not committed:
             schema = StructType.fromJson(json.loads(loads[-1]["schema_json"]))
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self.data_path)
+        df = self.spark.read.option("mergeSchema", "true").parquet(self.data_path)
         df = df.where(F.col(LOAD_COLUMN).isin(committed))
         cols = [c for c in df.columns if c not in (PULL_COLUMN, LOAD_COLUMN)]
         return df.select(*cols, F.col(PULL_COLUMN).cast("int").alias(PULL_COLUMN))

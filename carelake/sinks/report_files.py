@@ -24,7 +24,7 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
+    "mode": "FAILFAST", "multiLine": "true",
 }
 # A NULL marker that never occurs in report text: with it, a quoted empty
 # field reads back as empty text and only an unquoted empty field as NULL.

@@ -99,7 +99,10 @@ class RunArchive:
         with_rows = [r["attempt"] for r in committed.collect()]
         if not with_rows:
             return self.spark.createDataFrame([], "run_date date, report string")
-        df = self.spark.read.parquet(self.data_path).where(F.col("attempt").isin(with_rows))
+        found = self.spark.read.option("mergeSchema", "true").parquet(self.data_path).schema
+        # Names like 007 in folder names are text, not numbers.
+        kept = StructType([StructField(f.name, StringType()) if f.name in ("report", "attempt") else f for f in found])
+        df = self.spark.read.schema(kept).parquet(self.data_path).where(F.col("attempt").isin(with_rows))
         cols = [c for c in df.columns if c not in ("run_date", "attempt", "report")]
         return df.select(F.col("run_date").cast("date").alias("run_date"), "report", *cols)
 

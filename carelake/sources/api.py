@@ -14,7 +14,6 @@ fetch sits in a lazy plan and would otherwise run again on every action.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -30,6 +29,7 @@ from carelake.session import ship_package
 
 Answer = tuple  # (page, status, body, error)
 Transport = Callable[[dict], list]
+NextPage = Callable[[dict, int, str], dict | None]
 
 ANSWER_SCHEMA = StructType([
     StructField("response_id", LongType(), False),
@@ -47,24 +47,39 @@ REQUEST_KEYS = ("site_id", "indicator", "start_date", "end_date")
 
 
 def http_transport(url_template: str, timeout_seconds: float = 60.0,
-                   headers: dict[str, str] | None = None, opener=None) -> Transport:
-    """A transport doing one HTTP GET per request.
+                   headers: dict[str, str] | None = None, opener=None,
+                   next_page: NextPage | None = None) -> Transport:
+    """A transport fetching all pages of a request, one HTTP GET each.
 
     ``url_template`` is formatted with the request's fields, each URL-quoted,
     e.g. ``"https://host/patients?site={site_id}&indicator={indicator}&from={start_date}&to={end_date}"``.
     Every call has a timeout; the body is kept as text. ``opener`` (anything
     with urllib's ``open(request, timeout=...)``) defaults to urllib's own.
+    ``next_page(fields, page, body)`` gives the fields for the page after a
+    successful one, or None after the last; without it an answer is one page.
     """
-    def call(request: dict) -> list[Answer]:
+    def get(request: dict, page: int) -> Answer:
         fields = {k: urllib.parse.quote(str(v), safe="") for k, v in request.items()}
         req = urllib.request.Request(url_template.format(**fields), headers=headers or {})
         client = opener or urllib.request.build_opener()
         try:
             with client.open(req, timeout=timeout_seconds) as resp:
-                return [(1, resp.status, resp.read().decode("utf-8", errors="replace"), None)]
+                return page, resp.status, resp.read().decode("utf-8", errors="replace"), None
         except urllib.error.HTTPError as exc:
             body = exc.read().decode("utf-8", errors="replace") if exc.fp else None
-            return [(1, exc.code, body, f"HTTP {exc.code}")]
+            return page, exc.code, body, f"HTTP {exc.code}"
+        except OSError as exc:
+            if page == 1:
+                raise
+            return page, None, None, f"{type(exc).__name__}: {exc}"  # earlier pages are kept
+
+    def call(request: dict) -> list[Answer]:
+        answers, fields = [], request
+        while fields is not None:
+            answers.append(get(fields, len(answers) + 1))
+            page, status, body, _ = answers[-1]
+            fields = next_page(fields, page, body) if next_page and status == 200 else None
+        return answers
     return call
 
 
@@ -76,7 +91,7 @@ def _fetch_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]],
                 try:
                     answers = transport(request) or []
                 except Exception as exc:  # a failed call is stored, never raised
-                    answers = [(1, None, None, f"{type(exc).__name__}: {exc}"[:1000])]
+                    answers = [(1, None, None, f"{type(exc).__name__}: {exc}")]
                 for page, status, body, error in answers:
                     out.append({
                         "response_id": uuid.uuid4().int >> 65,
@@ -90,17 +105,12 @@ def _fetch_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]],
 
 
 def fetch_answers(requests: DataFrame, transport: Transport, workers: int = 8) -> DataFrame:
-    """Call the API once per request row on the executors; one output row per answer page."""
+    """Call the API once per different request on the executors; one output row per answer page."""
     ship_package(requests.sparkSession)  # the calls run in Python workers
-    spread = requests.repartition(workers)
+    spread = requests.dropDuplicates(list(REQUEST_KEYS)).repartition(workers)
     return spread.mapInPandas(_fetch_partition(transport), ANSWER_SCHEMA)
 
 
 def store_answers(answers: DataFrame, path: str) -> None:
     """Append fetched answers to the stored answer table (Parquet) so they are fetched once."""
     answers.write.mode("append").parquet(path)
-
-
-def json_body(payload) -> str:
-    """Text of a JSON payload, for transports that build answers from Python objects."""
-    return json.dumps(payload)

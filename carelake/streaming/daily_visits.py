@@ -28,16 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from carelake.streaming.encounter_pull import DEFAULT_DEDUPE_WINDOW
-
 DAY_KEYS = ("site_id", "encounter_date")
 
 
-def visit_count_updates(stream: DataFrame, dedupe_window: str = DEFAULT_DEDUPE_WINDOW) -> DataFrame:
+def visit_count_updates(stream: DataFrame) -> DataFrame:
     """Updated distinct-visit totals per (site, day)."""
-    unique = (stream.select("row_id", *DAY_KEYS, "recorded_at")
-              .withWatermark("recorded_at", dedupe_window)
-              .dropDuplicatesWithinWatermark(["row_id"]))
+    unique = (stream.select("row_id", *DAY_KEYS)
+              .dropDuplicates(["row_id"]))
     return unique.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("visits"))
 
 
@@ -79,7 +76,6 @@ def _start(updates: DataFrame, target: str, checkpoint: str, available_now: bool
 
 def start_daily_counts(spark: SparkSession, landing: str, schema: StructType, target: str,
                        checkpoint: str, files_per_batch: int | None = None,
-                       dedupe_window: str = DEFAULT_DEDUPE_WINDOW,
                        available_now: bool = True) -> DailyCountQueries:
     """Start keeping the daily counts of the visits landing in ``landing`` under ``target``."""
     def source() -> DataFrame:
@@ -89,7 +85,7 @@ def start_daily_counts(spark: SparkSession, landing: str, schema: StructType, ta
         return reader.parquet(landing)
 
     return DailyCountQueries(
-        visits=_start(visit_count_updates(source(), dedupe_window), f"{target}/visits",
+        visits=_start(visit_count_updates(source()), f"{target}/visits",
                       f"{checkpoint}/visits", available_now),
         patients=_start(patient_count_updates(source()), f"{target}/patients",
                         f"{checkpoint}/patients", available_now),

@@ -26,15 +26,15 @@ from pyspark.sql.types import StructType
 
 from carelake.functions.ids import id_text
 
-DEFAULT_DEDUPE_WINDOW = "7 days"
 
+def clean_visit_stream(stream: DataFrame) -> DataFrame:
+    """The streaming form of the pull cleaning, keyed by ``row_id``.
 
-def clean_visit_stream(stream: DataFrame, dedupe_window: str = DEFAULT_DEDUPE_WINDOW) -> DataFrame:
-    """The streaming form of the pull cleaning, keyed by ``row_id``."""
+    Every ``row_id`` seen is remembered, so that a visit counts however late it arrives.
+    """
     columns = stream.columns
     kept = (stream.where(F.col("patient_id").isNotNull())
-            .withWatermark("recorded_at", dedupe_window)
-            .dropDuplicatesWithinWatermark(["row_id"]))
+            .dropDuplicates(["row_id"]))
     return kept.select(*[
         id_text("patient_id").alias(c) if c == "patient_id"
         else F.coalesce(F.col(c), F.lit("Unknown")).alias(c) if c == "gender"
@@ -45,7 +45,6 @@ def clean_visit_stream(stream: DataFrame, dedupe_window: str = DEFAULT_DEDUPE_WI
 
 def start_encounter_pull(spark: SparkSession, landing: str, schema: StructType, target: str,
                          checkpoint: str, files_per_batch: int | None = None,
-                         dedupe_window: str = DEFAULT_DEDUPE_WINDOW,
                          available_now: bool = True) -> StreamingQuery:
     """Start the streaming pull from ``landing`` into the Parquet folder ``target``.
 
@@ -55,7 +54,7 @@ def start_encounter_pull(spark: SparkSession, landing: str, schema: StructType,
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    cleaned = clean_visit_stream(reader.parquet(landing), dedupe_window)
+    cleaned = clean_visit_stream(reader.parquet(landing))
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("path", target).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

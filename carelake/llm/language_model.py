@@ -30,6 +30,7 @@ STRENGTH = 1.0
 EXACT_CUSTOMERS = 40
 BLOCK_TOKENS = 2_000_000
 GROUP_TOKENS = 6_000_000
+PART_CHARACTERS = 16_000_000
 END, START = np.uint64(0xE5D), np.uint64(0x57A27)
 NO_ID = -(1 << 63)
 NOT_BLANK = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)], dtype=np.uint8)
@@ -222,7 +223,8 @@ def score_texts(docs: DataFrame, train: str) -> DataFrame:
     checkpoint_root(spark)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), text_or_empty().alias("text"), train)
     length = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), length // (8 * GROUP_TOKENS))
+    # Each document gets a sum from every part that holds a word of it, so parts are as few as memory allows.
+    parts = max(spark.sparkContext.defaultParallelism, length // PART_CHARACTERS + 1)
     counts = (texts.where(train).select("id", "text").mapInPandas(_blocks(parts, count=True), BLOCK)
               .groupBy("part").applyInPandas(_merge, "part int, keys binary, counts binary").checkpoint())
     first = (counts.mapInPandas(_first_totals, "context int, n double, pairs double, words double, once double, twice double")

@@ -58,7 +58,7 @@ int_arrays AS (
   GROUP BY 1, 2 HAVING bool_and(c.type = 'UBIGINT')),
 string_lists AS (
   SELECT response_id,
-         unnest(list_transform(string_split(json_extract_string(value, '$'), '['), x -> string_split(x, ']'))) AS parts
+         unnest(list_transform(string_split(json_extract_string(value, '$'), '['), lambda x: string_split(x, ']'))) AS parts
   FROM nodes WHERE type = 'VARCHAR' AND contains(value, '[')),
 string_ids AS (
   SELECT response_id, string_split_regex(parts[1], ',\s*') AS ids FROM string_lists WHERE len(parts) > 1),
@@ -68,7 +68,7 @@ found AS (
     FROM int_arrays a JOIN nodes c ON c.response_id = a.response_id AND c.parent = a.node
     UNION ALL
     SELECT response_id, CAST(unnest(ids) AS BIGINT)
-    FROM string_ids WHERE len(list_filter(ids, i -> NOT regexp_full_match(i, '[0-9]+'))) = 0)),
+    FROM string_ids WHERE len(list_filter(ids, lambda i: NOT regexp_full_match(i, '[0-9]+'))) = 0)),
 request_ids AS (
   SELECT DISTINCT u.site_id, u.indicator, u.start_date, u.end_date, f.patient_id
   FROM found f JOIN usable u USING (response_id)),

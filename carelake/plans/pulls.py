@@ -11,9 +11,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from carelake.operators import clean as C
+from carelake.operators import history as H
 from carelake.operators import pulls as P
 from carelake.session import scratch_path
 from carelake.sinks.pull_store import PullStore, PullTarget
@@ -199,6 +201,12 @@ def pull_tables(spark: SparkSession, specs: list[tuple[str, DataFrame | str, Pul
     return spark.createDataFrame(status, PULL_STATUS_SCHEMA)
 
 
+def retry_failed(spark: SparkSession, specs: list[tuple], status: DataFrame) -> DataFrame:
+    """Pull again only the tables of ``specs`` that failed according to an earlier run's ``status``."""
+    failed = {r["table_name"] for r in status.where("status = 'failed'").collect()}  # one row per table
+    return pull_tables(spark, [spec for spec in specs if spec[0] in failed])
+
+
 def multi_table_pull(spark: SparkSession, root: str) -> DataFrame:
     """Pull the register into a copy of the target table and visits into a new target."""
     base = scratch_path(spark, "multi_table_pull")
@@ -264,3 +272,54 @@ REGISTRATIONS_PULL_SQL = f"""
 SELECT * FROM pull_history
 UNION ALL
 {CLEAN_AND_STAMP_SQL}"""
+
+
+def registration_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The details each patient's registration had, and from which pull to which."""
+    return H.registration_versions(read_table(spark, root, "pull_history"))
+
+
+REGISTRATION_VERSIONS_SQL = """
+WITH places AS (SELECT pull_number, row_number() OVER (ORDER BY pull_number) AS place
+                FROM (SELECT DISTINCT pull_number FROM pull_history WHERE pull_number IS NOT NULL)),
+     held AS (SELECT DISTINCT patient_id, site_id, gender, birth_date, enrolled_on, art_number, pull_number, place
+              FROM pull_history JOIN places USING (pull_number)),
+     marked AS (SELECT *, coalesce(place - lag(place) OVER version > 1, true) AS starts FROM held
+                WINDOW version AS (PARTITION BY patient_id, site_id, gender, birth_date, enrolled_on, art_number
+                                   ORDER BY place)),
+     runs AS (SELECT *, count(*) FILTER (WHERE starts) OVER (
+                PARTITION BY patient_id, site_id, gender, birth_date, enrolled_on, art_number ORDER BY place) AS run
+              FROM marked)
+SELECT patient_id, site_id, gender, birth_date, enrolled_on, art_number,
+       min(pull_number) AS first_pull, max(pull_number) AS last_pull
+FROM runs GROUP BY patient_id, site_id, gender, birth_date, enrolled_on, art_number, run"""
+
+
+def repair_target(target: PullStore, unusable_path: str) -> DataFrame:
+    """Bring a target's patient ids into plain digits and drop repeated rows.
+
+    Rows with an unusable id go to ``unusable_path`` (a folder that does not exist
+    yet), and only then the target is replaced. Returns both, told apart by ``set_aside``.
+    """
+    rows = H.repair_ids(target.read())
+    rows.where("set_aside").drop("set_aside").write.mode("errorifexists").parquet(unusable_path)
+    target.replace(rows.where("NOT set_aside").drop("set_aside"))
+    unusable = target.spark.read.parquet(unusable_path)
+    return (target.read().withColumn("set_aside", F.lit(False))
+            .unionByName(unusable.withColumn("set_aside", F.lit(True))))
+
+
+def target_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Repair a copy of the target table; its rows and those set aside."""
+    base = scratch_path(spark, "target_repair")
+    target = PullStore.create_from(spark, f"{base}/target", read_table(spark, root, "pull_history"))
+    return repair_target(target, f"{base}/unusable")
+
+
+TARGET_REPAIR_SQL = r"""
+WITH trimmed AS (SELECT *, regexp_replace(trim(patient_id, ' '), '\.0+$', '') AS digits FROM pull_history),
+     numbered AS (SELECT *, CASE WHEN regexp_full_match(digits, '[0-9]+') THEN TRY_CAST(digits AS BIGINT) END AS id
+                  FROM trimmed)
+SELECT DISTINCT row_id, coalesce(CAST(id AS VARCHAR), patient_id) AS patient_id, site_id, gender, birth_date,
+       enrolled_on, art_number, updated_at, pull_number, id IS NULL AS set_aside
+FROM numbered"""

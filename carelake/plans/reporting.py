@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from carelake.functions.dates import parse_period
 from carelake.operators import reports as Rp
+from carelake.operators.history import compare_runs
 from carelake.plans.staging import (STAGING_ENCOUNTERS, STAGING_REGISTRATIONS, refresh_staging,
                                     register_staging_specs)
 from carelake.session import scratch_path
@@ -438,6 +439,67 @@ RUN_PUBLISH_SQL = f"""WITH {MERGED_REPORTS_CTE}
 SELECT * FROM merged WHERE report <> 'REPORT_4'"""
 
 
+VIRAL_LOAD_TESTED_REPORT = """
+SELECT f.facility, f.site_id, 'VL_TESTED', v.gender, 'all', v.patients
+FROM {facilities} f
+JOIN (SELECT site_id, gender, count(DISTINCT patient_id) AS patients FROM {encounters}
+      WHERE patient_id IS NOT NULL AND viral_load IS NOT NULL AND encounter_date BETWEEN :start AND :end
+      GROUP BY site_id, gender) v ON v.site_id = f.site_id"""
+
+NOT_VISITED_REPORT = """
+SELECT f.facility, f.site_id, 'NO_VISIT', r.gender, 'all', r.patients
+FROM {facilities} f
+JOIN (SELECT site_id, gender, count(DISTINCT patient_id) AS patients FROM {registrations} p
+      WHERE patient_id IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM {encounters} e
+        WHERE e.patient_id = p.patient_id AND e.site_id = p.site_id AND e.encounter_date BETWEEN :start AND :end)
+      GROUP BY site_id, gender) r ON r.site_id = f.site_id"""
+
+
+def run_sql_reports(spark: SparkSession, reports: dict[str, str], tables: dict[str, DataFrame], start: dt.date,
+                    end: dt.date, out: str) -> tuple[DataFrame, dict[str, str]]:
+    """Run any named report queries over all sites, writing one CSV file per report and site below ``out``.
+
+    A query reads tables as ``{name}`` and the period as ``:start`` and ``:end``, and
+    returns the six report columns by position. Rows holding a NULL are dropped. Returns the
+    rows of all reports, and the error of each report that failed; the others still run.
+    """
+    start, end = parse_period(start, end)
+    rows = spark.createDataFrame([], "report string, facility string, site_id int, indicator string, "
+                                     "gender string, age_band string, patients bigint")
+    errors = {}
+    for name, text in reports.items():
+        try:
+            found = Rp.name_columns(Rp.run_parameterised(spark, text, {"start": start, "end": end}, tables), L.REPORT_COLUMNS)
+            complete = Rp.drop_incomplete_rows(found).withColumn("report", F.lit(name))
+            rows = rows.unionByName(write_site_reports(spark, complete, f"{out}/{name}"))
+        except Exception as exc:  # one report's failure must not stop the others
+            log.error("report %s failed: %s", name, exc)
+            errors[name] = f"{type(exc).__name__}: {exc}"
+    return rows, errors
+
+
+def run_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the sample reports of 2023 and of 2024 and compare them figure by figure."""
+    archive = RunArchive(spark, scratch_path(spark, "run_comparison"))
+    tables = [read_table(spark, root, name) for name in ("registrations", "encounters", "facilities")]
+    runs = []
+    for year in (2023, 2024):
+        rows = sample_reports(spark, *tables, dt.date(year, 1, 1), dt.date(year, 12, 31))
+        archive.write_run(rows, dt.date(year + 1, 1, 15))
+        runs.append(archive.read([archive.attempt_for(dt.date(year + 1, 1, 15))]))
+    return compare_runs(*runs)
+
+
+RUN_COMPARISON_SQL = f"""
+SELECT report, site_id, gender, age_band, sum(b) AS patients_before, sum(a) AS patients_after,
+       coalesce(sum(a), 0) - coalesce(sum(b), 0) AS difference
+FROM (SELECT report, site_id, gender, age_band, patients AS b, NULL AS a FROM ({SITE_REPORTS_SQL.replace("2024", "2023")}) x
+      UNION ALL
+      SELECT report, site_id, gender, age_band, NULL, patients FROM ({SITE_REPORTS_SQL}) y) z
+GROUP BY report, site_id, gender, age_band"""
+
+
 # -- the nightly run ----------------------------------------------------------------------
 
 def nightly_run(spark: SparkSession, root: str, base: str, run_date: dt.date,

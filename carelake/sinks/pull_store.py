@@ -24,7 +24,7 @@ from typing import Protocol
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from carelake.operators.pulls import PULL_COLUMN, next_pull_value
 
@@ -37,6 +37,7 @@ LOADS_SCHEMA = StructType([
     StructField("rows", LongType(), False),
     StructField("committed_at", TimestampType(), False),
     StructField("schema_json", StringType(), False),
+    StructField("replaces", BooleanType(), True),
 ])
 
 
@@ -100,10 +101,11 @@ class PullStore:
         return path_exists(self.spark, self.loads_path)
 
     def loads(self) -> list:
-        """Committed loads: one small row each."""
+        """Committed loads in their order, one small row each, from the latest one that replaced all before it."""
         if not self.exists():
             return []
-        return self.spark.read.schema(LOADS_SCHEMA).parquet(self.loads_path).collect()
+        loads = self.spark.read.schema(LOADS_SCHEMA).parquet(self.loads_path).orderBy("committed_at").collect()
+        return loads[max((i for i, r in enumerate(loads) if r["replaces"]), default=0):]
 
     def read(self) -> DataFrame:
         """Every committed row, with its pull number last; a column that a load lacked is NULL in its rows."""
@@ -126,17 +128,29 @@ class PullStore:
         return 1 if not top else top + 1
 
     # -- writing ---------------------------------------------------------
-    def _write(self, df: DataFrame, top_pull: int | None) -> tuple[str, int]:
+    def _write(self, df: DataFrame, top_pull: int | None, replaces: bool = False) -> tuple[str, int]:
         load_id = f"L{uuid.uuid4().hex}"
         rows, observation = counted(df.withColumn(LOAD_COLUMN, F.lit(load_id)))
         rows.write.mode("append").partitionBy(PULL_COLUMN, LOAD_COLUMN).parquet(self.data_path)
         written = int(observation.get["rows"])
-        commit = self.spark.createDataFrame(
-            [(load_id, top_pull, written, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), df.schema.json())],
-            LOADS_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self.loads_path)
+        self.commit(load_id, top_pull, written, df.schema, replaces)
         return load_id, written
 
+    def commit(self, load_id: str, top_pull: int | None, rows: int, schema: StructType, replaces: bool = False) -> None:
+        """Make a completely written load visible to readers."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        entry = self.spark.createDataFrame([(load_id, top_pull, rows, now, schema.json(), replaces)], LOADS_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.loads_path)
+
+    def replace(self, rows: DataFrame) -> int:
+        """Put ``rows``, with their pull numbers, in place of all committed rows; returns how many there are.
+
+        Readers see the old rows until the new ones are complete. Used pull numbers stay used.
+        """
+        _, written = self._write(rows, self.next_pull_number() - 1, replaces=True)
+        log.info("replaced the rows of %s: %s rows", self.path, written)
+        return written
+
     def append(self, snapshot: DataFrame, pull_number: int | None = None) -> tuple[int, int]:
         """Append one full snapshot under the next pull number; returns (number, rows)."""
         if PULL_COLUMN in snapshot.columns:

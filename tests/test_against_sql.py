@@ -68,6 +68,9 @@ CASES = [
     ("site_daily_visits", visits.site_daily_visits, visits.SITE_DAILY_VISITS_SQL),
     ("report_viral_suppression", reporting.report_viral_suppression, reporting.REPORT_VIRAL_SUPPRESSION_SQL),
     ("implausible_weights", visits.implausible_weights, visits.IMPLAUSIBLE_WEIGHTS_SQL),
+    ("registration_versions", pulls.registration_versions, pulls.REGISTRATION_VERSIONS_SQL),
+    ("target_repair", pulls.target_repair, pulls.TARGET_REPAIR_SQL),
+    ("run_comparison", reporting.run_comparison, reporting.RUN_COMPARISON_SQL),
 ]
 
 

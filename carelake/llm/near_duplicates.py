@@ -24,6 +24,7 @@ from carelake.session import checkpoint_root, ship_package
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 6  # a pair at 0.8 shares a band with probability 0.9993
+BROADCAST_IDS = 1_000_000  # 8 MB of ids
 
 
 def prob_minhash(hashes: np.ndarray, weights: np.ndarray, registers: int = BANDS * ROWS) -> np.ndarray:
@@ -96,10 +97,10 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
 
 
-def _links_to_leaders(banded: DataFrame, texts: DataFrame, turn: int) -> DataFrame:
-    """Compare each (node, band, class_id) with the leaders of its band that are in other classes.
+def _new_pairs(banded: DataFrame, tried: DataFrame, turn: int) -> DataFrame:
+    """Pair each (node, band, class_id) with the leaders of its band that are in other classes.
 
-    In the first turn one leader is the same in all bands where it occurs, so that small groups
+    Pairs in ``tried`` are left out. In the first turn one leader is the same in all bands where it occurs, so that small groups
     need few comparisons; all others differ from band to band and from turn to turn.
     """
     order = [F.xxhash64("node"), F.xxhash64("node", "band")] if turn == 0 else \
@@ -108,12 +109,17 @@ def _links_to_leaders(banded: DataFrame, texts: DataFrame, turn: int) -> DataFra
     leaders = (banded.groupBy("band").agg(F.count("*").alias("n"), *first).where("n > 1")
                .select("band", F.explode(F.array_distinct(F.array(*[
                    F.struct(f"l{i}.node", f"l{i}.class_id") for i in range(len(order))]))).alias("leader")))
-    pairs = (banded.join(leaders, "band").where("class_id <> leader.class_id")
-             .select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b"))
-             .distinct().checkpoint())
-    # Only texts that some pair needs are moved.
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = texts.join(needed, "doc_id", "left_semi")
+    return (banded.join(leaders, "band").where("class_id <> leader.class_id")
+            .select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b"))
+            .distinct().join(tried, ["a", "b"], "left_anti").checkpoint())
+
+
+def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose texts are near copies, found by comparing their shingles."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    # Where the ids fit in memory, only texts that some pair needs are moved; else all are, to find them.
+    few = needed.count() <= BROADCAST_IDS
+    wanted = texts.join(F.broadcast(needed) if few else needed, "doc_id", "left_semi")
     similar = F.pandas_udf(_similar, "boolean")
     return (pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -143,9 +149,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     links = (members.join(_repeated(signed), "doc_id", "left_semi").where("doc_id <> node")
              .select(F.col("doc_id").alias("a"), F.col("node").alias("b"))).checkpoint()
     open_bands = copies.select("node", F.explode("bands").alias("band"), F.col("node").alias("class_id"))
-    turn = 0
+    turn, tried = 0, links.limit(0)
     while True:
-        found = _links_to_leaders(open_bands, texts, turn).checkpoint()
+        pairs = _new_pairs(open_bands, tried, turn)
+        tried = tried.unionByName(pairs)
+        found = _similar_pairs(pairs, texts).checkpoint()
         if turn and found.isEmpty():
             break
         links = links.unionByName(found)

@@ -24,42 +24,58 @@ from carelake.session import checkpoint_root, ship_package
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 6  # a pair at 0.8 shares a band with probability 0.9993
+BLOCK_SHINGLES = 200_000  # signed together
 BROADCAST_IDS = 1_000_000  # 8 MB of ids
 
 
-def prob_minhash(hashes: np.ndarray, weights: np.ndarray, registers: int = BANDS * ROWS) -> np.ndarray:
-    """The shingle that reaches each register first; two texts agree on one with their probability Jaccard."""
-    first = np.full(registers, np.inf)
-    winner = np.zeros(registers, np.uint64)
+def prob_minhash(hashes: np.ndarray, weights: np.ndarray, registers: int = BANDS * ROWS,
+                 sizes: list[int] | None = None) -> np.ndarray:
+    """The shingle that reaches each register first; two texts agree on one with their probability Jaccard.
+
+    ``sizes`` says how many of the shingles belong to each text, where there are several;
+    the result has one row per text.
+    """
+    sizes = [len(hashes)] if sizes is None else sizes
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    first = np.full((len(sizes), registers), np.inf)
+    winner = np.zeros((len(sizes), registers), np.uint64)
     time, turn = np.zeros(len(hashes)), 0
     while len(hashes):
         turn += 1
         draw = mix(hashes + np.uint64(turn * 0x9E3779B97F4A7C15 % 2**64))
         time = time - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53) / weights
-        at = (mix(draw) % np.uint64(registers)).astype(np.int64)
-        np.minimum.at(first, at, time)
-        won = time == first[at]
-        winner[at[won]] = hashes[won]
-        alive = time < first.max()
-        hashes, weights, time = hashes[alive], weights[alive], time[alive]
+        at = text * registers + (mix(draw) % np.uint64(registers)).astype(np.int64)
+        np.minimum.at(first.reshape(-1), at, time)
+        won = time == first.reshape(-1)[at]
+        winner.reshape(-1)[at[won]] = hashes[won]
+        alive = time < first.max(axis=1)[text]
+        hashes, weights, time, text = hashes[alive], weights[alive], time[alive], text[alive]
     return winner
 
 
-def band_keys(text: str | None) -> list[int]:
-    """One key per band of the text's signature; none for a text without words."""
-    found, n = np.unique(shingles(token_hashes(text), WORDS), return_counts=True)
-    if not len(found):
+def band_keys(found: list[tuple[np.ndarray, np.ndarray]]) -> list[list[int]]:
+    """One key per band of each text's signature, from its shingles and their counts; none for a text without words."""
+    if not found:
         return []
-    signature = prob_minhash(found, 1 + np.log(n)).reshape(BANDS, ROWS)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for row in signature.T:
-        keys = mix(keys * np.uint64(0x100000001B3) + row)
-    return keys.view(np.int64).tolist()
+    hashes, counts = (np.concatenate(x) for x in zip(*found))
+    sizes = [len(h) for h, _ in found]
+    signatures = prob_minhash(hashes, 1 + np.log(counts), sizes=sizes).reshape(-1, BANDS, ROWS)
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(found), 1))
+    for i in range(ROWS):
+        keys = mix(keys * np.uint64(0x100000001B3) + signatures[:, :, i])
+    return [k if n else [] for k, n in zip(keys.view(np.int64).tolist(), sizes)]
 
 
 def _band_column(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in texts:
-        yield batch.map(band_keys)
+        keys, found, held = [], [], 0
+        for text in batch:
+            found.append(np.unique(shingles(token_hashes(text), WORDS), return_counts=True))
+            held += len(found[-1][0])
+            if held >= BLOCK_SHINGLES:
+                keys += band_keys(found)
+                found, held = [], 0
+        yield pd.Series(keys + band_keys(found), dtype=object)
 
 
 def _similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

@@ -91,6 +91,11 @@ def _similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Seri
         yield pd.Series(out, dtype=bool)
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now; it waits for the driver to collect their plans."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each node of ``links`` (a, b), as (node, class_id).
 
@@ -107,6 +112,7 @@ def connected(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         edges = (large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(least.select("a", F.col("m").alias("b"))).where("a <> b").distinct().checkpoint())
+        _free_shuffles(links.sparkSession)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("class_id"))

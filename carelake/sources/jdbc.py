@@ -18,6 +18,23 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 
+def exists_query(table: str) -> str:
+    """SQL that counts the tables of this name, in its schema where ``table`` names one."""
+    *above, name = [part.strip('"`[]').replace("'", "''") for part in table.split(".")]
+    in_schema = f" AND UPPER(table_schema) = UPPER('{above[-1]}')" if above else ""
+    return f"SELECT COUNT(*) AS n FROM information_schema.tables WHERE UPPER(table_name) = UPPER('{name}'){in_schema}"
+
+
+def bounds_query(table: str, column: str) -> str:
+    """SQL for the smallest and largest value of a column."""
+    return f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
+
+
+def pull_size_query(table: str, column: str, number: int) -> str:
+    """SQL that counts the rows of one pull."""
+    return f"SELECT COUNT(*) AS n FROM {table} WHERE {column} = {number}"
+
+
 def _reader(spark: SparkSession, url: str, properties: Mapping[str, str] | None):
     reader = spark.read.format("jdbc").option("url", url)
     for key, value in (properties or {}).items():
@@ -36,15 +53,13 @@ def read_table_jdbc(spark: SparkSession, url: str, table: str, properties: Mappi
                     bounds: tuple[int, int] | None = None, fetch_size: int = 10_000) -> DataFrame:
     """A whole table, read in parallel when ``partition_column`` (numeric) is given.
 
-    Without ``bounds`` they come from one MIN/MAX over that column alone
-    (portable across dialects); pass them when the table is large and they
-    are known. Rows outside the bounds are still read, by the edge tasks.
+    Without ``bounds`` the database is asked for the column's smallest and
+    largest value. Rows outside the bounds are still read, by the edge tasks.
     """
     reader = _reader(spark, url, properties).option("dbtable", table).option("fetchsize", fetch_size)
     if partition_column:
         if bounds is None:
-            whole = _reader(spark, url, properties).option("dbtable", table).load()
-            row = whole.agg(F.min(partition_column), F.max(partition_column)).first()
+            row = read_query_jdbc(spark, url, bounds_query(table, partition_column), properties).first()
             bounds = None if row[0] is None else (int(row[0]), int(row[1]))
         if bounds is not None:
             reader = (reader.option("partitionColumn", partition_column)
@@ -88,17 +103,15 @@ class JdbcPullTarget:
     """
 
     def __init__(self, spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None,
-                 exists_query: str | None = None, pull_column: str = "pull_number"):
+                 catalog_query: str | None = None, pull_column: str = "pull_number"):
         self.spark, self.url, self.table = spark, url, table
         self.properties = dict(properties or {})
         self.pull_column = pull_column
-        self.exists_query = exists_query or (
-            "SELECT COUNT(*) AS n FROM information_schema.tables "
-            f"WHERE UPPER(table_name) = UPPER('{table}')")
+        self.catalog_query = catalog_query or exists_query(table)
 
     def exists(self) -> bool:
         """Whether the target table exists, asked of the catalog query."""
-        return read_query_jdbc(self.spark, self.url, self.exists_query, self.properties).first()[0] > 0
+        return read_query_jdbc(self.spark, self.url, self.catalog_query, self.properties).first()[0] > 0
 
     def next_pull_number(self) -> int:
         """Largest pull number plus one; 1 for a missing table or one with no numbers."""
@@ -107,18 +120,18 @@ class JdbcPullTarget:
         current = read_table_jdbc(self.spark, self.url, self.table, self.properties)
         if self.pull_column not in current.columns:
             raise ValueError(f"target {self.table} has no {self.pull_column} column")
-        top = current.agg(F.max(self.pull_column)).first()[0]
+        top = read_query_jdbc(self.spark, self.url, bounds_query(self.table, self.pull_column), self.properties).first()[1]
         return 1 if not top else int(top) + 1
 
     def append(self, snapshot: DataFrame) -> tuple[int, int]:
-        """Append one snapshot under the next pull number; returns (number, rows)."""
+        """Append one snapshot under the next pull number; returns (number, rows as the database counts them)."""
         number = self.next_pull_number()
         stamped = snapshot.drop(self.pull_column).withColumn(self.pull_column, F.lit(number).cast("int"))
-        stamped = stamped.cache()
         try:
-            rows = stamped.count()
             append_jdbc(stamped, self.url, self.table, self.properties)
-        finally:
-            stamped.unpersist()
+        except Exception as error:
+            raise RuntimeError(f"pull {number} in {self.table} may be incomplete: {error}") from error
+        query = pull_size_query(self.table, self.pull_column, number)
+        rows = int(read_query_jdbc(self.spark, self.url, query, self.properties).first()[0])
         log.info("appended pull %s to %s: %s rows", number, self.table, rows)
         return number, rows

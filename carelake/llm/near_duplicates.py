@@ -5,12 +5,15 @@ shared (Jaccard). Candidates come from ProbMinHash signatures: every shingle arr
 random registers at exponentially distributed times, sooner the more often the text
 repeats it, and each register keeps its first arrival. A shingle is dropped as soon as
 its next arrival would come too late for every register. Texts that agree on a whole
-band of registers are compared word for word, but only with a few leaders of their band,
+band of registers are compared word for word, first with a few leaders of their band,
 so that a group of a million copies costs a million comparisons and not their square.
+Texts whose bands still hold several classes are then compared with every text of another
+class that shares one of their rarest shingles. No near copy can lack such a shingle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +29,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 6  # a pair at 0.8 shares a band with probability 0.9993
 BLOCK_SHINGLES = 200_000  # signed together
 BROADCAST_IDS = 1_000_000  # 8 MB of ids
+SIZE_STEP = 1.02  # texts are matched by size, in classes that grow by this factor
+COUNTERS = 1 << 20  # shingles share counters; this affects only the order in which they are tried
 
 
 def prob_minhash(hashes: np.ndarray, weights: np.ndarray, registers: int = BANDS * ROWS,
@@ -91,6 +96,47 @@ def _similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Seri
         yield pd.Series(out, dtype=bool)
 
 
+def _count_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for text in batch["text"]:
+            np.add.at(counts, (np.unique(shingles(token_hashes(text), WORDS)) % np.uint64(COUNTERS)).astype(np.int64), 1)
+    at = np.flatnonzero(counts)
+    yield pd.DataFrame({"counter": at, "n": counts[at]})
+
+
+def _pack_counts(part: pd.DataFrame) -> pd.DataFrame:
+    counts = np.zeros(COUNTERS // 256, np.int64)
+    counts[part["counter"] // 256] = part["n"]
+    return pd.DataFrame({"part": part["part"].iloc[:1], "counts": [counts.tobytes()]})
+
+
+def _size_class(size: float) -> int:
+    return math.floor(math.log(max(1.0, size)) / math.log(SIZE_STEP))
+
+
+def rare_keys(own: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Keys of a text's rarest shingles, such that any two near copies have a key in common.
+
+    Two sets that share at least k members in any order common to both agree on one of the
+    first n - k + 1 of each. k follows from both sizes, so there are keys for each size class
+    that a near copy can have. ``counts`` gives the order; shingles of one text only are left out.
+    """
+    size, found = len(own), [np.empty(0, np.uint64)]
+    if not size:
+        return found[0]
+    often = counts[(own % np.uint64(COUNTERS)).astype(np.int64)]
+    order = np.lexsort((own, often))
+    own, often, mine = own[order], often[order], _size_class(size)
+    for other in range(_size_class(SIMILARITY * size - 1e-6), _size_class(size / SIMILARITY + 1e-6) + 1):
+        least = max(SIMILARITY * size, SIZE_STEP ** other)
+        shared = math.ceil(SIMILARITY / (1 + SIMILARITY) * (size + least) - 1e-6)
+        first = max(0, size - shared + 1)
+        sizes = np.uint64(min(mine, other) << 32 | max(mine, other))
+        found.append(mix(own[:first][often[:first] > 1] ^ mix(np.array([sizes]))))
+    return np.concatenate(found)
+
+
 def _free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now; it waits for the driver to collect their plans."""
     spark.sparkContext._jvm.System.gc()
@@ -148,6 +194,47 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .where(similar("text_b", "text_a")).select("a", "b"))
 
 
+def _rare_pairs(nodes: DataFrame, texts: DataFrame, tried: DataFrame) -> DataFrame:
+    """All pairs of ``nodes`` (node, class_id) in different classes that can be near copies, without those in ``tried``."""
+    spark = nodes.sparkSession
+    sized = nodes.join(nodes.groupBy("class_id").agg(F.count("*").alias("n")), "class_id")
+    few = nodes.count() <= BROADCAST_IDS
+    own = texts.withColumnRenamed("doc_id", "node").join(F.broadcast(sized) if few else sized, "node")
+    total = own.select("text").mapInPandas(_count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    # Packed on the executors: 256 rows of 32 KB at any size of input.
+    packed = total.withColumn("part", F.col("counter") % 256).groupBy("part").applyInPandas(_pack_counts, "part long, counts binary")
+    counts = np.zeros((COUNTERS // 256, 256), np.int64)
+    for part, column in packed.collect():
+        counts[:, part] = np.frombuffer(column, np.int64)
+    counts = counts.reshape(-1)
+    shared = spark.sparkContext.broadcast(counts)
+
+    def keys(batch: pd.Series) -> pd.Series:
+        return pd.Series([rare_keys(np.unique(shingles(token_hashes(t), WORDS)), shared.value).view(np.int64)
+                          for t in batch], dtype=object)
+
+    keyed = own.select("node", "class_id", "n", F.explode(F.pandas_udf(keys, "array<long>")("text")).alias("key"))
+    keyed = keyed.checkpoint()
+    # Of two classes, one is not the key's largest: its texts meet all others, and a large class never meets itself.
+    mixed = (keyed.groupBy("key").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("largest"),
+                                      F.min("class_id").alias("x"), F.max("class_id").alias("y"))
+             .where("x <> y").select("key", "largest"))
+    left = keyed.join(mixed, "key").where("class_id <> largest").select("key", F.col("node").alias("l"), F.col("class_id").alias("c"))
+    return (keyed.join(left, "key").where("class_id <> c")
+            .select(F.greatest("node", "l").alias("a"), F.least("node", "l").alias("b"))
+            .distinct().join(tried, ["a", "b"], "left_anti").checkpoint())
+
+
+def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (node, class_id) after joining those that ``links`` (a, b) connect."""
+    for end in ("a", "b"):
+        links = (links.join(classes.withColumnRenamed("node", end), end, "left")
+                 .withColumn(end, F.coalesce("class_id", end)).drop("class_id"))
+    moved = connected(links)
+    old = classes.join(moved.select(F.col("node").alias("class_id"), F.col("class_id").alias("least")), "class_id", "left")
+    return old.select("node", F.coalesce("least", "class_id").alias("class_id")).unionByName(moved).checkpoint()
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Per document: doc_id and class_id, the smallest doc_id among its copies and near copies.
 
@@ -171,20 +258,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     links = (members.join(_repeated(signed), "doc_id", "left_semi").where("doc_id <> node")
              .select(F.col("doc_id").alias("a"), F.col("node").alias("b"))).checkpoint()
     open_bands = copies.select("node", F.explode("bands").alias("band"), F.col("node").alias("class_id"))
-    turn, tried = 0, links.limit(0)
+    classes, turn, tried = connected(links), 0, links.limit(0)
     while True:
         pairs = _new_pairs(open_bands, tried, turn)
         tried = tried.unionByName(pairs)
         found = _similar_pairs(pairs, texts).checkpoint()
         if turn and found.isEmpty():
             break
-        links = links.unionByName(found)
-        classes = connected(links)
+        classes = _joined(classes, found)
         # Go on where a band still holds several classes, with other leaders, until they bring no new link.
         nodes = open_bands.drop("class_id").join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
         several = nodes.groupBy("band").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y")).where("x <> y")
         open_bands = nodes.join(several.select("band"), "band", "left_semi").checkpoint()
         turn += 1
+    # Leaders miss texts that have few partners in a crowded band: compare all that is left there.
+    left = open_bands.select("node", "class_id").distinct().checkpoint()
+    if not left.isEmpty():
+        classes = _joined(classes, _similar_pairs(_rare_pairs(left, texts, tried), texts).checkpoint())
     return (members.join(classes, "node", "left")
             .groupBy("doc_id").agg(F.min(F.coalesce("class_id", "node")).alias("class_id")))
 

@@ -84,6 +84,19 @@ def test_group_of_near_copies_of_one_text(spark, seed):
     assert dict(found.collect()) == dict(enumerate(expected))
 
 
+def test_near_copies_inside_a_family_that_shares_a_passage(spark):
+    """Texts just under the limit fill every band; the few pairs over it must still be found."""
+    passage, texts = words(20, 263), []
+    for i in range(300):
+        shared = words(1000 + i // 2, 12)  # two texts each have these words in common
+        texts.append(" ".join(passage + shared + words(5000 + i, 25)))
+    sets = [set(shingles(token_hashes(t), 5).tolist()) for t in texts]
+    alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert alike(0, 1) >= 0.8 > 0.79 > alike(1, 2) > 0.75
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+    assert dict(found.collect()) == {i: i - i % 2 for i in range(300)}
+
+
 def brute_force_hits(text, items):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     own, hit, found = split(text), set(), set()

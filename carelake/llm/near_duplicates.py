@@ -2,8 +2,9 @@
 
 Two texts are near copies when at least ``SIMILARITY`` of their runs of five words are
 shared (Jaccard). Candidates come from ProbMinHash signatures: every shingle arrives at
-random registers at exponentially distributed times, sooner the more often the text
-repeats it, and each register keeps its first arrival. A shingle is dropped as soon as
+random registers at exponentially distributed times, and each register keeps its first
+arrival. All shingles weigh the same, however often the text repeats them, because the
+comparison that follows does not count repeats either. A shingle is dropped as soon as
 its next arrival would come too late for every register. Texts that agree on a whole
 band of registers are compared word for word, first with a few leaders of their band,
 so that a group of a million copies costs a million comparisons and not their square.
@@ -58,13 +59,12 @@ def prob_minhash(hashes: np.ndarray, weights: np.ndarray, registers: int = BANDS
     return winner
 
 
-def band_keys(found: list[tuple[np.ndarray, np.ndarray]]) -> list[list[int]]:
-    """One key per band of each text's signature, from its shingles and their counts; none for a text without words."""
+def band_keys(found: list[np.ndarray]) -> list[list[int]]:
+    """One key per band of each text's signature, from its different shingles; none for a text without words."""
     if not found:
         return []
-    hashes, counts = (np.concatenate(x) for x in zip(*found))
-    sizes = [len(h) for h, _ in found]
-    signatures = prob_minhash(hashes, 1 + np.log(counts), sizes=sizes).reshape(-1, BANDS, ROWS)
+    hashes, sizes = np.concatenate(found), [len(h) for h in found]
+    signatures = prob_minhash(hashes, np.ones(len(hashes)), sizes=sizes).reshape(-1, BANDS, ROWS)
     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(found), 1))
     for i in range(ROWS):
         keys = mix(keys * np.uint64(0x100000001B3) + signatures[:, :, i])
@@ -75,8 +75,8 @@ def _band_column(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in texts:
         keys, found, held = [], [], 0
         for text in batch:
-            found.append(np.unique(shingles(token_hashes(text), WORDS), return_counts=True))
-            held += len(found[-1][0])
+            found.append(np.unique(shingles(token_hashes(text), WORDS)))
+            held += len(found[-1])
             if held >= BLOCK_SHINGLES:
                 keys += band_keys(found)
                 found, held = [], 0

@@ -68,6 +68,18 @@ def test_signatures_estimate_similarity():
     assert abs((sign(left) == sign(right)).mean() - 800 / 1200) < 0.04
 
 
+def test_repeated_passages_do_not_hide_near_copies():
+    """Texts of similarity 0.8, one of which repeats half of its words 40 times, share a band."""
+    pairs = []
+    for i in range(200):
+        passage, rest, other = words(3 * i, 50), words(3 * i + 1, 50), words(3 * i + 2, 24)
+        pairs += [" ".join(passage * 40 + rest), " ".join(passage * 2 + rest + other)]
+    sets = [set(shingles(token_hashes(t), 5).tolist()) for t in pairs[:2]]
+    assert 0.8 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.82
+    bands = next(near_duplicates._band_column(iter([pairs])))
+    assert sum(not set(bands[i]) & set(bands[i + 1]) for i in range(0, 400, 2)) <= 1
+
+
 @pytest.mark.parametrize("seed", [5, 6, 7])
 def test_group_of_near_copies_of_one_text(spark, seed):
     """Copies with some words changed, many of them under the limit: every link must be found."""

@@ -1,9 +1,10 @@
 """Find the article in a web page by how much text its elements hold per tag.
 
-Each element gets a composite text density: characters per tag, lowered where much of
-the text stands in links. The part of the page whose children's densities add up to the
-most is the article, searched among elements at least as dense as the thinnest one
-between the densest element and the body.
+Each element gets a composite text density: characters per tag, lowered where the text stands in links. The part of the page whose children's densities add up to the
+most is the article. Its thinnest element on the way up to the body sets a threshold, and
+every other branch that reaches it adds its own best part, so that an article in several
+sections stays whole. Where the best part lies in an <article> or <main>, that element is
+the article.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike",
           "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-# Elements that never belong to an article, by tag, role, and class or id.
+# Elements that never belong to an article, by tag and role; by class or id only if they do not hold most of the text.
 DROPPED = RAW | {"head", "nav", "aside", "footer", "form", "button", "select", "dialog", "menu", "svg", "object"}
 DROPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
 DROPPED_NAMES = re.compile(
@@ -43,12 +44,14 @@ def _is_dropped(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body") or not attributes.strip():
         return False
-    for name, *values in ATTRIBUTE.findall(attributes):
-        value = "".join(values)
-        if name.lower() == "hidden" or name.lower() == "role" and value.lower() in DROPPED_ROLES \
-                or name.lower() in ("class", "id") and DROPPED_NAMES.search(value):
-            return True
-    return False
+    return any(name.lower() == "hidden" or name.lower() == "role" and "".join(values).lower() in DROPPED_ROLES
+               for name, *values in ATTRIBUTE.findall(attributes))
+
+
+def _is_suspect(tag: str, attributes: str) -> bool:
+    return tag not in ("html", "body") and any(
+        name.lower() in ("class", "id") and DROPPED_NAMES.search("".join(values))
+        for name, *values in ATTRIBUTE.findall(attributes))
 
 
 class Page:
@@ -57,6 +60,12 @@ class Page:
     def __init__(self, source: str):
         self.tags, self.parents = ["body"], [0]
         self.runs: list[tuple[int, str | None]] = []  # (element, text); None ends a block
+        self.suspects: set[int] = set()
+        self._read(source)
+        if self.suspects:
+            self._drop_suspects()
+
+    def _read(self, source: str) -> None:
         stack, dropped, at, articles = [0], None, 0, 0
         lower = None
         while True:
@@ -101,6 +110,8 @@ class Page:
                 dropped = len(stack)
             articles += tag in ("article", "main")
             stack.append(self._add(tag, stack[-1], True))
+            if dropped is None and attributes.strip() and _is_suspect(tag, attributes):
+                self.suspects.add(stack[-1])
 
     def _add(self, tag: str, parent: int, wanted: bool) -> int:
         if wanted:
@@ -108,8 +119,31 @@ class Page:
             self.parents.append(parent)
         return len(self.tags) - 1
 
-    def article(self) -> int:
-        """The element that holds the article."""
+    def _drop_suspects(self) -> None:
+        """Drop what stands in elements with a suspect name, unless they hold most of the text outside links.
+
+        On a page with <article> or <main>, only elements around or inside one are spared: a long
+        advertisement beside a short article goes.
+        """
+        n = len(self.tags)
+        chars, linked, dropped = [0] * n, [False] * n, [False] * n
+        for i in range(1, n):
+            linked[i] = self.tags[i] == "a" or linked[self.parents[i]]
+        for i, text in self.runs:
+            chars[i] += len(text.strip()) if text and not linked[i] else 0
+        marked = [tag in ("article", "main") for tag in self.tags]
+        around = marked[:]
+        for i in range(n - 1, 0, -1):
+            chars[self.parents[i]] += chars[i]
+            around[self.parents[i]] |= around[i]
+        for i in range(1, n):
+            marked[i] |= marked[self.parents[i]]
+            spared = 2 * chars[i] > chars[0] and (around[i] or marked[i] or not around[0])
+            dropped[i] = dropped[self.parents[i]] or i in self.suspects and not spared
+        self.runs = [run for run in self.runs if not dropped[run[0]]]
+
+    def article(self) -> list[int]:
+        """The elements that hold the article."""
         n = len(self.tags)
         chars, tags, link_chars, link_tags = [0] * n, [1] * n, [0] * n, [0] * n
         for i, text in self.runs:
@@ -131,23 +165,31 @@ class Page:
         dense, sums = [density(i) for i in range(n)], [0.0] * n
         for i in range(1, n):
             sums[self.parents[i]] += dense[i]
-        i = max(range(n), key=lambda k: (sums[k], -k))
+        top = list(range(n))  # per element, the block inside it with the largest sum
+        for i in range(n - 1, 0, -1):
+            k = self.parents[i]
+            if self.tags[i] not in INLINE and (sums[top[i]], -top[i]) > (sums[top[k]], -top[k]):
+                top[k] = top[i]
+        i = marked = top[0]
+        while marked and self.tags[marked] not in ("article", "main"):
+            marked = self.parents[marked]
+        if marked:
+            return [marked]
         least = dense[i]
         while i:
             i = self.parents[i]
             least = min(least, dense[i])
-        best = max((k for k in range(n) if dense[k] >= least), key=lambda k: (sums[k], -k), default=0)
-        # The element that bounds the article: inline and paragraph tags are only parts of it.
-        marked = best
-        while marked and self.tags[marked] not in ("article", "main"):
-            marked = self.parents[marked]
-        return marked or best
+        passes = [True] + [False] * (n - 1)
+        for i in range(1, n):
+            passes[i] = passes[self.parents[i]] and chars[i] > 0 and dense[i] >= least and self.tags[i] not in INLINE
+        return sorted({top[i] for i in range(n) if passes[i]})
 
-    def text(self, root: int) -> str:
+    def text(self, roots: list[int]) -> str:
         inside, blocks, block = [False] * len(self.tags), [], []
-        inside[root] = True
-        for i in range(root + 1, len(self.tags)):
-            inside[i] = inside[self.parents[i]]
+        for i in roots:
+            inside[i] = True
+        for i in range(1, len(self.tags)):
+            inside[i] = inside[i] or inside[self.parents[i]]
         for i, text in [*self.runs, (0, None)]:
             if text is None:
                 blocks += html.unescape("".join(block)).split()

@@ -15,6 +15,12 @@ from carelake.llm.url_rules import SITE_RULES, UrlRule, host_word_rule, judge_ur
     ("<body><div id='cookie-notice'>We use cookies</div><div><h2>A</h2><p>Some text&nbsp;that  goes on, and on.</p></div>"
      "<div class='comments'><p>Great article, thanks a lot for it!</p></div><form>Search</form>"
      "<script>var t='</p><p>no';</script>", "A Some text that goes on, and on."),
+    ("<body><div><a href=x>Home</a> <a href=y>News</a></div><section><p>First part of it.</p><p>It goes on here.</p></section>"
+     "<section><p>Second part of it.</p><p>It ends here, at last.</p></section>",
+     "First part of it. It goes on here. Second part of it. It ends here, at last."),
+    ("<body><div class='content-sidebar-wrap'><main class='no-sidebar'><article class='post category-reviews'>"
+     "<p>A long review of a book.</p><div class='share'>Share</div></article></main></div>", "A long review of a book."),
+    ("<body><div class='ad'>Much longer than the article is this.</div><article><p>Short.</article>", "Short."),
 ])
 def test_main_text(page, article):
     assert main_text(page) == article

@@ -36,35 +36,46 @@ def _reject_constant(name: str):
     raise ValueError(f"not standard JSON: {name}")
 
 
-_STRING = re.compile(r'"(?:[^"\\]|\\.)*"', re.S)
-_INNERMOST = re.compile(r"\[[^\[\]{}]*\]|\{[^\[\]{}]*\}")
-
-
-def _load(text: str) -> None:
-    # Numbers stay text, so that their length doesn't matter.
-    json.loads(text, parse_constant=_reject_constant, parse_int=str, parse_float=str)
-
-
-def _checked(value: str, stand_in: str) -> str:
-    _load(value)
-    return stand_in
+_JSON_TOKEN = re.compile(
+    r'[ \t\n\r]*+(?:([\[\]{},:])'
+    r'|("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+")'
+    r'|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null)')
+
+
+def _is_nested_json(text: str) -> bool:
+    """The same check for text nested at any depth: one pass over its tokens, with the open brackets on a list."""
+    closing, expected, at = [], "value", 0
+    while token := _JSON_TOKEN.match(text, at):
+        at, mark, is_text = token.end(), token[1], token[2] is not None
+        if expected in ("value", "value or end") and mark in (None, "[", "{"):
+            if mark:
+                closing.append("]" if mark == "[" else "}")
+            expected = {None: "next", "[": "value or end", "{": "key or end"}[mark]
+        elif expected in ("key", "key or end") and is_text:
+            expected = "colon"
+        elif expected == "colon" and mark == ":":
+            expected = "value"
+        elif expected == "next" and closing and mark == ",":
+            expected = "key" if closing[-1] == "}" else "value"
+        elif expected in ("next", "value or end", "key or end") and closing and mark == closing[-1]:
+            closing.pop()
+            expected = "next"
+        else:
+            return False
+    return expected == "next" and not closing and not text[at:].strip(" \t\n\r")
 
 
 def _is_json_document(text: str | None) -> bool:
     if text is None:
         return False
     try:
-        try:
-            _load(text)
-        except RecursionError:
-            # Nested too deep for the parser: check and replace the innermost values until none is left.
-            text, found = _STRING.sub(lambda m: _checked(m[0], '""'), text), 1
-            while found:
-                text, found = _INNERMOST.subn(lambda m: _checked(m[0], "0"), text)
-            _load(text)
+        # Numbers stay text, so that their length doesn't matter.
+        json.loads(text, parse_constant=_reject_constant, parse_int=str, parse_float=str)
+        return True
+    except RecursionError:
+        return _is_nested_json(text)
     except ValueError:
         return False
-    return True
 
 
 @pandas_udf(BooleanType())

@@ -64,18 +64,30 @@ def json_payload_check(responses: DataFrame) -> DataFrame:
     return with_validity(responses).select("response_id", "status", "valid_json", "usable")
 
 
-def response_ids(responses: DataFrame) -> DataFrame:
-    """(response_id, request keys, patient_id) for every distinct id in each usable answer.
+def listed_numbers(responses: DataFrame) -> DataFrame:
+    """Every different number that a usable answer lists as an id, from one scan of the bodies.
 
-    Ids are found with JVM regular expressions over the body and made distinct
-    inside each row, so this step needs no shuffle. An id beyond a signed
-    64-bit integer makes its whole answer unusable.
+    ``patient_id`` holds it where it fits a signed 64-bit integer. Otherwise ``patient_id`` is
+    NULL and ``long_number`` holds the digits; the answer's other ids are not affected.
+    Numbers are found with JVM regular expressions and made distinct inside each row, so this
+    step needs no shuffle. Store the result when both kinds are wanted.
     """
     usable = with_validity(responses).where("usable")
-    ids = F.transform(json_id_texts("body"), lambda t: t.try_cast("bigint"))
-    parsed = usable.select("response_id", *REQUEST_KEYS, ids.alias("_ids"))
-    return (parsed.where(~F.exists("_ids", lambda i: i.isNull()))
-            .select("response_id", *REQUEST_KEYS, F.explode(F.array_distinct("_ids")).alias(PATIENT)))
+    value = lambda t: t.try_cast("bigint")
+    numbers = F.transform(json_id_texts("body"), lambda t: F.struct(
+        value(t).alias(PATIENT), F.when(value(t).isNull(), t).alias("long_number")))
+    return (usable.select("response_id", *REQUEST_KEYS, F.explode(F.array_distinct(numbers)).alias("_number"))
+            .select("response_id", *REQUEST_KEYS, "_number.*"))
+
+
+def response_ids(responses: DataFrame) -> DataFrame:
+    """(response_id, request keys, patient_id) for every distinct id in each usable answer."""
+    return listed_numbers(responses).where(F.col(PATIENT).isNotNull()).drop("long_number")
+
+
+def long_numbers(responses: DataFrame) -> DataFrame:
+    """(response_id, request keys, long_number): numbers listed as ids that 64 bits can't hold."""
+    return listed_numbers(responses).where(F.col(PATIENT).isNull()).drop(PATIENT)
 
 
 def api_patient_ids(responses: DataFrame) -> DataFrame:
@@ -187,3 +199,23 @@ def diff_summary(responses: DataFrame, register: DataFrame, site: str = SITE,
     return counts.select(*REQUEST_KEYS, "api_ids", "db_ids",
                          (F.col("api_ids") - F.col("_matched")).alias(MISSING_FROM_DB),
                          (F.col("db_ids") - F.col("_matched")).alias(MISSING_FROM_API))
+
+
+def request_outcomes(responses: DataFrame, register: DataFrame, site: str = SITE,
+                     id_column: str = PATIENT) -> DataFrame:
+    """Per request: its status, the pages answered, and how many ids miss each way.
+
+    A page counts as answered once any attempt at it is usable. Requests with a page that was
+    never answered are not compared, since their missing ids would be wrong: they keep the status of that
+    page and have NULL in ``api_ids`` and both missing counts.
+    """
+    checked = checked_answers(responses)
+    keys = list(REQUEST_KEYS)
+    best = F.max_by(F.struct("status", "usable"), F.struct("usable", "fetched_at", "response_id"))
+    outcomes = (checked.groupBy(*keys, "page").agg(best.alias("_best"))
+                .groupBy(*keys).agg(F.bool_and("_best.usable").alias("_complete"), F.count_if("_best.usable").alias("pages"),
+                                    F.max(F.when(~F.col("_best.usable"), F.col("_best.status"))).alias("_failure")))
+    complete = checked.join(outcomes.where("_complete").select(*keys), keys, "left_semi")
+    return (outcomes.join(diff_summary(complete, register, site, id_column), keys, "left")
+            .select(*keys, F.when(F.col("_complete"), F.lit(200)).otherwise(F.col("_failure")).alias("status"), "pages",
+                    "api_ids", MISSING_FROM_DB, MISSING_FROM_API))

@@ -10,9 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import reconcile as R
+from carelake.sources.api import AttachColumns, GetPage, fetch_every_page
 from carelake.sources.tables import read_table
 
 
+def fetch_and_compare(requests: DataFrame, register: DataFrame, get_page: GetPage, path: str,
+                      workers: int = 64, attach: AttachColumns | None = None) -> DataFrame:
+    """Work through a request list: fetch all pages, store them in ``path``, then compare ids with the register.
+
+    Returns one row per different request, failed ones included. Running it again with the
+    same ``path`` only fetches pages that were not answered before.
+    """
+    answers = fetch_every_page(requests, get_page, path, workers, attach)
+    wanted = requests.select(*R.REQUEST_KEYS).distinct()
+    return R.request_outcomes(answers.join(wanted, list(R.REQUEST_KEYS), "left_semi"), register)
+
+
 def _answers(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "api_responses")
 
@@ -55,20 +68,22 @@ int_arrays AS (
   SELECT a.response_id, a.node
   FROM nodes a JOIN nodes c ON c.response_id = a.response_id AND c.parent = a.node
   WHERE a.type = 'ARRAY'
-  GROUP BY 1, 2 HAVING bool_and(c.type = 'UBIGINT')),
+  GROUP BY 1, 2 HAVING bool_and(c.type IN ('UBIGINT', 'DOUBLE') AND regexp_full_match(c.atom, '[0-9]+'))),
 string_lists AS (
   SELECT response_id,
          unnest(list_transform(string_split(json_extract_string(value, '$'), '['), lambda x: string_split(x, ']'))) AS parts
   FROM nodes WHERE type = 'VARCHAR' AND contains(value, '[')),
 string_ids AS (
   SELECT response_id, string_split_regex(parts[1], ',\s*') AS ids FROM string_lists WHERE len(parts) > 1),
+numbers AS (
+  SELECT c.response_id, CAST(c.atom AS VARCHAR) AS number
+  FROM int_arrays a JOIN nodes c ON c.response_id = a.response_id AND c.parent = a.node
+  UNION ALL
+  SELECT response_id, unnest(ids)
+  FROM string_ids WHERE len(list_filter(ids, lambda i: NOT regexp_full_match(i, '[0-9]+'))) = 0),
 found AS (
-  SELECT DISTINCT response_id, patient_id FROM (
-    SELECT c.response_id, CAST(c.atom AS BIGINT) AS patient_id
-    FROM int_arrays a JOIN nodes c ON c.response_id = a.response_id AND c.parent = a.node
-    UNION ALL
-    SELECT response_id, CAST(unnest(ids) AS BIGINT)
-    FROM string_ids WHERE len(list_filter(ids, lambda i: NOT regexp_full_match(i, '[0-9]+'))) = 0)),
+  SELECT DISTINCT response_id, TRY_CAST(number AS BIGINT) AS patient_id
+  FROM numbers WHERE TRY_CAST(number AS BIGINT) IS NOT NULL),
 request_ids AS (
   SELECT DISTINCT u.site_id, u.indicator, u.start_date, u.end_date, f.patient_id
   FROM found f JOIN usable u USING (response_id)),
@@ -85,6 +100,15 @@ differences AS (
 EXTRACT_IDS_SQL = f"WITH {FOUND_IDS_CTE}\nSELECT response_id, patient_id FROM found"
 
 
+def long_id_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers that usable answers list as ids but that 64 bits can't hold, with their answer."""
+    return R.long_numbers(_answers(spark, root)).select("response_id", "long_number")
+
+
+LONG_ID_NUMBERS_SQL = f"""WITH {FOUND_IDS_CTE}
+SELECT DISTINCT response_id, number AS long_number FROM numbers WHERE TRY_CAST(number AS BIGINT) IS NULL"""
+
+
 def api_patient_ids(spark: SparkSession, root: str) -> DataFrame:
     """Distinct ids per request over all its usable pages and attempts."""
     return R.api_patient_ids(_answers(spark, root))

@@ -8,9 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when Spark can list ``path``; any error other than 'not found' is raised."""
+    try:
+        spark.read.format("binaryFile").load(path).select("path").limit(0).collect()
+        return True
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 class MissingColumnsError(ValueError):
     """A table lacks columns a job needs."""
 

@@ -37,6 +37,7 @@ CASES = [
     ("successful_responses", reconcile.successful_responses, reconcile.SUCCESSFUL_RESPONSES_SQL),
     ("json_payload_check", reconcile.json_payload_check, reconcile.JSON_PAYLOAD_CHECK_SQL),
     ("extract_ids", reconcile.extract_ids, reconcile.EXTRACT_IDS_SQL),
+    ("long_id_numbers", reconcile.long_id_numbers, reconcile.LONG_ID_NUMBERS_SQL),
     ("api_patient_ids", reconcile.api_patient_ids, reconcile.API_PATIENT_IDS_SQL),
     ("comparable_requests", reconcile.comparable_requests, reconcile.COMPARABLE_REQUESTS_SQL),
     ("failed_requests", reconcile.failed_requests, reconcile.FAILED_REQUESTS_SQL),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -43,6 +45,19 @@ def test_json_of_any_length_and_depth():
     assert not _is_json_document(deep + "]") and not _is_json_document("[1] 2") and not _is_json_document("[01]")
 
 
+@pytest.mark.parametrize("inner,valid", [
+    ("1", True), ("", True), ('{"a": [], "b": {"c": null}}', True), ('"\\u00e9 \\" ]"', True), ("-0.5e+3 , true", True),
+    ("1[2]", False), ("1,", False), ('{"a"}', False), ('{"a": 1,}', False), ("{1: 2}", False), ("'a'", False),
+    ("01", False), ("1.", False), ("NaN", False), ('"a\nb"', False), ("}", False), ("[1 2]", False), ('"\\x"', False),
+])
+def test_deeply_nested_json_is_judged_in_one_pass(inner, valid):
+    """The same verdict as for the plain text in two brackets, and soon."""
+    assert _is_json_document(f"[[{inner}]]") is valid
+    started = time.monotonic()
+    assert _is_json_document("[" * 200_000 + inner + "]" * 200_000 + " \n") is valid
+    assert time.monotonic() - started < 2
+
+
 def test_ids_in_text(spark):
     row = spark.createDataFrame([('{"m": "of [1, 22] and [3,x] and [4 ,5] [] [6"}', "123\n")], "body string, id string")
     assert row.select(json_id_texts("body"), valid_id_text("id")).first()[:] == (["1", "22"], False)

@@ -48,12 +48,22 @@ def ids_of(spark, body):
     ('{"a":[1,2]} trailing', []),
     ('{"a":[1,2]', []),
     ('<html>[3]</html>', []),
-    ('{"a":[99999999999999999999, 1]}', []),
+    ('{"a":[99999999999999999999, 1]}', [1]),
+    ('{"n":"see [99999999999999999999, 2]"}', [2]),
 ])
 def test_extracted_ids(spark, body, expected):
     assert ids_of(spark, body) == expected
 
 
+def test_long_numbers_are_reported_and_reject_nothing(spark):
+    df = answers(spark, [(1, 5, 200, "[1, 99999999999999999999]"), (2, 5, 200, "[9223372036854775808]"),
+                         (3, 5, 500, "[99999999999999999999]"), (4, 6, 200, "[2]")])
+    assert sorted((r.response_id, r.long_number) for r in R.long_numbers(df).collect()) == \
+        [(1, "99999999999999999999"), (2, "9223372036854775808")]
+    assert {r.site_id: r.usable_answers for r in R.comparable_requests(df).collect()} == {5: 2, 6: 1}
+    assert sorted((r.site_id, r.patient_id) for r in R.api_patient_ids(df).collect()) == [(5, 1), (6, 2)]
+
+
 def test_fifty_thousand_ids(spark):
     body = '{"patients": [' + ", ".join(str(i) for i in range(1, 50_001)) + "]}"
     out = R.response_ids(answers(spark, [(1, 5, 200, body)]))
@@ -136,3 +146,15 @@ def test_text_register_ids_compare_as_numbers(spark):
                                 "site_id int, patient_id string")
     got = sorted(((r.patient_id, r.side) for r in R.reconcile(api, reg).collect()), key=repr)
     assert got == sorted([(3, "missing_from_db"), (None, "missing_from_api")], key=repr)
+
+
+def test_request_outcomes(spark):
+    """Made-up answers: site 1 in two pages, one at the second attempt; site 2 misses a page; site 3 fails."""
+    rows = [(1, 1, 1, 200, "[1, 2]"), (2, 1, 2, 503, None), (3, 1, 2, 200, "[3]"), (4, 2, 1, 200, "[1]"),
+            (5, 2, 2, 504, None), (6, 3, 1, 404, None), (7, 4, 1, 200, "{}"), (8, 5, 1, 200, "[1")]
+    df = spark.createDataFrame([(i, site, "TX_NEW", D1, D2, page, status, body, None, FETCHED)
+                                for i, site, page, status, body in rows], SCHEMA)
+    reg = register(spark, [(1, 2), (1, 9), (1, None), (2, 1), (4, 7), (5, 1)])
+    got = {r.site_id: tuple(r)[4:] for r in R.request_outcomes(df, reg).collect()}
+    assert got == {1: (200, 2, 3, 2, 2), 2: (504, 1, None, None, None), 3: (404, 0, None, None, None),
+                   4: (200, 1, 0, 0, 1), 5: (200, 0, None, None, None)}

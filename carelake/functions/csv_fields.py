@@ -16,11 +16,23 @@ from pyspark.sql import functions as F
 # has no alternation inside a repeat, so long fields cannot exhaust the stack.
 FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
+# One record per match: a line break, then fields up to the next line break outside quotes. A quote
+# that is never closed is an ordinary character.
+_RECORD_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+")?+[^,\n]*+'
+RECORD_PATTERN = rf"\n({_RECORD_FIELD}(?:,{_RECORD_FIELD})*+)"
+
 
 def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def split_records(text: Column | str) -> Column:
+    """array<string> of a CSV text's records; a quoted field may hold line breaks. Empty text has none."""
+    body = F.regexp_replace(_col(text), r"\n\z", "")
+    return F.when(body == "", F.array().cast("array<string>")).otherwise(
+        F.regexp_extract_all(F.concat(F.lit("\n"), body), F.lit(RECORD_PATTERN), 1))
+
+
 def strip_carriage_return(line: Column | str) -> Column:
     """The line without one trailing carriage return."""
     return F.regexp_replace(_col(line), r"\r\z", "")

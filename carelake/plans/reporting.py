@@ -405,6 +405,17 @@ def consolidate_reports(spark: SparkSession, root: str) -> DataFrame:
 CONSOLIDATE_REPORTS_SQL = f"WITH {MERGED_REPORTS_CTE}\nSELECT * FROM merged"
 
 
+def merge_report_folder(spark: SparkSession, folder: str, reports=REPORT_NAMES) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Merge the report CSV files of a folder: (rows, rejected files with their header, reports without files)."""
+    files = L.read_report_files(spark, folder, reports)
+    present = {r["report"] for r in files.select("report").distinct().collect()}  # no more than ``reports``
+    rows, rejected = L.merge_files(files)
+    missing = [r for r in reports if r not in present]
+    if missing:
+        log.warning("no files in %s for: %s", folder, ", ".join(missing))
+    return rows, rejected, missing
+
+
 def run_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive the merged reports under 2025-01-14, then twice under 2025-01-15; read the archive."""
     rows = merged_reports(spark, root)
@@ -487,7 +498,7 @@ def run_comparison(spark: SparkSession, root: str) -> DataFrame:
     for year in (2023, 2024):
         rows = sample_reports(spark, *tables, dt.date(year, 1, 1), dt.date(year, 12, 31))
         archive.write_run(rows, dt.date(year + 1, 1, 15))
-        runs.append(archive.read([archive.attempt_for(dt.date(year + 1, 1, 15))]))
+        runs.append(archive.read(dt.date(year + 1, 1, 15)))
     return compare_runs(*runs)
 
 
@@ -513,8 +524,7 @@ def nightly_run(spark: SparkSession, root: str, base: str, run_date: dt.date,
     """
     started = time.monotonic()
     publication = Publication(spark, f"{base}/published")
-    previous = publication.current()
-    log.info("previous publication: %s", previous["run_date"] if previous else "none")
+    log.info("previous publication: %s", publication.run_date() or "none")
     site_files = f"{base}/site_files/run_date={run_date.isoformat()}/attempt={uuid.uuid4().hex[:12]}"
     run_site_reports(spark, root, start, end, site_files, read_back=False)
     schema = StructType([StructField(c, StringType()) for c in

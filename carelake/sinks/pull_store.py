@@ -1,22 +1,14 @@
 """An append-only target of full snapshots, each visible only once complete.
 
-Layout below the target folder::
-
-    data/pull_number=<n>/load_id=<id>/part-*.parquet   one folder per load
-    _loads/part-*.parquet                               one row per committed load
-
-A load writes its rows first and then appends one row to ``_loads``; that
-small file is the commit. Readers keep only folders of committed loads (a
-literal ``isin`` on a partition column, so uncommitted folders are pruned, not
-scanned). A load stopped part-way is therefore invisible, and the rerun takes
+A target is a Parquet folder partitioned by pull number. Spark writes a new snapshot beside the
+others and moves its ``pull_number=<n>`` folder into place when every row is written (dynamic partition
+overwrite). A load stopped part-way is therefore invisible, and the rerun takes
 the same pull number again: every number holds exactly one complete snapshot.
 One writer per target is assumed, as with any counter read before an append.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import logging
 import uuid
 from typing import Protocol
@@ -24,22 +16,12 @@ from typing import Protocol
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from carelake.operators.pulls import PULL_COLUMN, next_pull_value
+from carelake.sources.tables import path_exists
 
 log = logging.getLogger(__name__)
 
-LOAD_COLUMN = "load_id"
-LOADS_SCHEMA = StructType([
-    StructField(LOAD_COLUMN, StringType(), False),
-    StructField(PULL_COLUMN, IntegerType(), True),
-    StructField("rows", LongType(), False),
-    StructField("committed_at", TimestampType(), False),
-    StructField("schema_json", StringType(), False),
-    StructField("replaces", BooleanType(), True),
-])
-
 
 class PullTarget(Protocol):
     """Anything a pull can append a snapshot to (this store, a database table)."""
@@ -59,17 +41,6 @@ def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when Spark can list ``path``; any error other than 'not found' is raised."""
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(0).collect()
-        return True
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-
-
 def next_pull_number_at(spark: SparkSession, path: str, column: str = PULL_COLUMN) -> int:
     """Next pull number of a plain Parquet target table at ``path``.
 
@@ -92,82 +63,67 @@ class PullStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.data_path = f"{self.path}/data"
-        self.loads_path = f"{self.path}/_loads"
 
     # -- reading ---------------------------------------------------------
-    def exists(self) -> bool:
-        """True once a load has been committed to this target."""
-        return path_exists(self.spark, self.loads_path)
+    def _files(self) -> DataFrame | None:
+        """The target's files with their pull numbers (contents are not read), or None before the first load."""
+        if not path_exists(self.spark, self.path):
+            return None
+        files = self.spark.read.format("binaryFile").load(self.path)
+        return files if PULL_COLUMN in files.columns else None
 
-    def loads(self) -> list:
-        """Committed loads in their order, one small row each, from the latest one that replaced all before it."""
-        if not self.exists():
-            return []
-        loads = self.spark.read.schema(LOADS_SCHEMA).parquet(self.loads_path).orderBy("committed_at").collect()
-        return loads[max((i for i, r in enumerate(loads) if r["replaces"]), default=0):]
+    def exists(self) -> bool:
+        """True once a load has been completed."""
+        return self._files() is not None
 
     def read(self) -> DataFrame:
-        """Every committed row, with its pull number last; a column that a load lacked is NULL in its rows."""
-        loads = self.loads()
-        if not loads:
-            raise FileNotFoundError(f"no committed loads in {self.path}")
-        committed = [r[LOAD_COLUMN] for r in loads if r["rows"] > 0]
-        if not committed:
-            schema = StructType.fromJson(json.loads(loads[-1]["schema_json"]))
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("mergeSchema", "true").parquet(self.data_path)
-        df = df.where(F.col(LOAD_COLUMN).isin(committed))
-        cols = [c for c in df.columns if c not in (PULL_COLUMN, LOAD_COLUMN)]
-        return df.select(*cols, F.col(PULL_COLUMN).cast("int").alias(PULL_COLUMN))
+        """Every row, with its pull number last; a column that a load lacked is NULL in its rows."""
+        if not self.exists():
+            raise FileNotFoundError(f"no completed loads in {self.path}")
+        df = self.spark.read.option("mergeSchema", "true").parquet(self.path)
+        return df.withColumn(PULL_COLUMN, F.col(PULL_COLUMN).cast("int"))
 
     def next_pull_number(self) -> int:
-        """Largest committed pull number plus one; 1 for a missing or empty target."""
-        numbers = [r[PULL_COLUMN] for r in self.loads() if r[PULL_COLUMN] is not None]
-        top = max(numbers, default=None)
+        """Largest pull number plus one; 1 for a missing or empty target. Loads without rows count too."""
+        files = self._files()
+        top = files.agg(F.max(F.col(PULL_COLUMN).cast("int"))).first()[0] if files is not None else None
         return 1 if not top else top + 1
 
     # -- writing ---------------------------------------------------------
-    def _write(self, df: DataFrame, top_pull: int | None, replaces: bool = False) -> tuple[str, int]:
-        load_id = f"L{uuid.uuid4().hex}"
-        rows, observation = counted(df.withColumn(LOAD_COLUMN, F.lit(load_id)))
-        rows.write.mode("append").partitionBy(PULL_COLUMN, LOAD_COLUMN).parquet(self.data_path)
-        written = int(observation.get["rows"])
-        self.commit(load_id, top_pull, written, df.schema, replaces)
-        return load_id, written
-
-    def commit(self, load_id: str, top_pull: int | None, rows: int, schema: StructType, replaces: bool = False) -> None:
-        """Make a completely written load visible to readers."""
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(load_id, top_pull, rows, now, schema.json(), replaces)], LOADS_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.loads_path)
+    def write(self, rows: DataFrame, top: int | None) -> int:
+        """Add complete pulls, numbered in their rows up to ``top``; returns the number of rows."""
+        observed, observation = counted(rows)
+        (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PULL_COLUMN).parquet(self.path))
+        if top is not None and self.next_pull_number() <= top:
+            # The last pull has no rows. An empty file keeps its number used.
+            rows.drop(PULL_COLUMN).limit(0).write.mode("append").parquet(f"{self.path}/{PULL_COLUMN}={top}")
+        return int(observation.get["rows"])
+
+    def append(self, snapshot: DataFrame) -> tuple[int, int]:
+        """Append one full snapshot under the next pull number; returns (number, rows)."""
+        number = self.next_pull_number()
+        written = self.write(snapshot.withColumn(PULL_COLUMN, F.lit(number).cast("int")), number)
+        log.info("appended pull %s to %s: %s rows", number, self.path, written)
+        return number, written
 
     def replace(self, rows: DataFrame) -> int:
-        """Put ``rows``, with their pull numbers, in place of all committed rows; returns how many there are.
+        """Put ``rows``, with their pull numbers, in place of all present ones; returns how many there are.
 
-        Readers see the old rows until the new ones are complete. Used pull numbers stay used.
+        They go to a new folder beside the old one, which stays, and ``path`` names it from then on:
+        point whatever reads the old folder there. Used pull numbers stay used.
         """
-        _, written = self._write(rows, self.next_pull_number() - 1, replaces=True)
-        log.info("replaced the rows of %s: %s rows", self.path, written)
+        fresh = PullStore(self.spark, f"{self.path}-{uuid.uuid4().hex[:12]}")
+        written = fresh.write(rows, self.next_pull_number() - 1 or None)
+        log.info("the rows of %s are now in %s: %s rows", self.path, fresh.path, written)
+        self.path = fresh.path
         return written
 
-    def append(self, snapshot: DataFrame, pull_number: int | None = None) -> tuple[int, int]:
-        """Append one full snapshot under the next pull number; returns (number, rows)."""
-        if PULL_COLUMN in snapshot.columns:
-            snapshot = snapshot.drop(PULL_COLUMN)
-        number = self.next_pull_number() if pull_number is None else int(pull_number)
-        _, written = self._write(snapshot.withColumn(PULL_COLUMN, F.lit(number).cast("int")), number)
-        log.info("appended pull %s to %s: %s rows", number, self.path, written)
-        return number, written
-
     @classmethod
     def create_from(cls, spark: SparkSession, path: str, existing: DataFrame) -> "PullStore":
         """Start a target from rows pulled earlier, keeping their numbers (NULL included)."""
         if PULL_COLUMN not in existing.columns:
             raise ValueError(f"existing target has no {PULL_COLUMN} column")
         store = cls(spark, path)
-        top = existing.agg(F.max(PULL_COLUMN)).first()[0]
-        ordered = existing.select(*[c for c in existing.columns if c != PULL_COLUMN],
-                                  F.col(PULL_COLUMN).cast("int"))
-        store._write(ordered, top)
+        store.write(existing.withColumn(PULL_COLUMN, F.col(PULL_COLUMN).cast("int")), None)
         return store

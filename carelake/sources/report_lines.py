@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from carelake.functions.csv_fields import parse_fields, strip_carriage_return
+from carelake.functions.csv_fields import parse_fields, split_records, strip_carriage_return
 
 # The six columns every report file carries, in order.
 REPORT_COLUMNS = ("facility", "site_id", "indicator", "gender", "age_band", "patients")
@@ -128,25 +128,60 @@ def merge_reports(lines: DataFrame, reports: Sequence[str], columns: Sequence[st
     return rows.select("report", *columns), bad
 
 
+# What a merge leaves beside the files it read; never an input itself.
+MERGED_FILE = "_amalgamated.csv"
+
+
+def _whole_files(spark: SparkSession, folder: str, name_glob: str) -> DataFrame:
+    """(path, file_name, records) of the folder's matching files, without merged ones.
+
+    Each file is one row, split into CSV records where a line ends outside quotes. Files of one
+    site and report are small; many of them are read in parallel.
+    """
+    files = (spark.read.schema(StructType([StructField("value", StringType())]))
+             .option("wholetext", "true").option("pathGlobFilter", name_glob).format("text").load(folder)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"), "value"))
+    return (files.where(~F.col("file_name").endswith(MERGED_FILE))
+            .select("path", "file_name", split_records("value").alias("records")))
+
+
 def read_report_file_lines(spark: SparkSession, folder: str, name_glob: str = "REPORT_*.results.csv") -> DataFrame:
     """Report CSV files of a flat folder as rows shaped like a stored line table.
 
-    Files are picked by name (``name_glob``; a glob with no match gives no
-    rows), each read whole and split into numbered lines, so the merge
-    functions above work on them unchanged. ``report`` is the name up to the
-    last ``_<site>.results.csv``. Values must not hold line breaks.
+    Files are picked by name (``name_glob``; a glob with no match gives no rows), so the merge
+    functions above work on them unchanged. A line is a CSV record: a quoted value may hold line
+    breaks. ``report`` is the name up to the last ``_<site>.results.csv``.
     """
-    files = (spark.read.schema(StructType([StructField("value", StringType())]))
-             .option("wholetext", "true").option("pathGlobFilter", name_glob)
-             .format("text").load(folder)
-             .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file_name"),
-                     F.regexp_replace("value", r"\n\z", "").alias("_text")))
-    lines = files.select("_path", "file_name", F.posexplode(F.split("_text", "\n")).alias("_pos", "line"))
+    lines = _whole_files(spark, folder, name_glob).select("path", "file_name", F.posexplode("records").alias("_pos", "line"))
     return lines.select(
-        F.xxhash64("_path", "_pos").alias("line_id"),
-        F.xxhash64("_path").alias("file_id"),
+        F.xxhash64("path", "_pos").alias("line_id"),
+        F.xxhash64("path").alias("file_id"),
         F.regexp_extract("file_name", r"^(.*)_[^_]*$", 1).alias("report"),
         "file_name",
         (F.col("_pos") + 1).cast("int").alias("line_no"),
         "line",
     )
+
+
+def read_report_files(spark: SparkSession, folder: str, reports: Sequence[str]) -> DataFrame:
+    """(report, path, file_name, header, records) of each file named ``<report>_...`` in a folder.
+
+    Files of the same name in different subfolders stay apart by their path. ``records`` leaves the header out.
+    """
+    files = tag_reports(_whole_files(spark, folder, "*"), reports)
+    return files.select("report", "path", "file_name", strip_carriage_return(F.get("records", F.lit(0))).alias("header"),
+                        F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0))).alias("records"))
+
+
+def merge_files(files: DataFrame, columns: Sequence[str] = REPORT_COLUMNS,
+                expected: str = EXPECTED_HEADER) -> tuple[DataFrame, DataFrame]:
+    """Rows of all files with the expected header, without header rows; and the files with another header.
+
+    A file's records are still together, so nothing is joined or shuffled: each file is judged
+    and parsed where it was read.
+    """
+    fits = F.col("header").eqNullSafe(F.lit(expected))
+    records = files.where(fits).select("report", F.explode("records").alias("line"))
+    values = records.select("report", parse_fields("line").alias("_values"))
+    rows = values.select("report", *[F.get("_values", F.lit(i)).alias(c) for i, c in enumerate(columns)])
+    return drop_header_rows(rows), files.where(~fits).select("report", "path", "file_name", "header")

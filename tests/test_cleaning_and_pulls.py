@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import clean as C
 from carelake.operators import pulls as P
-from carelake.sinks.pull_store import LOAD_COLUMN, PullStore
+from carelake.sinks.pull_store import PullStore
 from carelake.sources.tables import MissingColumnsError, require_columns
 
 REG = "row_id bigint, patient_id bigint, site_id int, gender string"
@@ -94,9 +94,11 @@ def test_a_stopped_load_is_invisible_and_its_number_is_reused(spark):
     store = PullStore(spark, tempfile.mkdtemp(prefix="pulls-") + "/target")
     snapshot = spark.createDataFrame([(1, "1", 1), (2, "2", 1)], "row_id bigint, patient_id string, site_id int")
     store.append(snapshot)
-    # A load that wrote its rows but stopped before its commit record.
-    (snapshot.withColumn("pull_number", F.lit(2)).withColumn(LOAD_COLUMN, F.lit("Lstopped"))
-     .write.mode("append").partitionBy("pull_number", LOAD_COLUMN).parquet(store.data_path))
+    # A load that fails in its last task, and what a lost Spark application may leave behind.
+    broken = snapshot.unionByName(snapshot.withColumn("site_id", F.raise_error(F.lit("stopped")).cast("int")))
+    with pytest.raises(Exception, match="stopped"):
+        store.append(broken)
+    snapshot.write.parquet(f"{store.path}/.spark-staging-lost/pull_number=2")
     assert store.read().count() == 2 and store.next_pull_number() == 2
     assert store.append(snapshot) == (2, 2)
     assert rows_of(store.read().groupBy("pull_number").count(), "pull_number", "count") == [(1, 2), (2, 2)]

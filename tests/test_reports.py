@@ -172,6 +172,28 @@ def test_flat_folder_files_merge_like_stored_lines(spark):
     assert L.read_report_file_lines(spark, folder, "REPORT_3_*").count() == 0
 
 
+def test_report_folder_with_line_breaks_bad_headers_and_merged_files(spark, tmp_path):
+    from carelake.plans.reporting import merge_report_folder
+
+    files = {  # made-up report files
+        "REPORT_1_5.a.csv": f'{HEADER}\r\n"St\nAnne, ""N""",5,TX_NEW,F,<15,1\r\n"open,5,TX_NEW,F,<15,2\r\n',
+        "REPORT_1_5.b.csv": f"{HEADER}\nA,5,TX_NEW,F,<15,1\nA,5,TX_NEW,F,<15,1\n\n{HEADER}",
+        "REPORT_1_amalgamated.csv": f"{HEADER}\nmerged,5,TX_NEW,F,<15,9\n",
+        "REPORT_2_5.csv": "site_id,facility,indicator,gender,age_band,patients\n5,A,TX_NEW,F,<15,1\n",
+        "REPORT_2_6.csv": "\n",
+        "report_3_5.csv": f"{HEADER}\nlower,5,TX_NEW,F,<15,1\n",
+        "REPORT_10_5.csv": f"{HEADER}\nten,5,TX_NEW,F,<15,1\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    rows, rejected, missing = merge_report_folder(spark, str(tmp_path), ["REPORT_1", "REPORT_2", "REPORT_3"])
+    assert sorted((r.report, r.facility, r.patients) for r in rows.collect()) == [
+        ("REPORT_1", '"open', "2"), ("REPORT_1", "A", "1"), ("REPORT_1", "A", "1"), ("REPORT_1", 'St\nAnne, "N"', "1")]
+    assert sorted((r.file_name, r.header) for r in rejected.collect()) == [
+        ("REPORT_2_5.csv", "site_id,facility,indicator,gender,age_band,patients"), ("REPORT_2_6.csv", None)]
+    assert missing == ["REPORT_3"]
+
+
 def test_recreate_empties_a_staging_table(spark):
     from carelake.plans.staging import recreate_staging
 

@@ -30,7 +30,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 6  # a pair at 0.8 shares a band with probability 0.9993
 BLOCK_SHINGLES = 200_000  # signed together
 BROADCAST_IDS = 1_000_000  # 8 MB of ids
-SIZE_STEP = 1.02  # texts are matched by size, in classes that grow by this factor
+TURNS = 2  # comparisons with leaders, before all that is left is compared
 COUNTERS = 1 << 20  # shingles share counters; this affects only the order in which they are tried
 
 
@@ -111,35 +111,16 @@ def _pack_counts(part: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"part": part["part"].iloc[:1], "counts": [counts.tobytes()]})
 
 
-def _size_class(size: float) -> int:
-    return math.floor(math.log(max(1.0, size)) / math.log(SIZE_STEP))
+def rarest(own: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A text's rarest shingles and their places in its order of rarity.
 
-
-def rare_keys(own: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Keys of a text's rarest shingles, such that any two near copies have a key in common.
-
-    Two sets that share at least k members in any order common to both agree on one of the
-    first n - k + 1 of each. k follows from both sizes, so there are keys for each size class
-    that a near copy can have. ``counts`` gives the order; shingles of one text only are left out.
+    There are so many that a near copy, which shares at least ``SIMILARITY`` of them, has one of
+    them among its own rarest. ``counts`` gives the order; shingles of one text only are left out.
     """
-    size, found = len(own), [np.empty(0, np.uint64)]
-    if not size:
-        return found[0]
     often = counts[(own % np.uint64(COUNTERS)).astype(np.int64)]
-    order = np.lexsort((own, often))
-    own, often, mine = own[order], often[order], _size_class(size)
-    for other in range(_size_class(SIMILARITY * size - 1e-6), _size_class(size / SIMILARITY + 1e-6) + 1):
-        least = max(SIMILARITY * size, SIZE_STEP ** other)
-        shared = math.ceil(SIMILARITY / (1 + SIMILARITY) * (size + least) - 1e-6)
-        first = max(0, size - shared + 1)
-        sizes = np.uint64(min(mine, other) << 32 | max(mine, other))
-        found.append(mix(own[:first][often[:first] > 1] ^ mix(np.array([sizes]))))
-    return np.concatenate(found)
-
-
-def _free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps now; it waits for the driver to collect their plans."""
-    spark.sparkContext._jvm.System.gc()
+    order = np.lexsort((own, often))[:len(own) - math.ceil(SIMILARITY * len(own) - 1e-6) + 1]
+    kept = np.flatnonzero(often[order] > 1)
+    return own[order[kept]], kept
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -158,7 +139,6 @@ def connected(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         edges = (large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(least.select("a", F.col("m").alias("b"))).where("a <> b").distinct().checkpoint())
-        _free_shuffles(links.sparkSession)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("class_id"))
@@ -209,19 +189,28 @@ def _rare_pairs(nodes: DataFrame, texts: DataFrame, tried: DataFrame) -> DataFra
     counts = counts.reshape(-1)
     shared = spark.sparkContext.broadcast(counts)
 
-    def keys(batch: pd.Series) -> pd.Series:
-        return pd.Series([rare_keys(np.unique(shingles(token_hashes(t), WORDS)), shared.value).view(np.int64)
-                          for t in batch], dtype=object)
+    def rare(batch: pd.Series) -> pd.DataFrame:
+        own = [np.unique(shingles(token_hashes(t), WORDS)) for t in batch]
+        found = [rarest(o, shared.value) for o in own]
+        return pd.DataFrame({"size": [len(o) for o in own], "keys": [k.view(np.int64) for k, _ in found],
+                             "places": [p for _, p in found]})
 
-    keyed = own.select("node", "class_id", "n", F.explode(F.pandas_udf(keys, "array<long>")("text")).alias("key"))
+    found = F.pandas_udf(rare, "size int, keys array<long>, places array<int>")("text")
+    keyed = (own.select("node", "class_id", "n", found.alias("rare"))
+             .select("node", "class_id", "n", "rare.size", F.explode(F.arrays_zip("rare.keys", "rare.places")).alias("k"))
+             .select("node", "class_id", "n", "size", F.col("k.keys").alias("key"), F.col("k.places").alias("place")))
     keyed = keyed.checkpoint()
     # Of two classes, one is not the key's largest: its texts meet all others, and a large class never meets itself.
     mixed = (keyed.groupBy("key").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("largest"),
                                       F.min("class_id").alias("x"), F.max("class_id").alias("y"))
              .where("x <> y").select("key", "largest"))
-    left = keyed.join(mixed, "key").where("class_id <> largest").select("key", F.col("node").alias("l"), F.col("class_id").alias("c"))
-    return (keyed.join(left, "key").where("class_id <> c")
-            .select(F.greatest("node", "l").alias("a"), F.least("node", "l").alias("b"))
+    left = keyed.join(mixed, "key").where("class_id <> largest").select(
+        *[F.col(c).alias(f"other_{c}") for c in ("key", "node", "class_id", "size", "place")])
+    # What both can still share from this shingle on must reach what near copies of their sizes share.
+    least = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) - 1e-6
+    possible = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) >= least
+    return (keyed.join(left, (F.col("key") == F.col("other_key")) & (F.col("class_id") != F.col("other_class_id")) & possible)
+            .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b"))
             .distinct().join(tried, ["a", "b"], "left_anti").checkpoint())
 
 
@@ -258,19 +247,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     links = (members.join(_repeated(signed), "doc_id", "left_semi").where("doc_id <> node")
              .select(F.col("doc_id").alias("a"), F.col("node").alias("b"))).checkpoint()
     open_bands = copies.select("node", F.explode("bands").alias("band"), F.col("node").alias("class_id"))
-    classes, turn, tried = connected(links), 0, links.limit(0)
-    while True:
+    classes, tried = connected(links), links.limit(0)
+    for turn in range(TURNS):
         pairs = _new_pairs(open_bands, tried, turn)
         tried = tried.unionByName(pairs)
         found = _similar_pairs(pairs, texts).checkpoint()
-        if turn and found.isEmpty():
-            break
         classes = _joined(classes, found)
-        # Go on where a band still holds several classes, with other leaders, until they bring no new link.
+        # Go on, with other leaders, where a band still holds several classes.
         nodes = open_bands.drop("class_id").join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
         several = nodes.groupBy("band").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y")).where("x <> y")
         open_bands = nodes.join(several.select("band"), "band", "left_semi").checkpoint()
-        turn += 1
     # Leaders miss texts that have few partners in a crowded band: compare all that is left there.
     left = open_bands.select("node", "class_id").distinct().checkpoint()
     if not left.isEmpty():

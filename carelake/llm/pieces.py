@@ -26,7 +26,7 @@ from carelake.session import ship_package
 MARK = "▁".encode()
 OWN_MARK = b"\xff"  # stands for a marker that the text itself holds; never a byte of UTF-8
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 BLOCK_WORDS = 40_000
 
 
@@ -228,10 +228,9 @@ def with_pieces(docs: DataFrame, vocabulary: Vocabulary, name: str = "pieces") -
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(shared.value)
-        for texts in batches:
-            ids = []
-            for i in range(0, len(texts), 500):
-                ids += encoder.encode(texts[i:i + 500].tolist())
+        # Results leave in small frames, so that a task holds the pieces of few texts at a time.
+        for texts in (batch.iloc[i:i + 500] for batch in batches for i in range(0, len(batch), 500)):
+            ids = encoder.encode(texts.tolist())
             yield pd.DataFrame({"ids": ids, "exact": [decode(p, shared.value) == t for p, t in zip(ids, texts)]})
 
     return docs.withColumn(name, F.pandas_udf(encode, "ids array<int>, exact boolean")(text_or_empty()))

@@ -4,7 +4,8 @@ Everything is DataFrame expressions. Besides three fixed spellings, every long s
 letters and digits is put to three tests against a uniformly random string in its own
 encoding: how evenly it uses the alphabet (chi-squared), how often it changes between
 the alphabet's halves (runs), and whether neighbours go together (serial correlation).
-Strings that fail are ordinary text; the rest are reported. How small a p-value counts
+Strings that fail are ordinary text; the rest are reported. A long string is tested whole, and
+so are its parts between ``/ _ - =``, as a key may stand in a path or after a name. How small a p-value counts
 as failing is set over all documents, for each encoding and length apart, so that of the
 strings set aside as text only a small share can be expected to be random
 (Benjamini-Hochberg).
@@ -23,6 +24,7 @@ from carelake.llm.words import fresh_name, text_or_empty
 ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KINDS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{12,}", "hex": r"[0-9a-f]{32,}"}
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+PART = r"[A-Za-z0-9+]{20,}"
 RANDOM = "random"
 
 # Encodings from the narrowest alphabet to the widest; a string is read in the first that fits.
@@ -75,7 +77,7 @@ def _look(found: Column) -> Column:
         n, k = F.greatest(F.size(s["v"]), F.lit(2)).cast("double"), s["k"].cast("double")
         even = F.aggregate(F.array_distinct(s["v"]), F.lit(0.0), lambda t, v: t + F.pow(
             F.size(F.filter(s["v"], lambda w: w == v)), 2)) * k / n - n
-        pairs = F.arrays_zip(F.slice(s["v"], 1, F.size(s["v"]) - 1).alias("a"),
+        pairs = F.arrays_zip(F.slice(s["v"], 1, F.greatest(F.size(s["v"]) - 1, F.lit(0))).alias("a"),
                              F.slice(s["v"], 2, F.size(s["v"])).alias("b"))
         changes = F.size(F.filter(pairs, lambda p: (p["a"] < k / 2) != (p["b"] < k / 2)))
         mean = (k - 1) / 2
@@ -93,10 +95,24 @@ def _look(found: Column) -> Column:
                                         values.alias("v"))), tests)[0]
 
 
+def _inside(a: Column, b: Column) -> Column:
+    """Whether span ``a`` lies in ``b`` and is shorter."""
+    return ((b["start"] <= a["start"]) & (a["stop"] <= b["stop"])
+            & (a["stop"] - a["start"] < b["stop"] - b["start"]))
+
+
 def random_candidates(text: Column) -> Column:
-    """Long strings with the outcome of their tests, as spans with ``family`` and ``bin``."""
-    return F.transform(_spans(text, CANDIDATE, RANDOM, len(KINDS)),
-                       lambda s: F.struct(s.alias("span"), _look(s["found"]).alias("look")))
+    """Long strings and their parts with the outcome of their tests, as spans with ``family`` and ``bin``.
+
+    Strings of hardly anything but ``=``, which underline headings, have nothing to test.
+    """
+    def with_parts(runs: Column) -> Column:
+        parts = F.filter(_spans(text, PART, RANDOM, len(KINDS)), lambda p: F.exists(runs, lambda r: _inside(p, r)))
+        return F.filter(F.concat(runs, parts), lambda s: F.char_length(F.translate(s["found"], "=", "")) >= 16)
+
+    # One-element arrays, so that spans are found once.
+    spans = F.transform(F.array(_spans(text, CANDIDATE, RANDOM, len(KINDS))), with_parts)[0]
+    return F.transform(spans, lambda s: F.struct(s.alias("span"), _look(s["found"]).alias("look")))
 
 
 def text_limits(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> dict[str, int]:
@@ -124,7 +140,10 @@ def secret_spans(text: Column, limits: dict[str, int]) -> Column:
         looks_random = F.filter(random_candidates(text), lambda c: ~F.exists(
             base, lambda b: (b["start"] < c["span"]["stop"]) & (c["span"]["start"] < b["stop"]))
             & (F.lit(True) if limit is None else c["look"]["bin"] < F.coalesce(limit[c["look"]["family"]], F.lit(1 << 30))))
-        return F.array_sort(F.concat(base, F.transform(looks_random, lambda c: c["span"])))
+        # Of a string and its parts, the longest that looks random counts.
+        whole = F.transform(F.array(F.transform(looks_random, lambda c: c["span"])), lambda kept: F.filter(
+            kept, lambda a: ~F.exists(kept, lambda b: _inside(a, b))))[0]
+        return F.array_sort(F.concat(base, whole))
 
     return F.transform(F.array(spelled_secrets(text)), join_in)[0]
 

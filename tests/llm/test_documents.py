@@ -136,21 +136,41 @@ def test_benchmark_passages(spark, docs, rows, block):
 
 
 def test_secrets(spark, docs, empty):
+    """Credentials are made up; ordinary words around them teach the tests what text looks like."""
     key = "AKIA" + "QWERTYUIOP12"
     random_key = "".join(random.Random(3).choices(string.ascii_letters + string.digits, k=40))
     texts = ["", None, f"é Password: 'abcdefgh' {key}", "token=short", "f" * 31 + " " + "ab" * 16, f"x {random_key} y",
-             "an-ordinary-hyphenated-compound-word"]
-    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+             "an-ordinary-hyphenated-compound-word", "Heading\n" + "=" * 40, "-" * 25 + "_" * 30, "=" * 25 + "a", "+" * 21]
+    ordinary = [" ".join("-".join(words(100 * i + j, 5)) for j in range(20)) for i in range(40)]
+    table = spark.createDataFrame(list(enumerate(texts + ordinary)), "doc_id long, text string").coalesce(2)
     limits = secrets.text_limits(table)
-    found = table.select("doc_id", secrets._listed(secrets.secret_spans(F.coalesce("text", F.lit("")), limits)))
-    assert dict(found.collect()) == {0: "", 1: "", 2: "assign:2:21,access:23:39", 3: "", 4: "hex:32:64",
-                                     5: "random:2:42", 6: ""} or limits == {}
+    assert limits
+    found = dict(table.select("doc_id", secrets._listed(secrets.secret_spans(F.coalesce("text", F.lit("")), limits))).collect())
+    assert {i: found[i] for i in range(len(texts))} == {
+        0: "", 1: "", 2: "assign:2:21,access:23:39", 3: "", 4: "hex:32:64", 5: "random:2:42", 6: "", 7: "", 8: "", 9: "", 10: ""}
     masked = secrets.mask_secrets(spark, table.withColumn("n_chars", F.length("text")), "").orderBy("doc_id").collect()
     assert masked[1].text is None and masked[2].text == "é [secret]' [secret]" and masked[2].n_chars == 20
     assert secrets.mask_secrets(spark, empty, "").count() == 0
     assert secrets.mask_secrets(spark, docs, "").columns == docs.columns
 
 
+def test_random_keys_are_found_alone_and_in_paths(spark):
+    """Keys are random and made up for the test."""
+    rng = random.Random(11)
+    places = {"alone": ("see ", 32), "in a path": ("/api/v1/projects/members/invite/", 32),
+              "short, in a path": ("/download/attachments/documents/shared/", 24)}
+    rows = [(kind, len(before), before + "".join(rng.choices(string.ascii_letters + string.digits, k=n)) + " end")
+            for kind, (before, n) in places.items() for _ in range(100)]
+    ordinary = [("text", 0, " ".join("/".join(words(50 * i + j, 6)) for j in range(20))) for i in range(60)]
+    table = spark.createDataFrame(rows + ordinary, "kind string, start int, text string").coalesce(2)
+    spans = secrets.secret_spans(F.col("text"), secrets.text_limits(table))
+    hit = F.exists(spans, lambda s: (s["start"] <= F.col("start")) & (s["stop"] == F.char_length("text") - 4))
+    found = dict(table.where("kind <> 'text'").groupBy("kind").agg(F.avg(hit.cast("int"))).collect())
+    assert all(share >= 0.95 for share in found.values()), found
+    flagged = table.where("kind = 'text'").agg(F.sum(F.size(spans))).first()[0]
+    assert flagged < 0.1 * 60 * 20
+
+
 def test_fingerprints_recover_the_difference(spark):
     lines = [" ".join(words(i, 8)) for i in range(400)]
     texts = [("\n".join(lines[:n]), "\n".join(lines[k:m])) for n, k, m in

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,3 +92,38 @@ def unparseable_ids(target: DataFrame, id_column: str = "patient_id", column: st
     return (target.where(F.col(id_column).isNotNull() & ~valid_id_text(id_column))
             .groupBy(id_column)
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(column).alias("pulls")))
+
+
+CHANGE_KEYS = ("patient_id", "site_id")
+DETAILS = ("gender", "birth_date", "enrolled_on", "art_number")
+
+
+def changed_rows(cleaned: DataFrame, snapshot: DataFrame, keys: Sequence[str] = CHANGE_KEYS,
+                 details: Sequence[str] = DETAILS) -> DataFrame:
+    """Rows of a cleaned table that an earlier snapshot lacks or holds with other details, and keys gone since.
+
+    ``change`` is added, changed or removed; removed rows hold only their key. NULL equals NULL. Both
+    tables are grouped once by key, so repeated snapshot rows cost no join.
+    """
+    kept, none = F.struct(*cleaned.columns), F.lit(None)
+    values = F.struct(*details).alias("_values")
+    both = (cleaned.select(*keys, values, kept.alias("_new"), F.lit(False).alias("_old"))
+            .unionByName(snapshot.select(*keys, values, none.alias("_new"), F.lit(True).alias("_old"))))
+    by_key = both.groupBy(*keys).agg(F.max("_new").alias("_new"), F.bool_or("_old").alias("_old"),
+                                     (~F.min("_values").eqNullSafe(F.max("_values"))).alias("_differs"))
+    change = (F.when(~F.col("_old"), "added").when(F.col("_new").isNull(), "removed")
+              .when(F.col("_differs"), "changed"))
+    rest = [F.col(c) if c in keys else F.col(f"_new.{c}").alias(c) for c in cleaned.columns]
+    return by_key.select(change.alias("change"), *rest).where(F.col("change").isNotNull())
+
+
+def apply_changes(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str] = CHANGE_KEYS,
+                  column: str = PULL_COLUMN) -> DataFrame:
+    """The snapshot as it stands after later ``changes``; of several changes to a key the latest counts."""
+    fields = [c for c in snapshot.columns if c != column]
+    latest = (changes.groupBy(*keys).agg(F.max_by(F.struct("change", *fields), column).alias("_last"))
+              .select("_last.*"))
+    touched = latest.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return (snapshot.select(*fields).join(touched, same, "left_anti")
+            .unionByName(latest.where("change <> 'removed'").select(*fields)))

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from carelake.functions.ids import id_value, is_json_document, json_id_texts
+from carelake.operators.history import repair_ids
+from carelake.operators.pulls import PULL_COLUMN
 from carelake.session import checkpoint_root, ship_package
 
 REQUEST_KEYS = ("site_id", "indicator", "start_date", "end_date")
@@ -219,3 +221,32 @@ def request_outcomes(responses: DataFrame, register: DataFrame, site: str = SITE
     return (outcomes.join(diff_summary(complete, register, site, id_column), keys, "left")
             .select(*keys, F.when(F.col("_complete"), F.lit(200)).otherwise(F.col("_failure")).alias("status"), "pages",
                     "api_ids", MISSING_FROM_DB, MISSING_FROM_API))
+
+
+def trace_mismatches(differences: DataFrame, register: DataFrame, visits: DataFrame, target: DataFrame) -> DataFrame:
+    """The rows of ``reconcile`` with where else their ids occur.
+
+    ``visits_in_period`` counts the id's visits at the site within the request's dates, ``other_sites`` the
+    other sites that have it registered, and ``last_pull`` is the latest pull of ``target`` that holds
+    it for the site. Every row stays; an id found nowhere, or a NULL one, has 0, 0 and NULL.
+    """
+    def of_patient(df: DataFrame) -> DataFrame:
+        return df.where(F.col(PATIENT).isNotNull() & F.col(SITE).isNotNull())
+
+    # One row per patient and day, so that repeated visits of a placeholder id don't multiply in the join.
+    days = (of_patient(visits).select("row_id", SITE, PATIENT, "encounter_date").distinct()
+            .groupBy(F.col(SITE).alias("_site"), F.col(PATIENT).alias("_pid"), F.col("encounter_date").alias("_day"))
+            .agg(F.count(F.lit(1)).alias("_visits")))
+    within = ((F.col(SITE) == F.col("_site")) & (F.col(PATIENT) == F.col("_pid"))
+              & F.col("_day").between(F.col("start_date"), F.col("end_date")))
+    counted = (differences.join(days, within, "left").groupBy(*REQUEST_KEYS, PATIENT, "side")
+               .agg(F.coalesce(F.sum("_visits"), F.lit(0)).alias("visits_in_period")))
+    sites = (of_patient(register).select(SITE, PATIENT).distinct().groupBy(PATIENT)
+             .agg(F.count(F.lit(1)).alias("_sites")))
+    pulls = (of_patient(repair_ids(target.select(SITE, PATIENT, PULL_COLUMN)).where("NOT set_aside"))
+             .groupBy(SITE, F.col(PATIENT).cast("bigint").alias(PATIENT)).agg(F.max(PULL_COLUMN).alias("last_pull")))
+    # An id that the API lacks is registered at the request's own site, which is not another one.
+    own = F.when(F.col("side") == MISSING_FROM_API, 1).otherwise(0)
+    return (counted.join(sites, PATIENT, "left").join(pulls, [SITE, PATIENT], "left")
+            .select(*REQUEST_KEYS, PATIENT, "side", "visits_in_period",
+                    F.coalesce(F.col("_sites") - own, F.lit(0)).cast("bigint").alias("other_sites"), "last_pull"))

@@ -164,3 +164,19 @@ JOIN {facilities} f ON f.site_id = c.site_id"""
 def run_parameterised(spark: SparkSession, sql_text: str, params: dict, tables: dict[str, DataFrame]) -> DataFrame:
     """Run report SQL with typed parameters bound by name and DataFrames passed as tables."""
     return spark.sql(sql_text, args=params, **tables)
+
+
+def area_totals(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """Report rows of sites added up per district, per zone and for the whole country.
+
+    Districts of the same name in different zones stay apart. Sites without a district or zone form an
+    area of their own; ``level`` tells it from the totals, whose labels are NULL too.
+    """
+    figures = ["report", "indicator", "gender", "age_band"]
+    labelled = rows.join(sites.select("site_id", "zone", "district"), "site_id", "left")
+    levels = [[*figures, "zone", "district"], [*figures, "zone"], figures]
+    # grouping_id has a bit for each column that a level leaves out, the district's lowest.
+    level = F.when(F.grouping_id() == 0, "district").when(F.grouping_id() == 1, "zone").otherwise("country")
+    totals = labelled.groupingSets([[F.col(c) for c in one] for one in levels], *figures, "zone", "district").agg(
+        level.alias("level"), F.countDistinct("site_id").alias("sites"), F.sum("patients").alias("patients"))
+    return totals.select("level", "zone", "district", *figures, "sites", "patients")

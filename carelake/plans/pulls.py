@@ -232,6 +232,59 @@ SELECT 'encounters', 'ok', 1,
        (SELECT count(DISTINCT row_id) FROM encounters WHERE patient_id IS NOT NULL), NULL"""
 
 
+def pull_changes(register: DataFrame, target: DataFrame, changes: PullStore) -> int | None:
+    """Append to ``changes`` what differs in the register since ``target``'s last full snapshot.
+
+    Earlier changes count as part of the snapshot, so an unchanged register appends nothing. The
+    full snapshots are only read. Returns the number of this pull, or None if nothing changed. A later
+    full snapshot needs a number above those of all changes, as these follow it by number.
+    """
+    latest = F.max_by(F.struct(*register.columns), F.struct("updated_at", "row_id"))
+    keyed = C.cast_key(C.drop_null_keys(register)).groupBy(
+        F.col("patient_id").alias("_id"), F.col("site_id").alias("_site")).agg(latest.alias("_row"))
+    cleaned = C.fill_defaults(keyed.select("_row.*"))
+    snapshot = P.latest_snapshot(target)
+    number = max([0, *P.top_pull_numbers(target, 1)])
+    if changes.exists():
+        later = changes.read().where(F.col(P.PULL_COLUMN) > number)
+        snapshot = P.apply_changes(snapshot, later)
+        number = max([number, *P.top_pull_numbers(later, 1)])
+    written = changes.write(P.stamp_pull(P.changed_rows(cleaned, snapshot), number + 1), None)
+    return number + 1 if written else None
+
+
+def incremental_pull(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in the register since the last full snapshot, appended to a table of its own."""
+    register = read_table(spark, root, "registrations")
+    store = PullStore(spark, scratch_path(spark, "incremental_pull"))
+    if pull_changes(register, read_table(spark, root, "pull_history"), store) is None:
+        empty = P.stamp_pull(C.cast_key(register), 1).where(F.lit(False))
+        return empty.select(F.lit("").alias("change"), "*")
+    return store.read()
+
+
+INCREMENTAL_PULL_SQL = """
+WITH top AS (SELECT max(pull_number) AS n FROM pull_history),
+     s AS (SELECT * FROM pull_history WHERE pull_number = (SELECT n FROM top)),
+     r AS (SELECT row_id, CAST(patient_id AS VARCHAR) AS patient_id, site_id, coalesce(gender, 'Unknown') AS gender,
+                  birth_date, enrolled_on, art_number, updated_at
+           FROM registrations WHERE patient_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY patient_id, site_id ORDER BY updated_at DESC, row_id DESC) = 1)
+SELECT c.*, CAST(coalesce((SELECT n FROM top), 0) + 1 AS INTEGER) AS pull_number
+FROM (
+  SELECT 'added' AS change, r.* FROM r WHERE NOT EXISTS (
+    SELECT 1 FROM s WHERE s.patient_id = r.patient_id AND s.site_id IS NOT DISTINCT FROM r.site_id)
+  UNION ALL
+  SELECT 'changed', r.* FROM r WHERE EXISTS (
+    SELECT 1 FROM s WHERE s.patient_id = r.patient_id AND s.site_id IS NOT DISTINCT FROM r.site_id
+      AND (s.gender IS DISTINCT FROM r.gender OR s.birth_date IS DISTINCT FROM r.birth_date
+           OR s.enrolled_on IS DISTINCT FROM r.enrolled_on OR s.art_number IS DISTINCT FROM r.art_number))
+  UNION ALL
+  SELECT DISTINCT 'removed', NULL, s.patient_id, s.site_id, NULL, NULL, NULL, NULL, NULL FROM s
+  WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.patient_id IS NOT DISTINCT FROM s.patient_id
+                                      AND r.site_id IS NOT DISTINCT FROM s.site_id)) c"""
+
+
 def pull_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The rows of the latest full snapshot in the target table."""
     return P.latest_snapshot(read_table(spark, root, "pull_history"))

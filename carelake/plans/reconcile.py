@@ -188,3 +188,30 @@ SELECT c.site_id, c.indicator, c.start_date, c.end_date,
        (SELECT count(*) FROM differences d WHERE d.side = 'missing_from_api' AND d.site_id = c.site_id
           AND d.indicator = c.indicator AND d.start_date = c.start_date AND d.end_date = c.end_date) AS missing_from_api
 FROM compared c"""
+
+
+def mismatch_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Where else each id occurs that only the API or only the register lists."""
+    return R.trace_mismatches(reconcile_ids(spark, root), *[
+        read_table(spark, root, name) for name in ("registrations", "encounters", "pull_history")])
+
+
+MISMATCH_TRACE_SQL = rf"""WITH {FOUND_IDS_CTE},
+visited AS (
+  SELECT d.site_id, d.indicator, d.start_date, d.end_date, d.patient_id, count(DISTINCT e.row_id) AS visits
+  FROM differences d JOIN encounters e ON e.site_id = d.site_id AND e.patient_id = d.patient_id
+    AND e.encounter_date >= d.start_date AND e.encounter_date <= d.end_date
+  GROUP BY ALL),
+elsewhere AS (
+  SELECT d.site_id, d.patient_id, count(DISTINCT g.site_id) AS sites
+  FROM (SELECT DISTINCT site_id, patient_id FROM differences) d
+  JOIN registrations g ON g.patient_id = d.patient_id AND g.site_id <> d.site_id
+  GROUP BY ALL),
+pulled AS (
+  SELECT site_id, TRY_CAST(digits AS BIGINT) AS patient_id, max(pull_number) AS last_pull
+  FROM (SELECT *, regexp_replace(trim(patient_id, ' '), '\.0+$', '') AS digits FROM pull_history)
+  WHERE regexp_full_match(digits, '[0-9]+') GROUP BY ALL)
+SELECT site_id, indicator, start_date, end_date, patient_id, side, coalesce(visits, 0) AS visits_in_period,
+       coalesce(sites, 0) AS other_sites, last_pull
+FROM differences LEFT JOIN visited USING (site_id, indicator, start_date, end_date, patient_id)
+LEFT JOIN elsewhere USING (site_id, patient_id) LEFT JOIN pulled USING (site_id, patient_id)"""

@@ -232,6 +232,24 @@ def site_reports(spark: SparkSession, root: str) -> DataFrame:
     return run_site_reports(spark, root, PERIOD_START, PERIOD_END, scratch_path(spark, "site_reports"))
 
 
+def area_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The figures of all sample reports for 2024 per district, zone and for the whole country."""
+    sites = read_table(spark, root, "facilities")
+    rows = sample_reports(spark, read_table(spark, root, "registrations"), read_table(spark, root, "encounters"),
+                          sites, PERIOD_START, PERIOD_END)
+    return Rp.area_totals(rows, sites)
+
+
+AREA_REPORTS_SQL = f"""
+WITH r AS (SELECT s.*, f.zone, f.district FROM ({SITE_REPORTS_SQL}) s JOIN facilities f ON f.site_id = s.site_id),
+     areas AS (SELECT 'district' AS level, zone, district, * EXCLUDE (zone, district) FROM r
+               UNION ALL SELECT 'zone', zone, NULL, * EXCLUDE (zone, district) FROM r
+               UNION ALL SELECT 'country', NULL, NULL, * EXCLUDE (zone, district) FROM r)
+SELECT level, zone, district, report, indicator, gender, age_band, count(DISTINCT site_id) AS sites,
+       sum(patients) AS patients
+FROM areas GROUP BY level, zone, district, report, indicator, gender, age_band"""
+
+
 def csv_per_site(spark: SparkSession, root: str) -> DataFrame:
     """The complete new-registrations rows written as one CSV per site and read back."""
     rows = drop_incomplete_rows(spark, root)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from carelake.plans import pulls, reconcile, reporting, staging, visits
+from carelake.plans import follow_up, pulls, reconcile, reporting, staging, visits
 from tests.rowcompare import assert_same_rows
 
 CASES = [
@@ -71,6 +71,12 @@ CASES = [
     ("implausible_weights", visits.implausible_weights, visits.IMPLAUSIBLE_WEIGHTS_SQL),
     ("registration_versions", pulls.registration_versions, pulls.REGISTRATION_VERSIONS_SQL),
     ("target_repair", pulls.target_repair, pulls.TARGET_REPAIR_SQL),
+    ("incremental_pull", pulls.incremental_pull, pulls.INCREMENTAL_PULL_SQL),
+    ("patient_line_list", follow_up.patient_line_list, follow_up.PATIENT_LINE_LIST_SQL),
+    ("treatment_episodes", follow_up.treatment_episodes, follow_up.TREATMENT_EPISODES_SQL),
+    ("cohort_retention", follow_up.cohort_retention, follow_up.COHORT_RETENTION_SQL),
+    ("mismatch_trace", reconcile.mismatch_trace, reconcile.MISMATCH_TRACE_SQL),
+    ("area_reports", reporting.area_reports, reporting.AREA_REPORTS_SQL),
     ("run_comparison", reporting.run_comparison, reporting.RUN_COMPARISON_SQL),
 ]
 

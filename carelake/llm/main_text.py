@@ -36,6 +36,11 @@ DROPPED_NAMES = re.compile(
     r"popup|modal|newsletter|subscribe|sidebar|side-bar|widget|menu|nav|navbar|navigation|breadcrumbs?|footer|"
     r"masthead|site-header|page-header|share|sharing|social|related|comments?|respond|disqus|reviews?|login|search)"
     r"(?:$|[\s_-])", re.I)
+# Words that say nothing about content, as in "comment-list": a name made of these and dropped names is an extra for sure.
+PLAIN_NAMES = re.compile(
+    r"(?:list|section|box|area|wrap(?:per)?|container|content|inner|outer|posts?|articles?|stories|links?|buttons?|slot|"
+    r"block|unit|bar|thread|form|signup|items?|icons?|top|bottom|left|right|media|site|page|\d+)", re.I)
+RAW_END = {tag: re.compile(f"</{tag}[^>]*(?:>|$)", re.I) for tag in RAW}
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 
 
@@ -48,10 +53,15 @@ def _is_dropped(tag: str, attributes: str, in_article: bool) -> bool:
                for name, *values in ATTRIBUTE.findall(attributes))
 
 
-def _is_suspect(tag: str, attributes: str) -> bool:
-    return tag not in ("html", "body") and any(
-        name.lower() in ("class", "id") and DROPPED_NAMES.search("".join(values))
-        for name, *values in ATTRIBUTE.findall(attributes))
+def _suspicion(tag: str, attributes: str) -> int:
+    """2 for an element whose class or id is the name of an extra, 1 if it only holds such a word, else 0."""
+    if tag in ("html", "body"):
+        return 0
+    names = [n for name, *values in ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id")
+             for n in "".join(values).split() if DROPPED_NAMES.search(n)]
+    sure = any(all(PLAIN_NAMES.fullmatch(part) or DROPPED_NAMES.search(part) for part in re.split("[_-]+", n) if part)
+               for n in names)
+    return 2 if sure else int(bool(names))
 
 
 class Page:
@@ -60,14 +70,13 @@ class Page:
     def __init__(self, source: str):
         self.tags, self.parents = ["body"], [0]
         self.runs: list[tuple[int, str | None]] = []  # (element, text); None ends a block
-        self.suspects: set[int] = set()
+        self.suspects: dict[int, int] = {}  # element: how sure its name makes it an extra
         self._read(source)
         if self.suspects:
             self._drop_suspects()
 
     def _read(self, source: str) -> None:
         stack, dropped, at, articles = [0], None, 0, 0
-        lower = None
         while True:
             m = TAG.search(source, at)
             if dropped is None:
@@ -92,9 +101,8 @@ class Page:
                 continue
             attributes = m[3] or m[6] or ""
             if tag in RAW:
-                lower = lower or source.lower()
-                end = lower.find(f"</{tag}", at)
-                at = len(source) if end < 0 else (source.find(">", end) + 1 or len(source))
+                end = RAW_END[tag].search(source, at)
+                at = end.end() if end else len(source)
                 continue
             if tag not in INLINE:
                 if dropped is None:
@@ -110,8 +118,8 @@ class Page:
                 dropped = len(stack)
             articles += tag in ("article", "main")
             stack.append(self._add(tag, stack[-1], True))
-            if dropped is None and attributes.strip() and _is_suspect(tag, attributes):
-                self.suspects.add(stack[-1])
+            if dropped is None and attributes.strip() and (sure := _suspicion(tag, attributes)):
+                self.suspects[stack[-1]] = sure
 
     def _add(self, tag: str, parent: int, wanted: bool) -> int:
         if wanted:
@@ -123,23 +131,26 @@ class Page:
         """Drop what stands in elements with a suspect name, unless they hold most of the text outside links.
 
         On a page with <article> or <main>, only elements around or inside one are spared: a long
-        advertisement beside a short article goes.
+        advertisement beside a short article goes. Inside one, a name that only holds a suspect word,
+        such as "related-work", counts only if most of the text stands in links.
         """
         n = len(self.tags)
-        chars, linked, dropped = [0] * n, [False] * n, [False] * n
+        chars, links, linked, dropped = [0] * n, [0] * n, [False] * n, [False] * n
         for i in range(1, n):
             linked[i] = self.tags[i] == "a" or linked[self.parents[i]]
         for i, text in self.runs:
-            chars[i] += len(text.strip()) if text and not linked[i] else 0
+            (links if linked[i] else chars)[i] += len(text.strip()) if text else 0
         marked = [tag in ("article", "main") for tag in self.tags]
         around = marked[:]
         for i in range(n - 1, 0, -1):
             chars[self.parents[i]] += chars[i]
+            links[self.parents[i]] += links[i]
             around[self.parents[i]] |= around[i]
         for i in range(1, n):
             marked[i] |= marked[self.parents[i]]
             spared = 2 * chars[i] > chars[0] and (around[i] or marked[i] or not around[0])
-            dropped[i] = dropped[self.parents[i]] or i in self.suspects and not spared
+            extra = self.suspects.get(i, 0) > (marked[i] and links[i] <= chars[i])
+            dropped[i] = dropped[self.parents[i]] or extra and not spared
         self.runs = [run for run in self.runs if not dropped[run[0]]]
 
     def article(self) -> list[int]:

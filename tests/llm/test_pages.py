@@ -20,6 +20,11 @@ from carelake.llm.url_rules import SITE_RULES, UrlRule, host_word_rule, judge_ur
      "First part of it. It goes on here. Second part of it. It ends here, at last."),
     ("<body><div class='content-sidebar-wrap'><main class='no-sidebar'><article class='post category-reviews'>"
      "<p>A long review of a book.</p><div class='share'>Share</div></article></main></div>", "A long review of a book."),
+    ("<body><article><p>A long paper on one thing and another.</p><section id='related-work'><p>Earlier papers.</p></section>"
+     "<div class='social-history'><p>The town's clubs.</p></div><div class='related-stories'><a href=x>More</a></div>"
+     "<div class='comment-list'>Nice!</div></article>",
+     "A long paper on one thing and another. Earlier papers. The town's clubs."),
+    ("<p>" + "İ" * 40 + "</p><script>x</script><p>Son paragraf.</p>", "İ" * 40 + " Son paragraf."),
     ("<body><div class='ad'>Much longer than the article is this.</div><article><p>Short.</article>", "Short."),
 ])
 def test_main_text(page, article):

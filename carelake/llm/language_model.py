@@ -1,7 +1,7 @@
 """Score texts with a hierarchical Pitman-Yor language model learnt from part of them.
 
-The model seats words in restaurants. There is one restaurant for each class of preceding
-words (``CONTEXTS`` classes, by hash), and all of them share a parent that knows words
+The model seats words in restaurants. Each preceding word has a restaurant, shared with others only
+where a corpus has more words than ``CONTEXTS``. All restaurants share a parent that knows words
 without context. A word that opens a new table sends a customer to the parent. Gibbs sweeps
 draw anew how many tables each word takes in each restaurant, given all others, and the
 predictive probabilities of several sweeps are averaged.
@@ -24,17 +24,17 @@ from pyspark.sql import functions as F
 from carelake.llm.words import fold, text_or_empty, token_hashes
 from carelake.session import checkpoint_root, ship_package
 
-CONTEXTS = 1024
+CONTEXTS = 1 << 16
 SWEEPS, BURN_IN = 4, 1
 STRENGTH = 1.0
 EXACT_CUSTOMERS = 40
 BLOCK_TOKENS = 2_000_000
 GROUP_TOKENS = 6_000_000
-PART_CHARACTERS = 16_000_000
+LEAST_PARTS, PART_CHARACTERS = 64, 64_000_000
 END, START = np.uint64(0xE5D), np.uint64(0x57A27)
 NO_ID = -(1 << 63)
 NOT_BLANK = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)], dtype=np.uint8)
-_WORD_BITS = np.uint64(10)  # CONTEXTS is 2 to this power
+_WORD_BITS = np.uint64(16)  # CONTEXTS is 2 to this power
 
 BLOCK = "part int, slice int, words binary, runs binary, contexts binary, numbers binary, ids binary"
 
@@ -53,7 +53,7 @@ class Totals:
 def token_keys(text: str | None) -> np.ndarray:
     """Word and context class of each token, the end of the text included, in one number."""
     words = np.append(token_hashes(text, NOT_BLANK), END)
-    context = np.concatenate(([START], words[:-1])) >> np.uint64(64 - 10)
+    context = np.concatenate(([START], words[:-1])) >> np.uint64(64) - _WORD_BITS
     return (words >> _WORD_BITS << _WORD_BITS) | context
 
 
@@ -125,7 +125,8 @@ def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, stirli
     """Tables that ``customers`` of each word take; ``pull`` is the weight of opening a new one.
 
     Up to ``EXACT_CUSTOMERS`` this draws from the exact conditional distribution; beyond,
-    from its Poisson limit.
+    from a Poisson distribution about its mean. The mean follows from the generating function
+    exp(pull * (1 - (1 - x)^discount) / discount) of the seatings, at its saddle point.
     """
     tables = np.minimum(customers, 1).astype(float)
     for c in range(2, EXACT_CUSTOMERS + 1):
@@ -134,10 +135,13 @@ def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, stirli
             weight = stirling[c, 1:c + 1] + np.log(pull[some])[:, None] * np.arange(1, c + 1)
             tables[some] = 1 + np.argmax(weight + rng.gumbel(size=weight.shape), axis=1)
     at = np.flatnonzero(customers > EXACT_CUSTOMERS)
-    n, a, mean = customers[at].astype(float), pull[at], np.ones(len(at))
-    for _ in range(8):
-        mean = np.clip(a * np.log1p((n - discount * mean) / a), 1, n)
-    tables[at] = np.clip(1 + rng.poisson(np.maximum(mean - 1, 0)), 1, n)
+    n, a = customers[at].astype(float), pull[at]
+    low, high = np.full(len(at), -300.0), np.zeros(len(at))  # log(1 - x), by bisection
+    for _ in range(50):
+        middle = (low + high) / 2
+        beyond = np.log(-np.expm1(middle)) + (discount - 1) * middle > np.log(n / a)
+        low, high = np.where(beyond, middle, low), np.where(beyond, high, middle)
+    tables[at] = np.clip(1 + rng.poisson(-a * np.expm1(discount * high) / discount), 1, n)
     return tables
 
 
@@ -195,16 +199,17 @@ def _tables_by_context(totals: Totals) -> Callable:
 
 
 def _first_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per part: tokens, words, and per context its tokens; pairs seen once and twice for the discount."""
+    """Per context its tokens and pairs, those seen once and twice for the discount, and a share of the words."""
+    sums, words = np.zeros((4, CONTEXTS)), 0
     for batch in batches:
         for row in batch.itertuples():
             keys, n = np.frombuffer(row.keys, np.uint64), np.frombuffer(row.counts, np.uint32)
             context = (keys % np.uint64(CONTEXTS)).astype(np.int64)
-            yield pd.DataFrame({"context": np.arange(CONTEXTS), "n": np.bincount(context, n, minlength=CONTEXTS),
-                                "pairs": np.bincount(context, minlength=CONTEXTS).astype(float),
-                                "words": float(len(np.unique(keys >> _WORD_BITS))) / CONTEXTS,
-                                "once": np.bincount(context, n == 1, minlength=CONTEXTS),
-                                "twice": np.bincount(context, n == 2, minlength=CONTEXTS)})
+            words += len(np.unique(keys >> _WORD_BITS))
+            for total, weight in zip(sums, (n, n > 0, n == 1, n == 2)):
+                total += np.bincount(context, weight, minlength=CONTEXTS)
+    yield pd.DataFrame({"context": np.arange(CONTEXTS), "n": sums[0], "pairs": sums[1], "words": words / CONTEXTS,
+                        "once": sums[2], "twice": sums[3]})
 
 
 def _sum_counts(counts: pd.Series) -> pd.Series:
@@ -223,8 +228,9 @@ def score_texts(docs: DataFrame, train: str) -> DataFrame:
     checkpoint_root(spark)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), text_or_empty().alias("text"), train)
     length = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    # Each document gets a sum from every part that holds a word of it, so parts are as few as memory allows.
-    parts = max(spark.sparkContext.defaultParallelism, length // PART_CHARACTERS + 1)
+    # Each document gets a sum from every part that holds a word of it: never more rows than it has tokens.
+    # Parts are as many at every size until memory asks for more.
+    parts = max(LEAST_PARTS, length // PART_CHARACTERS + 1)
     counts = (texts.where(train).select("id", "text").mapInPandas(_blocks(parts, count=True), BLOCK)
               .groupBy("part").applyInPandas(_merge, "part int, keys binary, counts binary").checkpoint())
     first = (counts.mapInPandas(_first_totals, "context int, n double, pairs double, words double, once double, twice double")

@@ -6,10 +6,12 @@ All texts, labels and credentials here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -190,21 +192,46 @@ def test_next_document(docs, empty):
 
 def test_language_model_adds_up_to_one(spark):
     rng = np.random.default_rng(0)
-    keys = np.unique(rng.integers(0, 1 << 14, 3000).astype(np.uint64))
+    size = language_model.CONTEXTS
+    keys = np.unique(rng.integers(0, 16 * size, 3000).astype(np.uint64))
     counts = rng.geometric(0.3, len(keys)).astype(np.uint32)
-    words_, context = np.unique(keys >> np.uint64(10)), (keys % np.uint64(1024)).astype(int)
-    totals = language_model.Totals(int(counts.sum()), len(words_), np.bincount(context, counts, minlength=1024), 0.6,
-                                   [np.bincount(context, minlength=1024).astype(float)], [float(len(words_))])
+    words_, context = np.unique(keys // np.uint64(size)), (keys % np.uint64(size)).astype(int)
+    totals = language_model.Totals(int(counts.sum()), len(words_), np.bincount(context, counts, minlength=size), 0.6,
+                                   [np.bincount(context, minlength=size).astype(float)], [float(len(words_))])
     for _ in range(language_model.SWEEPS):
         s = language_model.Seating(0, keys.tobytes(), counts.tobytes(), totals)
-        totals.tables.append(np.bincount(s.context, s.tables, minlength=1024))
+        totals.tables.append(np.bincount(s.context, s.tables, minlength=size))
         totals.parent_tables.append(s.parent_tables.sum())
     model = language_model.Seating(0, keys.tobytes(), counts.tobytes(), totals)
-    for c in (0, 7, 1023):
-        every = np.append(words_, np.uint64(1 << 40)) << np.uint64(10) | np.uint64(c)  # all words and an unknown one
+    for c in (0, int(context[0]), size - 1):
+        every = np.append(words_, np.uint64(1 << 40)) * np.uint64(size) + np.uint64(c)  # all words and an unknown one
         assert (10 ** model.log10(every)[0]).sum() == pytest.approx(1, abs=1e-9)
 
 
+@pytest.mark.parametrize("discount, pull", [(0.7, 10.0), (0.7, 0.01), (0.4, 3.0), (0.9, 200.0), (0.5, 2000.0)])
+def test_drawn_tables_of_many_customers(discount, pull):
+    n, rng = 1000, np.random.default_rng(0)
+    weight = language_model.log_stirling(discount, n)[n, 1:] + np.arange(1, n + 1) * np.log(pull)
+    share = np.exp(weight - weight.max())
+    exact = (share * np.arange(1, n + 1)).sum() / share.sum()
+    drawn = language_model.draw_tables(np.full(20_000, n), np.full(20_000, pull), discount,
+                                       language_model.log_stirling(discount), rng)
+    assert drawn.mean() == pytest.approx(exact, rel=0.05)
+
+
+def test_language_model_base_scores_equal_a_direct_count(docs, rows):
+    def tokens(text):
+        return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None]
+
+    counts = Counter(t for i, text, *_ in rows if i % 3 for t in tokens(text))
+    total = sum(counts.values())
+    for r in language_model.score_texts(docs.withColumn("train", F.col("doc_id") % 3 != 0), "train").collect():
+        own = tokens(rows[r.doc_id][1])
+        base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in own)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(t in counts for t in own), total)
+        assert r.base_score == pytest.approx(base, rel=1e-9)
+
+
 def test_language_model_scores(docs, empty):
     scored = language_model.score_texts(docs.withColumn("train", F.col("doc_id") != 2), "train").collect()
     by_id = {r.doc_id: r for r in scored}

@@ -9,6 +9,7 @@ facility name.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -166,6 +167,19 @@ def run_parameterised(spark: SparkSession, sql_text: str, params: dict, tables:
     return spark.sql(sql_text, args=params, **tables)
 
 
+def for_every_site(text: str, site_list: str) -> str:
+    """A query for one site, ``:site_id``, as one query over all sites of the table ``{site_list}``.
+
+    Each site's id takes the parameter's place in a lateral subquery, which Spark turns into
+    joins; no loop over sites is needed. A query without the parameter stays as it is.
+    """
+    one_site, places = re.subn(r":site_id\b", "_sites._site_id", text)
+    if not places:
+        return text
+    return (f"SELECT _report.* FROM (SELECT DISTINCT site_id AS _site_id FROM {{{site_list}}}) _sites, "
+            f"LATERAL ({one_site}) _report")
+
+
 def area_totals(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """Report rows of sites added up per district, per zone and for the whole country.
 

@@ -486,11 +486,12 @@ JOIN (SELECT site_id, gender, count(DISTINCT patient_id) AS patients FROM {regis
 
 
 def run_sql_reports(spark: SparkSession, reports: dict[str, str], tables: dict[str, DataFrame], start: dt.date,
-                    end: dt.date, out: str) -> tuple[DataFrame, dict[str, str]]:
+                    end: dt.date, out: str, site_list: str = "facilities") -> tuple[DataFrame, dict[str, str]]:
     """Run any named report queries over all sites, writing one CSV file per report and site below ``out``.
 
     A query reads tables as ``{name}`` and the period as ``:start`` and ``:end``, and
-    returns the six report columns by position. Rows holding a NULL are dropped. Returns the
+    returns the six report columns by position. A query for one site has ``:site_id`` in the site's
+    place; it runs for every site of the table ``site_list`` at once. Rows holding a NULL are dropped. Returns the
     rows of all reports, and the error of each report that failed; the others still run.
     """
     start, end = parse_period(start, end)
@@ -499,6 +500,7 @@ def run_sql_reports(spark: SparkSession, reports: dict[str, str], tables: dict[s
     errors = {}
     for name, text in reports.items():
         try:
+            text = Rp.for_every_site(text, site_list)
             found = Rp.name_columns(Rp.run_parameterised(spark, text, {"start": start, "end": end}, tables), L.REPORT_COLUMNS)
             complete = Rp.drop_incomplete_rows(found).withColumn("report", F.lit(name))
             rows = rows.unionByName(write_site_reports(spark, complete, f"{out}/{name}"))

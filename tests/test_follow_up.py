@@ -10,8 +10,10 @@ from carelake.operators import follow_up as U
 from carelake.operators import pulls as P
 from carelake.operators import reports as Rp
 from carelake.plans.pulls import pull_changes
+from carelake.plans.reporting import PERIOD_END, PERIOD_START, VIRAL_LOAD_TESTED_REPORT, run_sql_reports
 from carelake.session import scratch_path
 from carelake.sinks.pull_store import PullStore
+from carelake.sources.tables import read_table
 
 REGISTER = "row_id bigint, patient_id bigint, site_id int, gender string, birth_date date, enrolled_on date, " \
            "art_number string, updated_at timestamp"
@@ -96,3 +98,17 @@ def test_incremental_pulls(spark, register):
     assert now.columns == list(fields)
     assert {(r.patient_id, r.site_id, r.gender) for r in now.collect()} == {
         ("10", 5, "Unknown"), ("12", 5, "M"), ("13", None, "M")}
+
+
+def test_report_for_one_site_runs_for_all(spark, root):
+    tables = {name: read_table(spark, root, name) for name in ("facilities", "encounters")}
+    one_site = """SELECT f.facility, f.site_id, 'VL_TESTED', e.gender, 'all', count(DISTINCT e.patient_id)
+                  FROM {facilities} f JOIN {encounters} e ON e.site_id = f.site_id
+                  WHERE f.site_id = :site_id AND e.viral_load IS NOT NULL AND e.patient_id IS NOT NULL
+                    AND e.encounter_date BETWEEN :start AND :end
+                  GROUP BY f.facility, f.site_id, e.gender"""
+    rows, errors = run_sql_reports(spark, {"A": one_site, "B": VIRAL_LOAD_TESTED_REPORT}, tables, PERIOD_START, PERIOD_END,
+                                   scratch_path(spark, "one_site"))
+    assert errors == {}
+    by_report = {name: {tuple(r)[1:] for r in rows.where(f"report = '{name}'").collect()} for name in "AB"}
+    assert by_report["A"] == by_report["B"] and len(by_report["A"]) > 100

@@ -248,12 +248,11 @@ def score_texts(docs: DataFrame, train: str) -> DataFrame:
         totals.parent_tables.append(float(drawn[-1]))
 
     # Parts with more tokens than one group should hold are scored in slices, each beside the same counts.
-    sizes = np.ones(parts, np.int64)
     tokens = F.pandas_udf(_sum_counts, "double")
-    for part, n in counts.select("part", tokens("counts")).toLocalIterator():  # one number per part
-        sizes[part] = int(n * 1.5) // GROUP_TOKENS + 1
-    slices = spark.createDataFrame(pd.DataFrame({"part": np.repeat(np.arange(parts), sizes).astype(np.int32),
-                                                 "slice": np.concatenate([np.arange(s) for s in sizes]).astype(np.int32)}))
+    sized = counts.withColumn("slices", F.floor(tokens("counts") * 1.5 / GROUP_TOKENS).cast("int") + 1)
+    sizes = np.ones(parts, np.int64)
+    for part, n in sized.select("part", "slices").toLocalIterator():  # one number per part
+        sizes[part] = n
     blocks = texts.select("id", "text").mapInPandas(_blocks(parts, count=False, slices=sizes), BLOCK)
     shared = spark.sparkContext.broadcast(totals)
 
@@ -273,7 +272,8 @@ def score_texts(docs: DataFrame, train: str) -> DataFrame:
         kinds = {"id": np.int64, "n_tokens": np.int64, "n_known": np.int64, "base_score": float, "score": float}
         return pd.concat(out) if out else pd.DataFrame({k: np.empty(0, v) for k, v in kinds.items()})
 
-    model = slices.join(counts, "part", "left")
+    # Part and slice are int on both sides: equal keys of other types would land in different partitions.
+    model = sized.select("part", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "keys", "counts")
     scored = (model.groupBy("part", "slice").cogroup(blocks.groupBy("part", "slice"))
               .applyInPandas(score, "id long, n_tokens long, n_known long, base_score double, score double"))
     return (scored.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])

@@ -232,6 +232,23 @@ def test_language_model_base_scores_equal_a_direct_count(docs, rows):
         assert r.base_score == pytest.approx(base, rel=1e-9)
 
 
+@pytest.mark.parametrize("arrow", ["true", "false"])
+def test_language_model_knows_its_words_however_tables_are_sent(spark, arrow):
+    texts = [(i, " ".join(f"word{i * 7 + k}" for k in range(40))) for i in range(30)]
+    # Left to themselves, tables this small share one partition.
+    conf = {"spark.sql.execution.arrow.pyspark.enabled": arrow, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("train", F.lit(True))
+        scored = language_model.score_texts(docs, "train").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [(r.n_tokens, r.n_known) for r in scored] == [(41, 41)] * 30
+
+
 def test_language_model_scores(docs, empty):
     scored = language_model.score_texts(docs.withColumn("train", F.col("doc_id") != 2), "train").collect()
     by_id = {r.doc_id: r for r in scored}

@@ -13,7 +13,7 @@ No step loops over sites.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ SITE = "site_id"
 PATIENT = "patient_id"
 MISSING_FROM_DB = "missing_from_db"
 MISSING_FROM_API = "missing_from_api"
+# A site's register ids are paired with its requests in this many groups, so that a large site has many tasks.
+GROUPS_PER_SITE = 32
 
 
 def successful_responses(responses: DataFrame) -> DataFrame:
@@ -152,29 +154,39 @@ def missing_from_db(responses: DataFrame, register: DataFrame, site: str = SITE,
 
 
 def missing_from_api(responses: DataFrame, register: DataFrame, site: str = SITE,
-                     id_column: str = PATIENT) -> DataFrame:
+                     id_column: str = PATIENT, describe: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Register ids of each compared request's site that its answers do not list.
 
-    Every compared request is paired with its site's distinct register ids
-    (the output can be that large: a request with no ids misses them all); the
-    join with the small request list is broadcast when it fits and split by
-    adaptive execution when one site is large. A NULL register id never
-    matches an API id, so it is listed once, as it should be.
+    The output can be as large as every compared request times its site's distinct register
+    ids (a request with no ids misses them all). So all joins come before that pairing: each
+    register id first learns which requests list it, and the pairs are written as they
+    arise, without being shuffled or sorted. A NULL register id never matches an API id, so
+    it is listed once, as it should be. ``describe`` may add columns to the (site, id) rows
+    before they are paired.
     """
-    compared = comparable_requests(responses).select(*REQUEST_KEYS)
-    held = compared.join(register_ids(register, site, id_column), SITE).select(*REQUEST_KEYS, PATIENT)
-    api = api_patient_ids(responses).select(*[F.col(k).alias(f"_{k}") for k in (*REQUEST_KEYS, PATIENT)])
-    same = F.lit(True)
-    for k in (*REQUEST_KEYS, PATIENT):
-        same = same & (F.col(k) == F.col(f"_{k}"))
-    return held.join(api, same, "left_anti")
-
-
-def reconcile(responses: DataFrame, register: DataFrame, site: str = SITE,
-              id_column: str = PATIENT) -> DataFrame:
-    """Ids found on one side only, per compared request, tagged with the side they miss from."""
-    return (missing_from_db(responses, register, site, id_column).withColumn("side", F.lit(MISSING_FROM_DB))
-            .unionByName(missing_from_api(responses, register, site, id_column)
+    request = F.struct(*REQUEST_KEYS[1:])
+    listed = api_patient_ids(responses).groupBy(SITE, PATIENT).agg(F.collect_list(request).alias("_listed"))
+    held = register_ids(register, site, id_column).join(listed, [SITE, PATIENT], "left")
+    if describe:
+        held = describe(held)
+    more = [c for c in held.columns if c not in (SITE, PATIENT, "_listed")]
+    compared = (comparable_requests(responses).select(*REQUEST_KEYS)
+                .withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(GROUPS_PER_SITE - 1)))))
+    group = F.pmod(F.hash(PATIENT), F.lit(GROUPS_PER_SITE))
+    return (held.withColumn("_group", group).join(compared, [SITE, "_group"])
+            .where(~F.coalesce(F.array_contains("_listed", request), F.lit(False)))
+            .select(*REQUEST_KEYS, PATIENT, *more))
+
+
+def reconcile(responses: DataFrame, register: DataFrame, site: str = SITE, id_column: str = PATIENT,
+              describe: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Ids found on one side only, per compared request, tagged with the side they miss from.
+
+    ``describe`` may add columns that depend on the site and id alone.
+    """
+    api_only = missing_from_db(responses, register, site, id_column)
+    return ((describe(api_only) if describe else api_only).withColumn("side", F.lit(MISSING_FROM_DB))
+            .unionByName(missing_from_api(responses, register, site, id_column, describe)
                          .withColumn("side", F.lit(MISSING_FROM_API))))
 
 
@@ -223,7 +235,7 @@ def request_outcomes(responses: DataFrame, register: DataFrame, site: str = SITE
                     "api_ids", MISSING_FROM_DB, MISSING_FROM_API))
 
 
-def trace_mismatches(differences: DataFrame, register: DataFrame, visits: DataFrame, target: DataFrame) -> DataFrame:
+def trace_mismatches(responses: DataFrame, register: DataFrame, visits: DataFrame, target: DataFrame) -> DataFrame:
     """The rows of ``reconcile`` with where else their ids occur.
 
     ``visits_in_period`` counts the id's visits at the site within the request's dates, ``other_sites`` the
@@ -233,20 +245,22 @@ def trace_mismatches(differences: DataFrame, register: DataFrame, visits: DataFr
     def of_patient(df: DataFrame) -> DataFrame:
         return df.where(F.col(PATIENT).isNotNull() & F.col(SITE).isNotNull())
 
-    # One row per patient and day, so that repeated visits of a placeholder id don't multiply in the join.
+    # Visits are counted per day, so a placeholder id has no more entries than there are days.
     days = (of_patient(visits).select("row_id", SITE, PATIENT, "encounter_date").distinct()
-            .groupBy(F.col(SITE).alias("_site"), F.col(PATIENT).alias("_pid"), F.col("encounter_date").alias("_day"))
-            .agg(F.count(F.lit(1)).alias("_visits")))
-    within = ((F.col(SITE) == F.col("_site")) & (F.col(PATIENT) == F.col("_pid"))
-              & F.col("_day").between(F.col("start_date"), F.col("end_date")))
-    counted = (differences.join(days, within, "left").groupBy(*REQUEST_KEYS, PATIENT, "side")
-               .agg(F.coalesce(F.sum("_visits"), F.lit(0)).alias("visits_in_period")))
+            .groupBy(SITE, PATIENT, "encounter_date").agg(F.count(F.lit(1)).alias("visits"))
+            .groupBy(SITE, PATIENT).agg(F.collect_list(F.struct("encounter_date", "visits")).alias("_days")))
     sites = (of_patient(register).select(SITE, PATIENT).distinct().groupBy(PATIENT)
              .agg(F.count(F.lit(1)).alias("_sites")))
     pulls = (of_patient(repair_ids(target.select(SITE, PATIENT, PULL_COLUMN)).where("NOT set_aside"))
              .groupBy(SITE, F.col(PATIENT).cast("bigint").alias(PATIENT)).agg(F.max(PULL_COLUMN).alias("last_pull")))
+
+    def describe(ids: DataFrame) -> DataFrame:
+        return ids.join(sites, PATIENT, "left").join(days, [SITE, PATIENT], "left").join(pulls, [SITE, PATIENT], "left")
+
+    within = F.filter("_days", lambda d: d["encounter_date"].between(F.col("start_date"), F.col("end_date")))
+    counted = F.aggregate(within, F.lit(0).cast("bigint"), lambda total, d: total + d["visits"])
     # An id that the API lacks is registered at the request's own site, which is not another one.
     own = F.when(F.col("side") == MISSING_FROM_API, 1).otherwise(0)
-    return (counted.join(sites, PATIENT, "left").join(pulls, [SITE, PATIENT], "left")
-            .select(*REQUEST_KEYS, PATIENT, "side", "visits_in_period",
+    return (reconcile(responses, register, describe=describe)
+            .select(*REQUEST_KEYS, PATIENT, "side", F.coalesce(counted, F.lit(0)).alias("visits_in_period"),
                     F.coalesce(F.col("_sites") - own, F.lit(0)).cast("bigint").alias("other_sites"), "last_pull"))

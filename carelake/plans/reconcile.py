@@ -192,7 +192,7 @@ FROM compared c"""
 
 def mismatch_trace(spark: SparkSession, root: str) -> DataFrame:
     """Where else each id occurs that only the API or only the register lists."""
-    return R.trace_mismatches(reconcile_ids(spark, root), *[
+    return R.trace_mismatches(R.checked_answers(_answers(spark, root)), *[
         read_table(spark, root, name) for name in ("registrations", "encounters", "pull_history")])
 
 

@@ -158,3 +158,18 @@ def test_request_outcomes(spark):
     got = {r.site_id: tuple(r)[4:] for r in R.request_outcomes(df, reg).collect()}
     assert got == {1: (200, 2, 3, 2, 2), 2: (504, 1, None, None, None), 3: (404, 0, None, None, None),
                    4: (200, 1, 0, 0, 1), 5: (200, 0, None, None, None)}
+
+
+def test_trace_counts_visits_sites_and_pulls_of_each_mismatch(spark, capsys):
+    api = answers(spark, [(1, 1, 200, "[1, 9]"), (2, 2, 200, "[]")])
+    reg = spark.createDataFrame([(1, 1), (1, 2), (1, None), (2, 2), (3, 9)], "site_id int, patient_id bigint")
+    visits = spark.createDataFrame([(1, 1, 2, D1), (1, 1, 2, D1), (2, 1, 2, D1), (3, 1, 2, D2), (4, 1, 2, dt.date(2024, 4, 1)),
+                                    (5, 1, None, D1)], "row_id bigint, site_id int, patient_id bigint, encounter_date date")
+    target = spark.createDataFrame([(1, "2.0", 3), (1, " 2", 4), (2, "9", 5)], "site_id int, patient_id string, pull_number int")
+    traced = R.trace_mismatches(api, reg, visits, target)
+    got = {(r.site_id, r.patient_id, r.side): (r.visits_in_period, r.other_sites, r.last_pull) for r in traced.collect()}
+    assert got == {(1, 9, "missing_from_db"): (0, 1, None), (1, 2, "missing_from_api"): (3, 1, 4),
+                   (1, None, "missing_from_api"): (0, 0, None), (2, 2, "missing_from_api"): (0, 1, None)}
+    capsys.readouterr()
+    R.missing_from_api(api, reg).explain()
+    assert "LeftAnti" not in capsys.readouterr().out  # pairs of requests and ids are not joined again

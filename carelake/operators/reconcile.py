@@ -76,11 +76,15 @@ def listed_numbers(responses: DataFrame) -> DataFrame:
     Numbers are found with JVM regular expressions and made distinct inside each row, so this
     step needs no shuffle. Store the result when both kinds are wanted.
     """
-    usable = with_validity(responses).where("usable")
     value = lambda t: t.try_cast("bigint")
-    numbers = F.transform(json_id_texts("body"), lambda t: F.struct(
-        value(t).alias(PATIENT), F.when(value(t).isNull(), t).alias("long_number")))
-    return (usable.select("response_id", *REQUEST_KEYS, F.explode(F.array_distinct(numbers)).alias("_number"))
+    number = lambda v, t: F.struct(v.cast("bigint").alias(PATIENT), t.cast("string").alias("long_number"))
+    # Texts and integers are made distinct by hash; structs would be compared each with all others.
+    listed = (with_validity(responses).where("usable")
+              .select("response_id", *REQUEST_KEYS, F.array_distinct(json_id_texts("body")).alias("_texts")))
+    ids = F.filter(F.array_distinct(F.transform("_texts", value)), lambda v: v.isNotNull())
+    long = F.filter("_texts", lambda t: value(t).isNull())
+    numbers = F.concat(F.transform(ids, lambda v: number(v, F.lit(None))), F.transform(long, lambda t: number(F.lit(None), t)))
+    return (listed.select("response_id", *REQUEST_KEYS, F.explode(numbers).alias("_number"))
             .select("response_id", *REQUEST_KEYS, "_number.*"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -173,3 +174,10 @@ def test_trace_counts_visits_sites_and_pulls_of_each_mismatch(spark, capsys):
     capsys.readouterr()
     R.missing_from_api(api, reg).explain()
     assert "LeftAnti" not in capsys.readouterr().out  # pairs of requests and ids are not joined again
+
+
+def test_long_id_lists_take_time_in_proportion(spark):
+    ids_of(spark, "[1]")  # starts the workers
+    start = time.monotonic()
+    assert ids_of(spark, json.dumps({"patients": [*range(150_000), 7]})) == list(range(150_000))
+    assert time.monotonic() - start < 20  # comparing each id with all others takes minutes

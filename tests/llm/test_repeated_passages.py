@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.llm import repeated_passages as R
 
@@ -48,9 +50,10 @@ def test_suffix_array_and_common_prefixes(letters):
             assert body[a + common:a + common + 1] != body[b + common:b + common + 1]
 
 
-@pytest.mark.parametrize("crowd,shard_bytes", [(R.CROWD, R.SHARD_BYTES), (R.CROWD, 300), (1, R.SHARD_BYTES)],
-                         ids=["one shard", "merged shards", "crowded grams"])
-def test_cuts_equal_a_direct_count(spark, tmp_path, crowd, shard_bytes):
+@pytest.mark.parametrize("crowd,shard_bytes,common", [
+    (R.CROWD, R.SHARD_BYTES, R.COMMON), (R.CROWD, 300, R.COMMON), (1, R.SHARD_BYTES, R.COMMON), (1, R.SHARD_BYTES, 2)],
+    ids=["one shard", "merged shards", "crowded grams", "common passages"])
+def test_cuts_equal_a_direct_count(spark, tmp_path, crowd, shard_bytes, common):
     rng = random.Random(5)
     passage = made_up(rng, 90)
     texts = [made_up(rng, rng.randint(0, 60)) + passage[rng.randint(0, 30):rng.randint(50, 90)] + made_up(rng, 30)
@@ -59,7 +62,8 @@ def test_cuts_equal_a_direct_count(spark, tmp_path, crowd, shard_bytes):
     rows = [(None if i == 3 else i, t, "kept", i) for i, t in enumerate(texts)] + [(0, texts[0], "kept", 0)]
     stored = str(tmp_path / "docs")
     spark.createDataFrame(rows, "doc_id long, text string, key string, cut int").write.parquet(stored)
-    out = R.cut_repeats(spark.read.parquet(stored), span=SPAN, crowd=crowd, shard_bytes=shard_bytes)
+    out = R.cut_repeats(spark.read.parquet(stored), span=SPAN, crowd=crowd, shard_bytes=shard_bytes,
+                        common=common)
     assert out.columns == ["doc_id", "text", "key", "cut"]
     got = Counter((r.text, len((r.text or "").encode()), r.cut.n_removed, len(r.cut.spans),
                    hashlib.sha256(r.cut.kept).hexdigest()) for r in out.collect())
@@ -67,6 +71,28 @@ def test_cuts_equal_a_direct_count(spark, tmp_path, crowd, shard_bytes):
     assert got == Counter((t, *e) for t, e in zip(all_texts, expected(all_texts, SPAN)))
 
 
+def test_rows_of_a_common_key_stay_in_their_partitions(spark):
+    rows = spark.range(0, 400, 1, 4).selectExpr("IF(id % 10 < 8, -1, id DIV 20) AS k", "id")
+    out = R.occurring_twice(rows, ["k"], "times", common=100).withColumn("part", F.spark_partition_id()).collect()
+    assert Counter((r.k, r.times) for r in out) == {(-1, 320): 320} | {(k, 4): 4 for k in range(20)}
+    assert sorted(Counter(r.part for r in out if r.k == -1).values()) == [80] * 4
+
+
+def test_memory_of_the_largest_group_compared_in_one_task():
+    """As many near copies of one place as a task may get, each as long as places can be."""
+    rng = np.random.default_rng(7)
+    copies = np.tile(rng.integers(97, 123, 2 * R.SPAN - R.GRAM - 1, np.uint8), (R.CROWD, 1))
+    copies[np.arange(R.CROWD), rng.integers(0, copies.shape[1], R.CROWD)] = 48
+    tracemalloc.start()
+    try:
+        found = R.repeated_windows([c.tobytes() for c in copies])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == R.CROWD
+    assert peak < 300e6
+
+
 def test_empty_table(spark, tmp_path):
     stored = str(tmp_path / "none")
     spark.createDataFrame([], "doc_id long, text string").write.parquet(stored)
